@@ -1,6 +1,7 @@
 """Helpers shared by the tests: DuckDB views, table comparison and small hand-made data folders."""
 
 import os
+import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -66,3 +67,34 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float(((gaps > 0) + (gaps == 0) / 2).mean())
+
+
+def write_review_files(data_dir: str, folder: Path) -> str:
+    """Write the `review_lines` of a data folder out as the CSV files that they came from."""
+    sql = r"""SELECT file_id, string_agg(line, e'\n' ORDER BY line_no) AS content
+        FROM review_lines GROUP BY file_id"""
+    folder.mkdir(exist_ok=True)
+    for file in run_sql(sql, data_dir).to_pylist():
+        (folder / f"{file['file_id']}.csv").write_bytes(file["content"].encode())
+    return str(folder)
+
+
+def planted_reviews(n: int = 600, seed: int = 0) -> list[dict]:
+    """Made-up prepared reviews: shared filler, and marker words that mostly follow the label."""
+    rng = random.Random(seed)
+    markers = (["awful", "broken", "dull", "flimsi"], ["superb", "sturdi", "fun", "love"])
+    rows = []
+    for row_id in range(n):
+        label = rng.randint(0, 1)
+        tokens = [f"filler{rng.randint(0, 40)}" for _ in range(rng.randint(0, 8))]
+        tokens += [rng.choice(markers[label ^ (rng.random() < 0.15)]) for _ in range(4)]
+        tokens += ["everywher"] * (1 + label)
+        split = ("train", "train", "train", "valid", "test")[rng.randrange(5)]
+        rows.append({"row_id": row_id, "split": split, "text": " ".join(tokens), "label": label})
+    return rows
+
+
+def dense_counts(hashed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The term-count matrix and the labels of a small hashed table."""
+    rows = hashed.orderBy("row_id").collect()
+    return np.array([row.tf.toArray() for row in rows]), np.array([row.label for row in rows])

@@ -61,7 +61,9 @@ def _fit_histograms(centred: DataFrame, by: list[str]) -> DataFrame:
 def _fit_cells(cells: pd.DataFrame) -> tuple:
     """The values of `_FIT_FIELDS` for one group's histogram."""
     n, is_positive = cells.n.to_numpy(), cells.label.to_numpy() == 1
-    margin = cells.margin.clip(cells.lowest, cells.highest).to_numpy()
+    unit = cells.highest.max() - cells.lowest.min()
+    margin = cells.margin.clip(cells.lowest, cells.highest).to_numpy() / unit
+    half_width = (cells.highest - cells.lowest).to_numpy() / unit / 2
     n_pos, n_neg = n[is_positive].sum(), n[~is_positive].sum()
     target = np.where(is_positive, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
     share = n / n.sum()
@@ -85,9 +87,9 @@ def _fit_cells(cells: pd.DataFrame) -> tuple:
         logit = logit + size * step
         if (error * step).sum() < 1e-18 * loss:
             break
-    hidden_spread = (curvature * ((cells.highest - cells.lowest).to_numpy() / 2) ** 2).sum()
+    hidden_spread = (curvature * half_width**2).sum()
     blur = hidden_spread / (hidden_spread + spread)
-    return n.sum(), slope, _sigmoid(offset), log_loss(logit), centre, blur
+    return n.sum(), slope / unit, _sigmoid(offset), log_loss(logit), centre * unit, blur
 
 
 def _sigmoid(logit):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonescale.functions.labels import class_name
 from tonescale.operators.corpus import REVIEW_FIELDS
-from tonescale.sources.review_csv import parse_lines
+from tonescale.sources.review_csv import null_cut_fields, parse_lines
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A file's first line and blank lines are not records.
     """
     null_fields = (F.when(F.col(field).isNull(), field) for field in REVIEW_FIELDS)
-    return parse_lines(lines).withColumns(
+    return null_cut_fields(parse_lines(lines)).withColumns(
         {
             "is_record": (F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"),
             "null_fields": F.array_compact(F.array(*null_fields)),

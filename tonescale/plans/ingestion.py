@@ -19,7 +19,8 @@ def merge_exports(spark: SparkSession, export_paths: str | list[str], csv_path:
 
 def read_complete_records(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read review CSV files and keep the records that have all three fields."""
-    return corpus.drop_incomplete(review_csv.read_reviews(spark, csv_path))
+    records = review_csv.read_reviews(spark, csv_path)
+    return corpus.drop_incomplete(review_csv.null_cut_fields(records))
 
 
 def csv_reject_report(

@@ -33,14 +33,15 @@ class MergedTable:
         """Whether the change of this name is already part of the table."""
         return files.exists(self.spark, f"{self.path}/_merged/{change}")
 
-    def merge(self, change: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by `combine(table)`, unless `change` was merged before."""
+    def merge(self, change: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the table by `combine(table)`, or return False if `change` was merged before."""
         if self.has_merged(change):
-            return
+            return False
         version = self._version()
         merged = combine(self._read_version(version))
         merged.write.mode("overwrite").parquet(self._copy(version + 1))
         files.touch(self.spark, f"{self.path}/_merged/{change}")
+        return True
 
     def _version(self) -> int:
         return files.count_entries(self.spark, f"{self.path}/_merged")

@@ -20,7 +20,7 @@ _LENIENT = {"mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """All records under `path`, skipping each file's first line; bad or empty fields are null."""
     reader = spark.read.schema(REVIEW_SCHEMA).options(**_LENIENT)
-    return _null_cut_fields(reader.csv(path, header=True, recursiveFileLookup=True))
+    return reader.csv(path, header=True, recursiveFileLookup=True)
 
 
 def stream_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -28,13 +28,27 @@ def stream_reviews(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.readStream.schema(REVIEW_SCHEMA).options(
         maxBytesPerTrigger=micro_batch_bytes(spark), **_LENIENT
     )
-    return _null_cut_fields(reader.csv(path, header=True, recursiveFileLookup=True))
+    return reader.csv(path, header=True, recursiveFileLookup=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields that `read_reviews` finds in each row's `line`."""
     parsed = lines.withColumn("record", F.from_csv("line", REVIEW_SCHEMA, _LENIENT))
-    return _null_cut_fields(parsed.select(*lines.columns, "record.*"))
+    return parsed.select(*lines.columns, "record.*")
+
+
+def null_cut_fields(records: DataFrame) -> DataFrame:
+    """Make a last field null that holds a lone quote.
+
+    That is how the parser returns the empty field of a line cut off right after an opening quote.
+    """
+    title, text = F.col("title"), F.col("text")
+    return records.withColumns(
+        {
+            "title": F.when((title != '"') | text.isNotNull(), title),
+            "text": F.when(text != '"', text),
+        }
+    )
 
 
 def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -54,14 +68,3 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
 
 def _one_line(field: str) -> Column:
     return F.regexp_replace(field, "\r\n|[\r\n]", " ")
-
-
-def _null_cut_fields(records: DataFrame) -> DataFrame:
-    """Empty a field that was cut off right after its opening quote; the parser returns the quote."""
-    title, text = F.col("title"), F.col("text")
-    return records.withColumns(
-        {
-            "title": F.when((title != '"') | text.isNotNull(), title),
-            "text": F.when(text != '"', text),
-        }
-    )

@@ -11,7 +11,7 @@ from tonescale.functions.labels import class_name
 from tonescale.functions.splits import in_split
 from tonescale.models.linear import LinearModel
 from tonescale.operators import corpus, features, metrics, words
-from tonescale.sources.review_csv import stream_reviews
+from tonescale.sources.review_csv import null_cut_fields, stream_reviews
 from tonescale.sources.tables import read_stop_words, read_table, stream_table
 from tonescale.streaming.sinks import append_rows, update_counts
 
@@ -21,7 +21,7 @@ def ingest_csv_files(spark: SparkSession, csv_path: str, output_dir: str) -> Dat
 
     Returns the table's records and characters per sentiment code, to reconcile with the sender.
     """
-    complete = corpus.drop_incomplete(stream_reviews(spark, csv_path))
+    complete = corpus.drop_incomplete(null_cut_fields(stream_reviews(spark, csv_path)))
     return append_rows(complete, f"{output_dir}/records").groupBy("sentiment").agg(
         F.count("*").alias("n"),
         F.sum(F.length("title")).alias("title_chars"),

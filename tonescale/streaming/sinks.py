@@ -46,10 +46,12 @@ def update_counts(
     latest = [F.max(name).alias(name) for name in counts.columns if name not in keys]
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge(
-            f"batch-{batch_id}",
-            lambda stored: keep(changed.unionByName(stored).groupBy(*keys).agg(*latest)),
-        )
+        def combine(stored: DataFrame) -> DataFrame:
+            return keep(changed.unionByName(stored).groupBy(*keys).agg(*latest))
+
+        if not table.merge(f"batch-{batch_id}", combine):
+            # The table has this replayed batch, but it must still run to commit the stream's state.
+            changed.write.format("noop").mode("append").save()
 
     _catch_up(counts.sparkSession, counts.writeStream.outputMode("update").foreachBatch(upsert), path)
     return table.read()

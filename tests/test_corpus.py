@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tonescale.execution import small_table
-from tonescale.operators.corpus import number_copies, prepare_records
+from tonescale.operators.copies import number_copies
+from tonescale.operators.corpus import prepare_records
 from tonescale.operators.sampling import draw_balanced
 from tonescale.plans.ingestion import prepared_corpus, stored_split_sizes
 from tonescale.sources import split_store

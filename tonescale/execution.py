@@ -75,10 +75,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it would leave half of them idle. Large scans stay as is."""
+def spread(frame: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if it would leave half of them idle. Large scans stay as is.
+
+    A stream has no size of its own; pass a batch read of the same files as `sized_like`.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    partitions = (frame if sized_like is None else sized_like).rdd.getNumPartitions()
+    return frame.repartition(cores) if 2 * partitions <= cores else frame
 
 
 def map_concurrently(

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 _DIGIT_GROUP = 10**10
 _DIGIT_GROUPS = 6
-_CELLS_PER_LOG_UNIT = 4096
-_LOG_OF_SMALLEST_DOUBLE = -746
 
 
 def sum_where(condition: Column, value: Column | str) -> Column:
@@ -35,13 +33,3 @@ def fraction_sort_key(numerator: str, denominator: str) -> Column:
         groups.append(F.expr(f"{dividend} DIV {divisor}"))
         remainder = f"{dividend} % {divisor}"
     return F.array(*groups)
-
-
-def relative_grid_cell(value: Column) -> Column:
-    """A cell number shared by values of one sign that differ by less than about 1 part in 4,000.
-
-    Cells are intervals of equal width on a logarithmic scale, so any number of values falls into
-    some 9,400 cells per decade, and no pass over the data is needed to place them.
-    """
-    magnitude = F.floor((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * _CELLS_PER_LOG_UNIT)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)

@@ -8,15 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.execution import map_concurrently, materialize, small_table
+from tonescale.execution import materialize, small_table
 from tonescale.functions.splits import SEED
 from tonescale.models.linear import LinearModel
-from tonescale.models.svm import SvmSettings, svm_trainer
+from tonescale.models.svm import SvmSettings, fit_svms
 from tonescale.models.training import TrainingSet
 from tonescale.operators.curves import roc_area
 
 TRIALS = 50
-CONCURRENT_FITS = 8
 
 _TRIAL_SCHEMA = (
     "trial int, reg_param double, max_iter int, tol double, fit_intercept boolean, "
@@ -51,20 +50,10 @@ def draw_settings(trials: int = TRIALS, seed: int = SEED) -> list[SvmSettings]:
 
 
 def run_trials(
-    train: TrainingSet,
-    valid: DataFrame,
-    candidates: Sequence[SvmSettings],
-    concurrent_fits: int = CONCURRENT_FITS,
+    train: TrainingSet, valid: DataFrame, candidates: Sequence[SvmSettings]
 ) -> list[Trial]:
-    """Fit every candidate on `train` and measure its exact ROC area on the hashed rows `valid`.
-
-    Several fits run at a time, the longest first, because one fit leaves the cluster idle between
-    its steps. One pass over the validation rows then scores all of them.
-    """
-    longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
-    with svm_trainer(train) as trainer:
-        fitted = map_concurrently(valid.sparkSession, trainer.fit, longest_first, concurrent_fits)
-    models = [fitted[longest_first.index(settings)] for settings in candidates]
+    """Fit every candidate on `train`, then score the hashed rows `valid` with all in one pass."""
+    models = fit_svms(train, candidates)
     areas = _validation_areas(models, valid)
     return [
         Trial(number, settings, models[number], areas.get(number))

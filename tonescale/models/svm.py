@@ -1,23 +1,27 @@
 """Fitting a linear support vector machine with MLlib."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.execution import cached
+from tonescale.execution import map_concurrently, materialize
 from tonescale.models.linear import LinearModel
 from tonescale.models.training import TrainingSet
 from tonescale.operators.features import TermStatistics, scale_terms
 
-# In every solver step each task returns a dense gradient, so small partitions cost more than they
-# save. This many non-zero values make a partition of about 25 MB.
-_VALUES_PER_PARTITION = 2_000_000
+# Bounds on the non-zero values of a training partition. In every solver step each task returns a
+# dense gradient, so a fit takes small partitions only to put idle cores to work.
+_FEWEST_VALUES = 750_000
+_MOST_VALUES = 8_000_000
+
+_TASKS_PER_CORE = 4
+_MAX_CONCURRENT_FITS = 12
 
 # Tells MLlib that the problem is binary even if the training rows hold one label only.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -34,43 +38,43 @@ class SvmSettings:
     standardization: bool = True
 
 
-@dataclass(frozen=True)
-class SvmTrainer:
-    """TF-IDF training vectors laid out for the solver, ready for any number of fits."""
-
-    features: DataFrame
-    statistics: TermStatistics
-
-    def fit(self, settings: SvmSettings) -> LinearModel:
-        """Minimize the mean hinge loss plus the L2 penalty. Without rows, all margins are 0."""
-        statistics = self.statistics
-        weight, intercept = np.zeros(statistics.width), 0.0
-        if statistics.n_rows:
-            fitted = LinearSVC(
-                regParam=settings.reg_param,
-                maxIter=settings.max_iter,
-                tol=settings.tol,
-                fitIntercept=settings.fit_intercept,
-                standardization=settings.standardization,
-            ).fit(self.features)
-            weight, intercept = fitted.coefficients.toArray(), fitted.intercept
-        seen = np.flatnonzero(statistics.doc_freq)
-        return LinearModel(seen, statistics.idf[seen], weight[seen], intercept, statistics.width)
-
-
-@contextmanager
-def svm_trainer(train: TrainingSet) -> Iterator[SvmTrainer]:
-    """A trainer whose vectors are cached, in partitions sized from the data."""
-    statistics = train.statistics
-    partitions = max(1, math.ceil(statistics.doc_freq.sum() / _VALUES_PER_PARTITION))
-    features = scale_terms(train.rows, statistics.idf, "features").select(
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES), "features"
-    )
-    with cached(features.coalesce(partitions)) as laid_out:
-        yield SvmTrainer(laid_out, statistics)
+def fit_svm(train: TrainingSet, settings: SvmSettings = SvmSettings()) -> LinearModel:
+    """Minimize the mean hinge loss plus the L2 penalty. Without training rows, all margins are 0."""
+    return fit_svms(train, [settings])[0]
 
 
-def fit_svm(train: TrainingSet, settings: SvmSettings = SvmSettings()) -> LinearModel:
-    """Fit one linear support vector machine."""
-    with svm_trainer(train) as trainer:
-        return trainer.fit(settings)
+def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[LinearModel]:
+    """Fit one model per candidate, from a single stored copy of the TF-IDF vectors.
+
+    Where one fit cannot keep the cluster busy, several run at a time, the longest first. Each holds
+    its own scaled copy of the vectors, so a corpus that fills the cluster gets one fit at a time.
+    """
+    statistics, spark = train.statistics, train.rows.sparkSession
+    cores, values = spark.sparkContext.defaultParallelism, int(statistics.doc_freq.sum())
+    cores_per_fit = min(cores // len(candidates), values // _FEWEST_VALUES)
+    partitions = max(1, cores_per_fit, math.ceil(values / _MOST_VALUES))
+    vectors = scale_terms(train.rows, statistics.idf, "features").select(
+        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES), "features"
+    )
+    vectors = materialize(vectors, "training-vectors").coalesce(partitions)
+
+    at_a_time = min(math.ceil(_TASKS_PER_CORE * cores / partitions), _MAX_CONCURRENT_FITS)
+    longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
+    models = map_concurrently(spark, partial(_fit, vectors, statistics), longest_first, at_a_time)
+    fitted = dict(zip(longest_first, models))
+    return [fitted[settings] for settings in candidates]
+
+
+def _fit(vectors: DataFrame, statistics: TermStatistics, settings: SvmSettings) -> LinearModel:
+    weight, intercept = np.zeros(statistics.width), 0.0
+    if statistics.n_rows:
+        fitted = LinearSVC(
+            regParam=settings.reg_param,
+            maxIter=settings.max_iter,
+            tol=settings.tol,
+            fitIntercept=settings.fit_intercept,
+            standardization=settings.standardization,
+        ).fit(vectors)
+        weight, intercept = fitted.coefficients.toArray(), fitted.intercept
+    seen = np.flatnonzero(statistics.doc_freq)
+    return LinearModel(seen, statistics.idf[seen], weight[seen], intercept, statistics.width)

@@ -10,23 +10,23 @@ splitting on TF-IDF. Nodes are addressed by their `slot` in their level: the roo
 and the children of slot s are 2s and 2s + 1.
 """
 
-import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonescale.execution import small_table
 from tonescale.functions.labels import predicted_label
-from tonescale.functions.numeric import array_literal, sum_where
+from tonescale.functions.numeric import array_literal
 from tonescale.functions.splits import SEED
 from tonescale.models.training import TrainingSet
+from tonescale.operators.curves import count_labels
 from tonescale.operators.features import unpack_terms
-from tonescale.operators.ranking import top_rows
 
 # Counts from 0 to 30 and "31 or more" are the value ranges of a feature.
 _HIGHEST_COUNT = 31
@@ -166,11 +166,11 @@ def fit_forest(
         _with_term_map(train.rows)
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
         .withColumn("chance", F.pmod(F.xxhash64(F.lit(seed), "row_id", "slot"), 2**40) / 2**40)
-        .withColumn("weight", _poisson_copies(F.col("chance")))
+        .withColumn("weight", _poisson_copies("chance"))
         .where(F.col("chance") >= math.exp(-1))
     )
     roots = {tree: Node(0, 0) for tree in range(n_trees)}
-    roots |= {row.slot: Node(row.neg, row.pos) for row in _weigh_labels(rows, "slot").collect()}
+    roots |= {row.slot: Node(row.neg, row.pos) for row in count_labels(rows, "slot").collect()}
     return TreeModel(_grow(rows, roots, max_depth, draw_buckets), statistics.idf, vote=True)
 
 
@@ -210,32 +210,30 @@ def _grow(
 def _best_splits(terms: DataFrame, node_totals: Column) -> list[Row]:
     """Per slot, the split that lowers Gini impurity most, with the `neg` and `pos` that go right.
 
-    A node's histogram has at most 31 rows per bucket however many reviews reach it.
+    A term is counted under every `min_count` that it reaches. Most terms occur once in a review, so
+    that adds few rows, and it yields each candidate's right side without a running sum.
     """
-    min_count = F.least("count", F.lit(_HIGHEST_COUNT)).alias("min_count")
-    histogram = _weigh_labels(terms, "slot", "bucket", min_count).repartition("slot")
-    at_least = Window.partitionBy("slot", "bucket").orderBy(F.desc("min_count"))
-    splits = histogram.withColumns({name: F.sum(name).over(at_least) for name in ("neg", "pos")})
-
-    right_neg, right_pos = F.col("neg").cast("double"), F.col("pos").cast("double")
-    left_neg, left_pos = node_totals[0] - right_neg, node_totals[1] - right_pos
-    left, right = left_neg + left_pos, right_neg + right_pos
+    reached = F.expr(f"explode(sequence(1, least(count, {_HIGHEST_COUNT})))")
+    splits = count_labels(terms.withColumn("min_count", reached), "slot", "bucket", "min_count")
+    sides = splits.withColumn("totals", node_totals).selectExpr(
+        "*", "double(totals[0] - neg) AS left_neg", "double(totals[1] - pos) AS left_pos"
+    )
     # The node's size times its fall in impurity, in a form that is exactly 0 for a useless split.
-    imbalance = left_pos * right_neg - left_neg * right_pos
-    gain = F.try_divide(2 * imbalance * imbalance, left * right * (left + right))
-    useful = splits.withColumn("gain", gain).where(F.col("gain") > 0)
-    return top_rows(useful, ["slot"], [F.desc("gain"), "bucket", "min_count"], 1, "place").collect()
-
-
-def _weigh_labels(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        sum_where(F.col("label") == 0, "weight").alias("neg"),
-        sum_where(F.col("label") == 1, "weight").alias("pos"),
+    gain = F.try_divide(
+        F.expr("2 * pow(left_pos * neg - left_neg * pos, 2)"),
+        F.expr("(left_neg + left_pos) * (neg + pos) * (totals[0] + totals[1])"),
+    )
+    best = F.max_by(
+        F.expr("struct(gain, bucket, min_count, neg, pos)"),
+        F.expr("struct(gain, -bucket, -min_count)"),
     )
+    per_slot = sides.withColumn("gain", gain).groupBy("slot").agg(best.alias("best"))
+    return per_slot.selectExpr("slot", "best.*").where("gain > 0").collect()
 
 
 def _with_term_map(hashed: DataFrame) -> DataFrame:
-    terms = F.map_from_arrays("buckets", "counts")
+    # Behind a generator, the map cannot be inlined into a lambda and rebuilt at every step.
+    terms = F.explode(F.array(F.map_from_arrays("buckets", "counts")))
     return unpack_terms(hashed).withColumn("terms", terms).drop("buckets", "counts")
 
 
@@ -253,7 +251,7 @@ def _child_slot(slot: Column, rules: Column) -> Column:
     return 2 * slot + F.when(goes_right, 1).otherwise(0)
 
 
-def _poisson_copies(chance: Column) -> Column:
-    """The Poisson variate of mean 1 that belongs to a uniform `chance`."""
+def _poisson_copies(chance: str) -> Column:
+    """The Poisson variate of mean 1 that belongs to the uniform draw in the column `chance`."""
     masses = (math.exp(-1) / math.factorial(copies) for copies in range(_MAX_BOOTSTRAP_COPIES))
-    return sum((chance >= bound).cast("int") for bound in itertools.accumulate(masses))
+    return F.expr(" + ".join(f"int({chance} >= {bound}D)" for bound in accumulate(masses)))

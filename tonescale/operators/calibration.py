@@ -2,7 +2,7 @@
 
 Margins are merged on a fine grid, which keeps each label's count and mean per cell. That leaves a
 bounded histogram per group however many rows it has, and one task fits the curve to it. The usual
-cost is thus one pass over the rows instead of one per Newton step.
+cost is thus two scans of the rows instead of one per Newton step.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonescale.execution import materialize
-from tonescale.functions.numeric import relative_grid_cell
+from tonescale.operators.grid import fit_grids, with_cell
 
 _FIT_FIELDS = (
-    "n bigint, slope double, p_at_zero double, log_loss double, centre double, blur double"
+    "n bigint, slope double, p_at_zero double, log_loss double, "
+    "centre double, scale double, blur double"
 )
 _MAX_BLUR = 1e-5
-_MAX_PASSES = 6
+_MAX_PASSES = 10
 _MAX_NEWTON_STEPS = 200
 
 
@@ -29,32 +30,31 @@ def calibrate(margins: DataFrame, by: Sequence[str]) -> DataFrame:
     Returns `n`, `slope`, `p_at_zero` and `log_loss` for each group that has both labels and two
     distinct margins. Targets are smoothed as in Platt (1999), so separable groups have a finite fit.
 
-    The grid is finest around its centre, at first 0. If a fit finds that its cells hide too much of
-    the spread of the margins that matter, the grid is centred on those and the pass is repeated.
+    The first grid follows the spread of all margins. Only those near the decision boundary shape
+    the curve, though. If a fit finds that its cells hide too much of their spread (its `blur`), the
+    grid is narrowed onto them and the pass is repeated.
     """
-    by = list(by)
-    centred = margins.withColumn("centre", F.lit(0.0))
+    grids = fit_grids(margins, by, "margin")
     for _ in range(_MAX_PASSES):
-        fits = materialize(_fit_histograms(centred, by), "calibration")
-        if fits.where(F.col("blur") > _MAX_BLUR).isEmpty():
-            return fits.drop("centre", "blur")
-        centred = margins.join(fits.select(*by, "centre"), by)
+        fits = _fit_histograms(with_cell(margins, grids, by, "margin"), by)
+        grids = materialize(fits, "calibration")
+        if grids.where(F.col("blur") > _MAX_BLUR).isEmpty():
+            return grids.drop("centre", "scale", "blur")
     raise ArithmeticError(f"The margins could not be resolved in {_MAX_PASSES} passes.")
 
 
-def _fit_histograms(centred: DataFrame, by: list[str]) -> DataFrame:
+def _fit_histograms(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     def fit_group(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         can_fit = cells.label.nunique() == 2 and cells.lowest.min() < cells.highest.max()
         return pd.DataFrame([(*key, *_fit_cells(cells))] if can_fit else [])
 
-    cell = relative_grid_cell(F.col("margin") - F.col("centre")).alias("cell")
-    histograms = centred.groupBy(*by, "label", cell).agg(
+    histograms = placed.groupBy(*by, "label", "cell").agg(
         F.count("*").alias("n"),
         F.avg("margin").alias("margin"),
         F.min("margin").alias("lowest"),
         F.max("margin").alias("highest"),
     )
-    schema = f"{centred.select(*by).schema.toDDL()}, {_FIT_FIELDS}"
+    schema = f"{placed.select(*by).schema.toDDL()}, {_FIT_FIELDS}"
     return histograms.groupBy(*by).applyInPandas(fit_group, schema)
 
 
@@ -89,7 +89,8 @@ def _fit_cells(cells: pd.DataFrame) -> tuple:
             break
     hidden_spread = (curvature * half_width**2).sum()
     blur = hidden_spread / (hidden_spread + spread)
-    return n.sum(), slope / unit, _sigmoid(offset), log_loss(logit), centre * unit, blur
+    scale = np.sqrt((hidden_spread + spread) / curvature.sum()) * unit
+    return n.sum(), slope / unit, _sigmoid(offset), log_loss(logit), centre * unit, scale, blur
 
 
 def _sigmoid(logit):

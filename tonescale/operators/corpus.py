@@ -5,21 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonescale.execution import shuffle_partitions
 from tonescale.functions.labels import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name
 from tonescale.functions.splits import SEED, split_by_content, split_by_key
 from tonescale.functions.stemming import model_text
 from tonescale.functions.text import clean_tokens
+from tonescale.operators.copies import drop_copies, number_copies
 
 REVIEW_FIELDS = ("sentiment", "title", "text")
-COPIES_PER_BLOCK = 10_000
 
 
 def drop_incomplete(reviews: DataFrame) -> DataFrame:
     """Keep the reviews that have a sentiment, a title and a text."""
-    for field in REVIEW_FIELDS:
-        reviews = reviews.where(F.col(field).isNotNull())
-    return reviews
+    # Unlike `dropna`, these tests are pushed down to the scan.
+    return reviews.where("sentiment IS NOT NULL AND title IS NOT NULL AND text IS NOT NULL")
 
 
 def classed_reviews(reviews: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def prepare_keyed(reviews: DataFrame, stop_words: Sequence[str], seed: int = SEE
         "sentiment",
     )
     row_id = F.col("row_id")
-    return _prepared(stemmed.dropDuplicates(["row_id"]), row_id, split_by_key(row_id, seed))
+    return _prepared(drop_copies(stemmed, ["row_id"]), row_id, split_by_key(row_id, seed))
 
 
 def prepare_records(records: DataFrame, stop_words: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -86,24 +84,6 @@ def prepare_records(records: DataFrame, stop_words: Sequence[str], seed: int = S
     return _prepared(number_copies(stemmed), row_id, split_by_content("text", "copy", seed=seed))
 
 
-def number_copies(frame: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
-    """Add `copy`, which numbers equal rows from 0.
-
-    Equal rows cross the shuffle as a count and are then written out again. A row with more than
-    `block` copies is dealt out in blocks first, so that no task has to produce them all.
-    """
-    copies, first = F.col("count"), F.col("first")
-    counted = frame.groupBy(*frame.columns).count()
-    whole = counted.where(copies <= block).withColumn("first", F.lit(0))
-    in_blocks = (
-        counted.where(copies > block)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
-        .repartition(shuffle_partitions(frame.sparkSession), "first", *frame.columns)
-    )
-    numbers = F.sequence(first, F.least(first + block, copies) - 1)
-    return whole.unionByName(in_blocks).select(*frame.columns, F.explode(numbers).alias("copy"))
-
-
 def split_sizes(prepared: DataFrame) -> DataFrame:
     """Per split and label: rows, their share of the split, rows without a class, and characters."""
     sizes = prepared.groupBy("split", F.col("label").cast("double").alias("label")).agg(

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonescale.execution import shuffle_partitions
-from tonescale.functions.numeric import sum_where
 
 _BANDS_PER_PARTITION = 2
 _COUNT = "decimal(18, 0)"
@@ -37,28 +36,12 @@ def curve_points(
     it, and `all_pos` and `all_neg` those of the whole group. `scored` is read more than once.
     """
     banded = _with_band(scored, cuts)
-    above = accumulate(count_labels(banded, *by, "band"), by, "band").select(
-        *by,
-        "band",
-        (F.col("tp") - F.col("pos")).alias("pos_above"),
-        (F.col("fp") - F.col("neg")).alias("neg_above"),
-        "all_pos",
-        "all_neg",
-    )
-    return (
-        _count_in_bands(banded, by)
-        .join(above, [*by, "band"])
-        .select(
-            *by,
-            "threshold",
-            "pos",
-            "neg",
-            (F.col("tp") + F.col("pos_above")).alias("tp"),
-            (F.col("fp") + F.col("neg_above")).alias("fp"),
-            "all_pos",
-            "all_neg",
-        )
+    above = accumulate(count_labels(banded, *by, "band"), by, "band").selectExpr(
+        *by, "band", "tp - pos AS pos_above", "fp - neg AS neg_above", "all_pos", "all_neg"
     )
+    points = _count_in_bands(banded, by).join(above, [*by, "band"])
+    running = ("tp + pos_above AS tp", "fp + neg_above AS fp")
+    return points.selectExpr(*by, "threshold", "pos", "neg", *running, "all_pos", "all_neg")
 
 
 def roc_area(
@@ -118,12 +101,19 @@ def curve_areas(points: DataFrame, by: Sequence[str], *more: Column) -> DataFram
     The precision-recall curve starts at recall 0 with the first point's precision. A point's
     predecessor is its running count less its own, so the points need not be in order.
     """
-    pos, neg, tp, fp = (F.col(name).cast("double") for name in ("pos", "neg", "tp", "fp"))
-    precision = tp / (tp + fp)
-    previous_precision = F.coalesce(F.try_divide(tp - pos, tp + fp - pos - neg), precision)
-    pr_area = F.try_divide(F.sum(pos * (precision + previous_precision) / 2), F.sum(pos))
-    area = F.try_divide(F.sum(neg * (tp - pos / 2)), F.sum(pos) * F.sum(neg))
-    return points.groupBy(*by).agg(pr_area.alias("auc_pr"), area.alias("auc_roc"), *more)
+    steps = points.withColumns(
+        {
+            "precision": F.expr("tp / (tp + fp)"),
+            "previous": F.expr("try_divide(tp - pos, tp + fp - pos - neg)"),
+        }
+    )
+    pr_sum = "sum(pos * (precision + coalesce(previous, precision)) / 2)"
+    roc_sum = "sum(neg * (tp - pos / 2))"
+    return steps.groupBy(*by).agg(
+        F.expr(f"try_divide({pr_sum}, sum(pos)) AS auc_pr"),
+        F.expr(f"try_divide({roc_sum}, double(sum(pos)) * sum(neg)) AS auc_roc"),
+        *more,
+    )
 
 
 def most_accurate_point(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -162,10 +152,10 @@ def roc_area_interval(points: DataFrame, by: Sequence[str], z: float = 1.96) ->
 
 def count_labels(scored: DataFrame, *keys: Column | str, more: Sequence[Column] = ()) -> DataFrame:
     """The rows labelled 1 (`pos`) and 0 (`neg`) for each value of `keys`, and `more` aggregates."""
-    weight = F.col("weight") if "weight" in scored.columns else F.lit(1)
+    weight = "weight" if "weight" in scored.columns else "1"
     return scored.groupBy(*keys).agg(
-        sum_where(F.col("label") == 1, weight).alias("pos"),
-        sum_where(F.col("label") == 0, weight).alias("neg"),
+        F.expr(f"sum(if(label = 1, {weight}, 0)) AS pos"),
+        F.expr(f"sum(if(label = 0, {weight}, 0)) AS neg"),
         *more,
     )
 

@@ -1,4 +1,4 @@
-"""Metrics of predicted against true labels, per group of `by`. Labels are 0 or 1 and not null."""
+"""Metrics of predicted against true labels, per group of `by`. Labels are 0 or 1."""
 
 from collections.abc import Sequence
 
@@ -9,32 +9,33 @@ from tonescale.operators.curves import curve_areas
 
 METRICS = ("auc_pr", "auc_roc", "f1", "accuracy")
 
-# The confusion count of each pair of true and predicted label.
-_CELLS = {(1, 1): "tp", (0, 1): "fp", (0, 0): "tn", (1, 0): "fn"}
-
 
 def confusion_counts(scored: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Per group: `tp`, `fp`, `tn` and `fn`, with 1 as the positive label, and `more` aggregates."""
-    cells = (
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
-        for (label, prediction), name in _CELLS.items()
+    return scored.groupBy(*by).agg(
+        F.expr("count_if(label = 1 AND prediction = 1) AS tp"),
+        F.expr("count_if(label = 0 AND prediction = 1) AS fp"),
+        F.expr("count_if(label = 0 AND prediction = 0) AS tn"),
+        F.expr("count_if(label = 1 AND prediction = 0) AS fn"),
+        *more,
     )
-    return scored.groupBy(*by).agg(*cells, *more)
 
 
 def row_count() -> Column:
     """The rows behind a `confusion_counts` row."""
-    return _n_true(0) + _n_true(1)
+    return F.expr("tp + fp + tn + fn")
 
 
 def accuracy() -> Column:
     """The share of right predictions in a `confusion_counts` row; null if it counts no rows."""
-    return F.try_divide(F.col("tp") + F.col("tn"), row_count())
+    return F.try_divide(F.expr("tp + tn"), row_count())
 
 
 def weighted_f1() -> Column:
     """The F1 of both labels in a `confusion_counts` row, weighted by their true sizes."""
-    return F.try_divide(_n_true(0) * _f1(0) + _n_true(1) * _f1(1), row_count())
+    positive = F.expr("(tp + fn) * (2 * tp / greatest(2 * tp + fp + fn, 1))")
+    negative = F.expr("(tn + fp) * (2 * tn / greatest(2 * tn + fp + fn, 1))")
+    return F.try_divide(positive + negative, row_count())
 
 
 def summarize(confusion: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,47 +46,22 @@ def summarize(confusion: DataFrame, points: DataFrame, by: Sequence[str]) -> Dat
 
 def matrix_cells(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """`confusion_counts` as a square matrix over each group's own classes, zero cells included."""
-    cells = (
-        F.struct(F.lit(label), F.lit(prediction), name, _occurs(label) & _occurs(prediction)).cast(
-            "struct<label: int, prediction: int, n: bigint, occurs: boolean>"
-        )
-        for (label, prediction), name in _CELLS.items()
-    )
-    return confusion.select(*by, F.inline(F.array(*cells))).where("occurs").drop("occurs")
+    cells = "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (label, prediction, n)"
+    has_both_classes = "fp + fn > 0 OR least(tp, tn) > 0"
+    matrix = confusion.selectExpr("*", cells).where(f"n > 0 OR {has_both_classes}")
+    return matrix.select(*by, "label", "prediction", "n")
 
 
 def class_metrics(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of each class that a group holds or predicts; 0 where undefined."""
-    classes = (
-        F.struct(
-            F.lit(label).alias("label"),
-            _n_true(label).alias("n_true"),
-            _n_predicted(label).alias("n_predicted"),
-            _hit_rate(label, _n_predicted(label)).alias("precision_rate"),
-            _hit_rate(label, _n_true(label)).alias("recall_rate"),
-            _f1(label).alias("f1"),
-        )
-        for label in (0, 1)
+    classes = F.expr(
+        "stack(2, 0, tn + fp, tn + fn, tn, 1, tp + fn, tp + fp, tp) "
+        "AS (label, n_true, n_predicted, hits)"
     )
-    rows = confusion.select(*by, F.inline(F.array(*classes)))
-    return rows.where(F.col("n_true") + F.col("n_predicted") > 0)
-
-
-def _n_true(label: int) -> Column:
-    return F.col(_CELLS[label, 0]) + F.col(_CELLS[label, 1])
-
-
-def _n_predicted(label: int) -> Column:
-    return F.col(_CELLS[0, label]) + F.col(_CELLS[1, label])
-
-
-def _occurs(label: int) -> Column:
-    return _n_true(label) + _n_predicted(label) > 0
-
-
-def _hit_rate(label: int, out_of: Column) -> Column:
-    return F.coalesce(F.try_divide(_CELLS[label, label], out_of), F.lit(0.0))
-
-
-def _f1(label: int) -> Column:
-    return 2 * _hit_rate(label, _n_true(label) + _n_predicted(label))
+    rates = {
+        "precision_rate": F.expr("hits / greatest(n_predicted, 1)"),
+        "recall_rate": F.expr("hits / greatest(n_true, 1)"),
+        "f1": F.expr("2 * hits / (n_true + n_predicted)"),
+    }
+    present = confusion.select(*by, classes).where("n_true + n_predicted > 0")
+    return present.withColumns(rates).drop("hits")

@@ -1,4 +1,4 @@
-"""Curves of bounded size and proven error, from one aggregation instead of a sort of all scores."""
+"""Curves of bounded size and proven error, from a histogram instead of a sort of all scores."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonescale.execution import materialize
-from tonescale.functions.numeric import relative_grid_cell
 from tonescale.operators.curves import accumulate, count_labels, curve_areas, curve_points
+from tonescale.operators.grid import fit_grids, with_cell
 
 AREA_TOLERANCE = 0.004
 RATE_TOLERANCE = 0.0019
@@ -22,7 +22,8 @@ def thinned_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     its exact curve.
     """
     extremes = [F.min("score").alias("threshold"), F.max("score").alias("highest")]
-    cells = count_labels(scored, *by, relative_grid_cell(F.col("score")).alias("cell"), more=extremes)
+    placed = with_cell(scored, fit_grids(scored, by, "score"), by, "score")
+    cells = count_labels(placed, *by, "cell", more=extremes)
     thinned = materialize(accumulate(cells, by, "threshold").drop("cell"), "thinned-curves")
     points, too_coarse = thinned.drop("highest"), _too_coarse(thinned, by)
     if too_coarse.isEmpty():
@@ -57,22 +58,22 @@ def plot_points(points: DataFrame, by: Sequence[str], steps: int = 100) -> DataF
 
 
 def _too_coarse(thinned: DataFrame, by: Sequence[str]) -> DataFrame:
-    pos, neg, tp, fp = (F.col(name).cast("double") for name in ("pos", "neg", "tp", "fp"))
-    is_merged = F.col("highest") > F.col("threshold")
-    recall_span = F.when(is_merged, F.try_divide(pos, "all_pos"))
-    fallout_span = F.when(is_merged, F.try_divide(neg, "all_neg"))
-    # Precision inside a point peaks if its positives come first, and dips most if they come last.
-    lowest_precision = F.coalesce(F.try_divide(tp - pos, tp - pos + fp), F.lit(1.0))
-    precision_span = F.try_divide(tp, tp + fp - neg) - lowest_precision
+    spans = {
+        "tpr_span": F.expr("if(highest > threshold, try_divide(pos, all_pos), 0)"),
+        "fpr_span": F.expr("if(highest > threshold, try_divide(neg, all_neg), 0)"),
+        # Inside a point, precision is highest if its positives come first and lowest if last.
+        "precision_span": F.expr(
+            "try_divide(tp, tp + fp - neg) - coalesce(try_divide(tp - pos, tp - pos + fp), 1)"
+        ),
+    }
     errors = curve_areas(
-        thinned,
+        thinned.withColumns(spans),
         by,
-        F.sum(recall_span * fallout_span / 2).alias("roc_error"),
-        F.sum(recall_span * precision_span).alias("pr_error"),
-        F.max(F.least(recall_span, fallout_span)).alias("rate_error"),
+        F.expr("sum(tpr_span * fpr_span / 2) AS roc_error"),
+        F.expr("sum(tpr_span * precision_span) AS pr_error"),
+        F.expr("max(least(tpr_span, fpr_span)) AS rate_error"),
     )
     return errors.where(
-        (F.col("roc_error") > AREA_TOLERANCE * F.col("auc_roc"))
-        | (F.col("pr_error") > AREA_TOLERANCE * F.col("auc_pr"))
-        | (F.col("rate_error") > RATE_TOLERANCE)
+        f"roc_error > {AREA_TOLERANCE} * auc_roc OR pr_error > {AREA_TOLERANCE} * auc_pr "
+        f"OR rate_error > {RATE_TOLERANCE}"
     ).select(*by)

@@ -158,14 +158,23 @@ def _text_variants(
 ) -> DataFrame:
     """One row of `label`, `variant` and `text` per distinct review and setting of the switches."""
 
-    def variant(removes_stop_words: bool, stems: bool, uses_titles: bool) -> Column:
+    def prepare(field: str, removes_stop_words: bool, stems: bool) -> Column:
         dropped = stop_words if removes_stop_words else ()
-        fields = ("title", "text") if uses_titles else ("text",)
         if stems:
-            return stemmed_text(fields, dropped)
-        return F.concat_ws(" ", *(F.array_join(clean_tokens(name, dropped), " ") for name in fields))
-
-    # Each review is prepared eight times, so few rows are still worth many partitions.
+            return stemmed_text([field], dropped)
+        return F.array_join(clean_tokens(field, dropped), " ")
+
+    # Variants with and without titles share the prepared body.
+    fields, texts = {}, []
+    for removes_stop_words, stems, uses_titles in switches:
+        parts = {
+            f"{field}_{removes_stop_words}_{stems}": prepare(field, removes_stop_words, stems)
+            for field in (("title", "text") if uses_titles else ("text",))
+        }
+        fields |= parts
+        texts.append(F.concat_ws(" ", *parts))
+
+    # Each review becomes eight rows, so even a small input is worth many partitions.
     once = reviews.distinct().repartition(shuffle_partitions(reviews.sparkSession), "review_id")
-    texts = once.select("label", F.array(*itertools.starmap(variant, switches)).alias("texts"))
-    return texts.select("label", F.posexplode_outer("texts").alias("variant", "text"))
+    variants = F.posexplode(F.array(*texts)).alias("variant", "text")
+    return once.withColumns(fields).select("label", variants)

@@ -14,7 +14,7 @@ HEADER = ("Sentiment", "Title", "Text")
 
 # Unreadable fields become null. The parser fails a whole job on a line with more fields than
 # maxColumns, which a long unquoted text full of commas can reach at the default.
-_LENIENT = {"mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
+_LENIENT = {"mode": "PERMISSIVE", "maxColumns": str(1 << 17)}
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

@@ -6,11 +6,12 @@ Results do not depend on batch boundaries, arrival order or restarts, and late r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.execution import new_folder
+from tonescale.execution import new_folder, spread
 from tonescale.functions.labels import class_name
 from tonescale.functions.splits import in_split
 from tonescale.models.linear import LinearModel
 from tonescale.operators import corpus, features, metrics, words
+from tonescale.operators.copies import drop_copies
 from tonescale.sources.review_csv import null_cut_fields, stream_reviews
 from tonescale.sources.tables import read_stop_words, read_table, stream_table
 from tonescale.streaming.sinks import append_rows, update_counts
@@ -43,7 +44,7 @@ def stream_daily_class_counts(
     )
     keys = ["posted_day", "class_name"]
     counts = (
-        dated.dropDuplicates(["review_id"])
+        drop_copies(dated, ["review_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.count_if("is_late").alias("n_late"))
     )
@@ -60,7 +61,7 @@ def stream_top_words(
     """
     output_dir = output_dir or new_folder(spark, "top-words")
     by = ["class_name"]
-    reviews = corpus.classed_reviews(stream_table(spark, data_dir, "reviews"))
+    reviews = corpus.classed_reviews(_text_stream(spark, data_dir, "reviews"))
     counts = words.direct_word_counts(reviews, by, read_stop_words(spark, data_dir))
     top = update_counts(
         counts,
@@ -76,7 +77,7 @@ def stream_prepare_splits(
 ) -> DataFrame:
     """Add each new review to the stored splits once, so that the corpus grows without a rebuild."""
     output_dir = output_dir or new_folder(spark, "growing-splits")
-    reviews = corpus.drop_incomplete(stream_table(spark, data_dir, "reviews"))
+    reviews = corpus.drop_incomplete(_text_stream(spark, data_dir, "reviews"))
     prepared = corpus.prepare_keyed(reviews, read_stop_words(spark, data_dir))
     stored = append_rows(prepared, f"{output_dir}/splits", partition_by=["split"])
     return stored.select(F.col("row_id").alias("review_id"), "text", "label", "split")
@@ -87,7 +88,7 @@ def stream_feature_statistics(
 ) -> DataFrame:
     """Keep the bucket counts current, from which IDF and naive Bayes follow without the corpus."""
     output_dir = output_dir or new_folder(spark, "feature-statistics")
-    train = stream_table(spark, data_dir, "prepared_reviews").where(in_split("train"))
+    train = _text_stream(spark, data_dir, "prepared_reviews").where(in_split("train"))
     counts = features.count_buckets(features.hash_text(train))
     stored = features.with_idf(update_counts(counts, ["bucket"], f"{output_dir}/bucket_counts"))
     return stored.select("bucket", "doc_freq", "idf", "tf_negative", "tf_positive")
@@ -99,12 +100,12 @@ def stream_product_sentiment(
     """Score each new review once with the stored classifier, and keep product totals current."""
     output_dir = output_dir or new_folder(spark, "product-sentiment")
     model = LinearModel.from_table(read_table(spark, data_dir, "linear_model"))
-    reviews = stream_table(spark, data_dir, "reviews").where(F.col("product_id").isNotNull())
+    reviews = _text_stream(spark, data_dir, "reviews").where(F.col("product_id").isNotNull())
     scores = model.predict_reviews(reviews, read_stop_words(spark, data_dir)).select(
         "review_id", "product_id", F.col("raw_pos").alias("score"), "prediction"
     )
     scores_path = f"{output_dir}/review_scores"
-    append_rows(scores.dropDuplicates(["review_id"]), scores_path)
+    append_rows(drop_copies(scores, ["review_id"]), scores_path)
 
     new_scores = spark.readStream.schema(scores.schema).parquet(scores_path)
     totals = new_scores.groupBy("product_id").agg(
@@ -124,7 +125,12 @@ def stream_daily_accuracy(
     keys = ["run_id", "scored_day"]
     unjudged = F.count_if(F.col("label").isNull() | F.col("prediction").isNull())
     counts = metrics.confusion_counts(
-        log.dropDuplicates(["run_id", "review_id"]), keys, unjudged.alias("n_unjudged")
+        drop_copies(log, ["run_id", "review_id"]), keys, unjudged.alias("n_unjudged")
     )
     stored = update_counts(counts, keys, f"{output_dir}/daily_confusion")
     return stored.withColumn("accuracy", metrics.accuracy())
+
+
+def _text_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stream for jobs that tokenize, and so have work for all cores even from a few files."""
+    return spread(stream_table(spark, data_dir, table), read_table(spark, data_dir, table))

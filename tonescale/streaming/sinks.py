@@ -15,12 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tonescale.sources.merged_table import MergedTable
 
 # Copies may arrive any time later, so no watermark can retire state. RocksDB keeps that growing
-# state off the heap, and its change log keeps a commit in proportion to the batch.
+# state off the heap, and its change log keeps a commit in proportion to the batch. Its row metric
+# would cost a read for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonescale.functions.numeric import fraction_sort_key
@@ -24,15 +24,10 @@ def winning_trials(log: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFr
     areas = roc_area(log.join(trials, "run_id", "left_semi"), ["run_id"])
     eligible = areas.where(F.col("auc_roc").isNotNull()).join(trials, "run_id")
     exact_area = fraction_sort_key("auc_numerator", "auc_denominator")
-    search = Window.partitionBy(*by)
-    ranked = eligible.withColumns(
-        {
-            "place": F.row_number().over(search.orderBy(exact_area.desc(), "trial", "run_id")),
-            "n_trials": F.count("*").over(search),
-        }
-    )
-    winners = ranked.where(F.col("place") == 1)
-    return winners.select(*by, "run_id", "trial", *SETTING_COLUMNS, "auc_roc", "n_trials")
+    preference = F.struct(exact_area, F.bitwise_not("trial"), F.bitwise_not("run_id"))
+    winner = F.max_by(F.struct("run_id", "trial", *SETTING_COLUMNS, "auc_roc"), preference)
+    searches = eligible.groupBy(*by).agg(winner.alias("winner"), F.count("*").alias("n_trials"))
+    return searches.where("n_trials > 0").select(*by, "winner.*", "n_trials")
 
 
 def areas_by_score_choice(log: DataFrame, runs: DataFrame) -> DataFrame:

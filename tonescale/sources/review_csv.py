@@ -15,20 +15,27 @@ HEADER = ("Sentiment", "Title", "Text")
 # Unreadable fields become null. The parser fails a whole job on a line with more fields than
 # maxColumns, which a long unquoted text full of commas can reach at the default.
 _LENIENT = {"mode": "PERMISSIVE", "maxColumns": str(1 << 17)}
+_HEADED_FILES = {**_LENIENT, "header": True, "recursiveFileLookup": True}
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """All records under `path`, skipping each file's first line; bad or empty fields are null."""
-    reader = spark.read.schema(REVIEW_SCHEMA).options(**_LENIENT)
-    return reader.csv(path, header=True, recursiveFileLookup=True)
+def read_reviews(spark: SparkSession, path: str | list[str], **dialect: str | bool) -> DataFrame:
+    """All records under `path`, skipping each file's first line; bad or empty fields are null.
+
+    `dialect` may override options of Spark's CSV reader, such as `escape`, `multiLine` or `header`.
+    """
+    return spark.read.schema(REVIEW_SCHEMA).options(**_HEADED_FILES | dialect).csv(path)
 
 
 def stream_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The records of `read_reviews`, as a stream of the files that land under `path`."""
-    reader = spark.readStream.schema(REVIEW_SCHEMA).options(
-        maxBytesPerTrigger=micro_batch_bytes(spark), **_LENIENT
-    )
-    return reader.csv(path, header=True, recursiveFileLookup=True)
+    reader = spark.readStream.schema(REVIEW_SCHEMA).options(**_HEADED_FILES)
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).csv(path)
+
+
+def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All records of supplier export files."""
+    # Left to guess the line separator, the parser may pick a carriage return from inside a field.
+    return read_reviews(spark, path, header=False, multiLine=True, escape='"', lineSep="\n")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,13 +58,6 @@ def null_cut_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """All records of supplier export files."""
-    # Left to guess the line separator, the parser may pick a carriage return from inside a field.
-    reader = spark.read.schema(REVIEW_SCHEMA).options(**_LENIENT)
-    return reader.csv(path, multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True)
-
-
 def write_reviews(reviews: DataFrame, path: str) -> None:
     """Replace `path` with files for `read_reviews`. Line breaks become spaces; all else is kept."""
     records = reviews.select("sentiment", _one_line("title"), _one_line("text")).toDF(*HEADER)

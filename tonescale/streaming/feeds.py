@@ -75,7 +75,10 @@ def stream_top_words(
 def stream_prepare_splits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each new review to the stored splits once, so that the corpus grows without a rebuild."""
+    """Add each new review to the stored splits once, so that the corpus grows without a rebuild.
+
+    Read a split with `split_store.read_split`, which sees only the files of committed batches.
+    """
     output_dir = output_dir or new_folder(spark, "growing-splits")
     reviews = corpus.drop_incomplete(_text_stream(spark, data_dir, "reviews"))
     prepared = corpus.prepare_keyed(reviews, read_stop_words(spark, data_dir))

@@ -51,10 +51,10 @@ def test_merged_exports_keep_everything_but_line_breaks(spark, tmp_path):
             expected[sentiment, *(re.sub("\r\n|\r|\n", " ", field) or None for field in fields)] += 1
 
     for _ in range(2):
-        merged = ingestion.merge_exports(spark, str(tmp_path / "exports"), str(tmp_path / "merged"))
+        merged = ingestion.merge_exports(spark, str(tmp_path / "exports"), str(tmp_path))
         assert Counter(map(tuple, merged.collect())) == expected
-    for part in (tmp_path / "merged").glob("*.csv"):
-        assert part.read_text().startswith("Sentiment,Title,Text\n")
+    first_lines = {part.read_text().partition("\n")[0] for part in tmp_path.glob("merged_csv/*.csv")}
+    assert first_lines == {"Sentiment,Title,Text"}
 
 
 def test_quarantine_holds_each_incomplete_record_with_its_null_fields(spark, odd_data, tmp_path):

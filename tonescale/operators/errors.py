@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.execution import materialize, shuffle_partitions
+from tonescale.execution import materialize
 from tonescale.functions.numeric import sum_where
 from tonescale.functions.text import clean_words, whole_review
 from tonescale.operators.curves import roc_area, score_cuts
@@ -85,16 +85,14 @@ def troublesome_words(
 ) -> DataFrame:
     """Per run, the `k` words with the highest error rate among those in `min_reviews` reviews."""
     is_wrong = (F.col("label") != F.col("prediction")).alias("is_wrong")
-    verdicts = log.select("run_id", "review_id", is_wrong).distinct()
-    words = F.array_distinct(clean_words(whole_review(), stop_words)).alias("words")
-    review_words = reviews.select("review_id", words).dropDuplicates(["review_id"])
-    # Words cross the join once per review, as an array, and are only then multiplied by the runs.
-    # The partition count is fixed because that makes the join's output far larger than its input.
+    verdicts = log.groupBy("review_id").agg(F.collect_set(F.struct("run_id", is_wrong)).alias("verdicts"))
+    texts = reviews.select("review_id", whole_review().alias("review")).dropDuplicates(["review_id"])
+    # With a review's verdicts in one row, only scored reviews are cleaned, and each just once.
+    words = F.array_distinct(clean_words(F.col("review"), stop_words))
     counts = (
-        verdicts.repartition(shuffle_partitions(log.sparkSession), "review_id")
-        .join(review_words, "review_id")
-        .select("run_id", "is_wrong", F.explode_outer("words").alias("word"))
-        .where(F.col("word").isNotNull())
+        verdicts.join(texts, "review_id")
+        .select("verdicts", F.explode(words).alias("word"))
+        .select("word", F.inline("verdicts"))
         .groupBy("run_id", "word")
         .agg(F.count("*").alias("n_reviews"), F.count_if("is_wrong").alias("n_wrong"))
         .where(F.col("n_reviews") >= min_reviews)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonescale.execution import spread
 from tonescale.operators import errors
 from tonescale.operators.agreement import compare_runs
 from tonescale.sources.tables import read_log, read_stop_words, read_table
@@ -29,7 +28,7 @@ def worst_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mistake_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words whose reviews each run gets wrong most often, such as leftovers of negation."""
     log = read_log(spark, data_dir, "prediction")
-    reviews = spread(read_table(spark, data_dir, "reviews"))
+    reviews = read_table(spark, data_dir, "reviews")
     return errors.troublesome_words(log, reviews, read_stop_words(spark, data_dir))
 
 

@@ -1,12 +1,12 @@
 """The results of the error-analysis jobs, stated in DuckDB SQL."""
 
 from tonescale.plans.common_sql import curve, tokenized
-from tonescale.plans.evaluation_sql import JUDGED
+from tonescale.plans.evaluation_sql import PREDICTED
 
 METRICS_BY_PRODUCT = f"""
-WITH {JUDGED},
+WITH {PREDICTED},
 matched AS (
-    FROM judged JOIN (SELECT DISTINCT review_id, product_id FROM reviews) USING (review_id)
+    FROM predicted JOIN (SELECT DISTINCT review_id, product_id FROM reviews) USING (review_id)
     WHERE raw_pos IS NOT NULL AND product_id IS NOT NULL),
 {curve("matched", "run_id, product_id")}
 SELECT run_id, product_id, count(*) AS n, count(*) FILTER (label = 1) AS n_positive,
@@ -14,7 +14,7 @@ SELECT run_id, product_id, count(*) AS n, count(*) FILTER (label = 1) AS n_posit
 FROM matched JOIN areas USING (run_id, product_id) GROUP BY ALL"""
 
 ACCURACY_BY_LENGTH = f"""
-WITH {JUDGED},
+WITH {PREDICTED},
 lengths AS (
     SELECT DISTINCT review_id,
         if(length(text) > 0, 2 ** floor(log2(length(text) + 0.5)), 0)::INTEGER AS min_chars
@@ -22,7 +22,7 @@ lengths AS (
 SELECT run_id, min_chars, count(*) AS n, count(*) FILTER (label = 1) AS n_positive,
     count(*) FILTER (prediction = 1) AS n_predicted_positive,
     avg((label = prediction)::INTEGER) AS accuracy
-FROM judged JOIN lengths USING (review_id) GROUP BY ALL"""
+FROM predicted JOIN lengths USING (review_id) GROUP BY ALL"""
 
 WORST_MISTAKES = """
 SELECT run_id, label,
@@ -35,10 +35,10 @@ FROM (SELECT DISTINCT run_id, label, review_id, abs(raw_pos - raw_neg) AS confid
 QUALIFY mistake_rank <= 10"""
 
 MISTAKE_WORDS = f"""
-WITH {JUDGED}, {tokenized("reviews")},
+WITH {PREDICTED}, {tokenized("reviews")},
 counts AS (
     SELECT run_id, word, count(*) AS n_reviews, count(*) FILTER (label <> prediction) AS n_wrong
-    FROM (SELECT DISTINCT run_id, review_id, label, prediction FROM judged)
+    FROM (SELECT DISTINCT run_id, review_id, label, prediction FROM predicted)
         JOIN (SELECT DISTINCT review_id, unnest(words) AS word FROM tokenized) USING (review_id)
     GROUP BY ALL HAVING n_reviews >= 10)
 SELECT run_id,
@@ -49,10 +49,10 @@ SELECT run_id,
 FROM counts QUALIFY word_rank <= 10"""
 
 MODEL_DISAGREEMENT = f"""
-WITH {JUDGED},
+WITH {PREDICTED},
 outcomes AS (
     SELECT DISTINCT experiment_id, run_id, review_id, label = prediction AS ok
-    FROM judged JOIN model_runs USING (run_id))
+    FROM predicted JOIN model_runs USING (run_id))
 SELECT a.run_id AS run_a, b.run_id AS run_b, experiment_id,
     count(*) FILTER (a.ok AND b.ok) AS n_both, count(*) FILTER (a.ok AND NOT b.ok) AS n_only_a,
     count(*) FILTER (b.ok AND NOT a.ok) AS n_only_b, count(*) FILTER (NOT (a.ok OR b.ok)) AS n_neither

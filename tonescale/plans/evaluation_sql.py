@@ -2,21 +2,21 @@
 
 from tonescale.plans.common_sql import curve
 
-JUDGED = "judged AS (FROM scored_reviews WHERE label IS NOT NULL AND prediction IS NOT NULL)"
+PREDICTED = "predicted AS (FROM scored_reviews WHERE label IS NOT NULL AND prediction IS NOT NULL)"
 
 _CLASSES = """
 classes AS (
     SELECT run_id, class, count(*) FILTER (label = class) AS n_true,
         count(*) FILTER (prediction = class) AS n_predicted,
         count(*) FILTER (label = prediction) AS hits
-    FROM (SELECT *, unnest(list_distinct([label, prediction])) AS class FROM judged) GROUP BY ALL)"""
+    FROM (SELECT *, unnest(list_distinct([label, prediction])) AS class FROM predicted) GROUP BY ALL)"""
 
 _RANKED = """
-judged AS (
+predicted AS (
     FROM scored_reviews WHERE label IS NOT NULL AND prediction IS NOT NULL AND raw_pos IS NOT NULL)"""
 
 METRICS_REPORT = f"""
-WITH {_RANKED}, {_CLASSES}, {curve("judged")}
+WITH {_RANKED}, {_CLASSES}, {curve("predicted")}
 SELECT run_id, sum(n_true)::BIGINT AS n, auc_pr, auc_roc,
     sum(n_true * 2 * hits / (n_true + n_predicted)) / n AS f1, sum(hits) / n AS accuracy
 FROM classes JOIN areas USING (run_id) GROUP BY run_id, auc_pr, auc_roc"""
@@ -33,15 +33,15 @@ SELECT run_id, threshold, tp + fp AS n_flagged, tp / (tp + fp) AS precision_rate
 FROM curve WHERE all_pos > 0"""
 
 CONFUSION_MATRIX = f"""
-WITH {JUDGED}, {_CLASSES},
+WITH {PREDICTED}, {_CLASSES},
 cells AS (
     SELECT run_id, class AS label, unnest(list(class) OVER (PARTITION BY run_id)) AS prediction
     FROM classes)
 SELECT run_id, label, prediction, count(review_id) AS n
-FROM cells LEFT JOIN judged USING (run_id, label, prediction) GROUP BY ALL"""
+FROM cells LEFT JOIN predicted USING (run_id, label, prediction) GROUP BY ALL"""
 
 PER_CLASS_REPORT = f"""
-WITH {JUDGED}, {_CLASSES}
+WITH {PREDICTED}, {_CLASSES}
 SELECT run_id, class AS label, n_true, n_predicted,
     hits / greatest(n_predicted, 1) AS precision_rate, hits / greatest(n_true, 1) AS recall_rate,
     2 * hits / (n_true + n_predicted) AS f1
@@ -62,11 +62,11 @@ SELECT run_id, model, max(auc_roc) FILTER (choice = 'pos') AS auc_raw_pos,
 FROM areas WHERE auc_roc IS NOT NULL GROUP BY ALL"""
 
 BEST_THRESHOLD = f"""
-WITH {_RANKED}, {curve("judged")}
+WITH {_RANKED}, {curve("predicted")}
 SELECT run_id, threshold, all_pos + all_neg AS n, tp + all_neg - fp AS n_correct, n_correct_logged,
     n_correct / n AS accuracy
 FROM curve JOIN (
-    SELECT run_id, count(*) FILTER (label = prediction) AS n_correct_logged FROM judged GROUP BY ALL
+    SELECT run_id, count(*) FILTER (label = prediction) AS n_correct_logged FROM predicted GROUP BY ALL
 ) USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY n_correct DESC, threshold DESC) = 1"""
 

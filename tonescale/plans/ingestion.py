@@ -11,8 +11,9 @@ from tonescale.sources import review_csv, split_store
 from tonescale.sources.tables import read_stop_words, read_table, write_table
 
 
-def merge_exports(spark: SparkSession, export_paths: str | list[str], csv_path: str) -> DataFrame:
-    """Combine supplier exports into one CSV data set for the application, and read it back."""
+def merge_exports(spark: SparkSession, export_paths: str | list[str], output_dir: str) -> DataFrame:
+    """Combine supplier exports into the CSV data set `merged_csv`, and return it as read back."""
+    csv_path = f"{output_dir}/merged_csv"
     review_csv.write_reviews(review_csv.read_exports(spark, export_paths), csv_path)
     return review_csv.read_reviews(spark, csv_path)
 

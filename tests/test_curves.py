@@ -77,12 +77,17 @@ def test_fractions_that_doubles_cannot_tell_apart_are_ordered(spark):
 
 
 @pytest.mark.parametrize(
-    ("offset", "scale", "is_thinned"), [(10, 1, True), (1000, 0.001, False)], ids=["wide", "narrow"]
+    ("reshape", "is_thinned"),
+    [
+        pytest.param(lambda scores: 10 + scores, True, id="wide"),
+        pytest.param(lambda scores: 1000 + scores / 1000, True, id="narrow"),
+        pytest.param(lambda scores: np.append(scores[:-1], 1e9), False, id="stretched by an outlier"),
+    ],
 )
-def test_a_curve_is_thinned_only_where_the_error_is_small(spark, offset, scale, is_thinned):
+def test_a_curve_is_thinned_only_where_the_error_is_small(spark, reshape, is_thinned):
     rng = np.random.default_rng(1)
     labels = rng.binomial(1, 0.5, 50_000)
-    scored = scored_table(spark, labels, offset + scale * rng.normal(labels, 1))
+    scored = scored_table(spark, labels, reshape(rng.normal(labels, 1)))
     points = thinned_points(scored, RUN)
     assert (points.count() < 5000) == is_thinned
     estimate, exact = curves.curve_areas(points, RUN).first(), summary_of(scored)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import add_file, assert_same_rows, rows_of, run_sql, write_review_files
 from tonescale.execution import small_table
 from tonescale.models.naive_bayes import NaiveBayesModel
-from tonescale.operators.features import TermStatistics
-from tonescale.plans.ingestion import read_complete_records
+from tonescale.operators.features import TermStatistics, count_buckets, hash_text, with_idf
+from tonescale.plans.ingestion import prepared_corpus, read_complete_records
 from tonescale.plans.training_sql import NAIVE_BAYES_PARAMETERS
 from tonescale.sources import files
 from tonescale.sources.merged_table import MergedTable
@@ -80,6 +80,12 @@ def test_naive_bayes_can_be_refitted_from_the_streamed_counts(spark, odd_data, t
     assert_same_rows(model.to_table(spark), run_sql(NAIVE_BAYES_PARAMETERS, odd_data))
 
 
+def test_a_table_stored_by_split_can_be_streamed(spark, odd_data, tmp_path):
+    train = prepared_corpus(spark, odd_data, str(tmp_path)).where("split = 'train'")
+    streamed = feeds.stream_feature_statistics(spark, str(tmp_path))
+    assert_same_rows(streamed, with_idf(count_buckets(hash_text(train))).select(*streamed.columns))
+
+
 def test_later_quarters_are_merged_into_the_stored_counts(spark, odd_data, arriving, tmp_path):
     for period in ("received_at < '2022-07-01'", "received_at >= '2022-07-01'", "false"):
         add_file(arriving, "reviews", run_sql(f"FROM reviews WHERE {period}", odd_data))

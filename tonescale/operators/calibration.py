@@ -61,37 +61,52 @@ def _fit_histograms(placed: DataFrame, by: Sequence[str]) -> DataFrame:
 def _fit_cells(cells: pd.DataFrame) -> tuple:
     """The values of `_FIT_FIELDS` for one group's histogram."""
     n, is_positive = cells.n.to_numpy(), cells.label.to_numpy() == 1
-    unit = cells.highest.max() - cells.lowest.min()
-    margin = cells.margin.clip(cells.lowest, cells.highest).to_numpy() / unit
-    half_width = (cells.highest - cells.lowest).to_numpy() / unit / 2
     n_pos, n_neg = n[is_positive].sum(), n[~is_positive].sum()
     target = np.where(is_positive, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
     share = n / n.sum()
 
-    def log_loss(logit: np.ndarray) -> float:
-        return (share * (np.logaddexp(0, logit) - target * logit)).sum()
+    # Margins of any magnitude are brought into the range -1 to 1, so that no square overflows.
+    origin, unit = cells.margin.median(), cells.highest.max() - cells.lowest.min()
+    x = (cells.margin.clip(cells.lowest, cells.highest).to_numpy() - origin) / unit
+    slope, offset = _fit_logistic(x, target, share)
+    logit = slope * x + offset
+    p_at_zero = _sigmoid(offset - slope * origin / unit)
+
+    curvature = share * _sigmoid(logit) * _sigmoid(-logit)
+    centre = np.average(x, weights=curvature)
+    half_width = (cells.highest - cells.lowest).to_numpy() / unit / 2
+    hidden_variance = np.average(half_width**2, weights=curvature)
+    variance = hidden_variance + np.average((x - centre) ** 2, weights=curvature)
+    next_grid = origin + centre * unit, np.sqrt(variance) * unit
+    fit = n.sum(), slope / unit, p_at_zero, _log_loss(logit, target, share)
+    return *fit, *next_grid, hidden_variance / variance
+
 
-    # Measured from its curvature-weighted mean, the margin's Newton step separates from the offset's.
-    slope, offset, logit = 0.0, 0.0, np.zeros(len(n))
+def _fit_logistic(x: np.ndarray, target: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """The slope and offset of least loss, by Newton steps that are halved until they help."""
+    slope, offset, logit = 0.0, 0.0, np.zeros(len(x))
     for _ in range(_MAX_NEWTON_STEPS):
         error = share * (target - _sigmoid(logit))
         curvature = share * _sigmoid(logit) * _sigmoid(-logit)
-        centre = np.average(margin, weights=curvature)
-        distance = margin - centre
-        spread = max((curvature * distance**2).sum(), np.finfo(float).tiny)
-        turn, lift = (error * distance).sum() / spread, error.sum() / curvature.sum()
-        step, size, loss = turn * distance + lift, 1.0, log_loss(logit)
-        while log_loss(logit + size * step) > loss * (1 + 1e-12):
+        # About this pivot, turning and lifting the line are independent steps.
+        pivot = np.average(x, weights=curvature)
+        inertia = (curvature * (x - pivot) ** 2).sum()
+        turn = (error * (x - pivot)).sum() / inertia if inertia else 0.0
+        lift = error.sum() / curvature.sum()
+
+        step, size, loss = turn * (x - pivot) + lift, 1.0, _log_loss(logit, target, share)
+        while _log_loss(logit + size * step, target, share) > loss * (1 + 1e-12):
             size /= 2
-        slope, offset = slope + size * turn, offset + size * (lift - turn * centre)
+        slope, offset = slope + size * turn, offset + size * (lift - turn * pivot)
         logit = logit + size * step
         if (error * step).sum() < 1e-18 * loss:
             break
-    hidden_spread = (curvature * half_width**2).sum()
-    blur = hidden_spread / (hidden_spread + spread)
-    scale = np.sqrt((hidden_spread + spread) / curvature.sum()) * unit
-    return n.sum(), slope / unit, _sigmoid(offset), log_loss(logit), centre * unit, scale, blur
+    return slope, offset
+
+
+def _log_loss(logit: np.ndarray, target: np.ndarray, share: np.ndarray) -> float:
+    return (share * (target * np.logaddexp(0, -logit) + (1 - target) * np.logaddexp(0, logit))).sum()
 
 
-def _sigmoid(logit):
+def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logit))

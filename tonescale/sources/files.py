@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a plain file is there."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def count_entries(spark: SparkSession, folder: str) -> int:
     """The number of entries in a folder, 0 if it does not exist."""
     file_system, path = resolve(spark, folder)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonescale.sources import files
+
 SCHEMAS = {
     # A supplier's CSV files as delivered, one row per file.
     "export_files": "export_id bigint, origin string, content string",
@@ -45,12 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table as a stream of the files that are added to it."""
-    # The braces make the path a pattern, which lets the source accept a single file or a folder.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", micro_batch_bytes(spark))
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    path = f"{data_dir}/{name}.parquet"
+    if files.is_file(spark, path):
+        # The source takes a folder or a pattern, but not a plain file.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
 
 
 def micro_batch_bytes(spark: SparkSession) -> int:

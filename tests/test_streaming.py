@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import add_file, assert_same_rows, rows_of, run_sql, write_review_files
 from tonescale.execution import small_table
 from tonescale.models.naive_bayes import NaiveBayesModel
+from tonescale.operators.copies import drop_copies
 from tonescale.operators.features import TermStatistics, count_buckets, hash_text, with_idf
 from tonescale.plans.ingestion import prepared_corpus, read_complete_records
 from tonescale.plans.training_sql import NAIVE_BAYES_PARAMETERS
 from tonescale.sources import files
 from tonescale.sources.merged_table import MergedTable
+from tonescale.sources.tables import stream_table
 from tonescale.streaming import deliveries, deliveries_sql, feeds, feeds_sql
 
 FEEDS = {
@@ -59,6 +61,16 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, odd_data, ar
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_copies_in_a_stream_are_thinned_before_the_shuffle(spark, tmp_path):
+    add_file(tmp_path, "reviews", [{"review_id": number % 3} for number in range(9000)])
+    once = drop_copies(stream_table(spark, str(tmp_path), "reviews"), ["review_id"])
+    writer = once.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+
+
 def test_landing_csv_files_are_ingested_exactly_once(spark, odd_data, tmp_path):
     source = write_review_files(odd_data, tmp_path / "source")
     landing, output = tmp_path / "landing", tmp_path / "output"

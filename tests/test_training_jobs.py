@@ -45,16 +45,32 @@ def test_held_out_rows_do_not_influence_the_fit(spark, planted_data, tmp_path):
     assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, planted_data))
 
 
-def test_unrated_and_held_out_reviews_are_labelled(spark, typical_data, tmp_path):
-    labelled = scoring.label_unrated_reviews(spark, typical_data, str(tmp_path)).toPandas()
+def label_and_check_rows(spark, data_dir):
+    labelled = scoring.label_unrated_reviews(spark, data_dir).toPandas()
     sql = f"""SELECT DISTINCT review_id FROM reviews WHERE title IS NOT NULL AND text IS NOT NULL
         AND (sentiment IS NULL OR {SPLIT_OF_REVIEW} <> 'train') ORDER BY 1"""
-    assert sorted(labelled.review_id) == run_sql(sql, typical_data)["review_id"].to_pylist()
+    assert sorted(labelled.review_id) == run_sql(sql, data_dir)["review_id"].to_pylist()
     assert (labelled.prediction == (labelled.score > 0)).all() and labelled.label.isna().any()
-    rated = labelled.dropna()
+    return labelled
+
+
+def test_held_out_reviews_are_labelled_mostly_right(spark, typical_data):
+    rated = label_and_check_rows(spark, typical_data).dropna()
     assert (rated.label == rated.prediction).mean() > 0.6
 
 
+def test_copied_and_tokenless_reviews_get_one_score_each(spark, odd_data):
+    assert label_and_check_rows(spark, odd_data).score.notna().all()
+
+
+def test_a_training_part_that_lacks_a_label_gets_no_metrics(spark, tmp_path):
+    rows = [row for row in planted_reviews() if row["row_id"] % 100 >= 10 or row["label"]]
+    add_file(tmp_path, "prepared_reviews", [row | {"row_id": row["row_id"] - 300} for row in rows])
+    smallest, *others = experiments.svm_learning_curve(spark, str(tmp_path)).orderBy("pct").collect()
+    assert smallest.n_train > 0 and (smallest.accuracy, smallest.auc_roc) == (None, None)
+    assert all(row.auc_roc > 0.85 and row.n_valid == smallest.n_valid for row in others)
+
+
 def test_more_training_rows_give_a_better_classifier(spark, typical_data):
     curve = experiments.svm_learning_curve(spark, typical_data).orderBy("pct").collect()
     train = run_sql("FROM prepared_reviews WHERE split = 'train'", typical_data).to_pandas()

@@ -74,6 +74,11 @@ def test_pure_training_rows_give_a_single_leaf(train):
     assert scores.distinct().collect() == [(0, positives.statistics.n_rows, 1)]
 
 
+def test_a_forest_too_large_to_send_to_the_tasks_is_refused(train):
+    with pytest.raises(ValueError, match="leaves"):
+        fit_forest(train, n_trees=2, max_depth=15)
+
+
 def test_a_forest_sums_the_leaf_shares_of_its_trees(planted, forest):
     valid = hashed_splits(planted, "valid", width=WIDTH)
     counts, labels = dense_counts(valid)

@@ -33,6 +33,9 @@ _HIGHEST_COUNT = 31
 _NO_BUCKET = -1
 _MAX_BOOTSTRAP_COPIES = 12
 
+# A level's rules and candidate buckets are sent to every task, so its slots must stay few.
+_MAX_SLOTS = 1 << 15
+
 
 @dataclass
 class Node:
@@ -181,6 +184,8 @@ def _grow(
     keep_candidates: Callable[[DataFrame, Sequence[int]], DataFrame],
 ) -> list[Level]:
     """Split the impure nodes of each level, given rows with `slot`, `label`, `weight` and `terms`."""
+    if len(roots) << max_depth > _MAX_SLOTS:
+        raise ValueError(f"The trees could have more than {_MAX_SLOTS} leaves in all.")
     levels = [roots]
     for depth in range(max_depth):
         level = levels[depth]

@@ -1,13 +1,17 @@
 """A repeatable sample with exactly as many positive as negative reviews."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonescale.execution import materialize, shuffle_partitions
 from tonescale.functions.labels import NEGATIVE_CODE, POSITIVE_CODE
 from tonescale.functions.numeric import sum_where
 from tonescale.operators.corpus import REVIEW_FIELDS
 
-_RANGE_DIGITS = 4
+_RANGES_PER_PARTITION = 30
+_MAX_RANGE_DIGITS = 4
 
 
 def draw_balanced(reviews: DataFrame, percent: int = 10, salt: str = "sample") -> DataFrame:
@@ -15,18 +19,21 @@ def draw_balanced(reviews: DataFrame, percent: int = 10, salt: str = "sample") -
 
     Each class gives the reviews with the smallest MD5 digest of their id; a class that is too small
     lowers the quota of both. Digests are uniform, so their leading hex digits cut a class into
-    65,536 even ranges. Counting ids per range tells how many reviews each range owes, in a table of
-    at most 131,072 rows. Only the texts in those ranges are shuffled, and no class is sorted whole.
+    even ranges. Counting ids per range tells how many reviews each range owes, in a table of at
+    most 131,072 rows. Only the texts in those ranges are shuffled, and no class is sorted whole.
     """
+    wanted_ranges = _RANGES_PER_PARTITION * shuffle_partitions(reviews.sparkSession)
+    digits = min(math.ceil(math.log(wanted_ranges, 16)), _MAX_RANGE_DIGITS)
     sentiment, size = F.col("sentiment"), F.col("count")
     rated = (
         reviews.where(sentiment.isin(NEGATIVE_CODE, POSITIVE_CODE))
         .select("review_id", *REVIEW_FIELDS)
         .withColumn("digest", F.md5(F.concat(F.lit(f"{salt}:"), F.col("review_id").cast("string"))))
-        .withColumn("digest_range", F.substring("digest", 1, _RANGE_DIGITS))
+        .withColumn("digest_range", F.substring("digest", 1, digits))
     )
     range_key = ["sentiment", "digest_range"]
-    ranges = rated.select("review_id", *range_key).distinct().groupBy(*range_key).count()
+    ids = rated.select("review_id", *range_key).distinct()
+    ranges = materialize(ids.groupBy(*range_key).count(), "digest-ranges")
 
     class_sizes = (sum_where(sentiment == code, size) for code in (NEGATIVE_CODE, POSITIVE_CODE))
     per_class = ranges.agg(F.least(F.expr(f"sum(count) * {percent:d} DIV 200"), *class_sizes))

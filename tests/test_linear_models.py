@@ -62,6 +62,14 @@ def test_a_reloaded_model_scores_like_the_fitted_one(spark, planted, tmp_path):
     assert_same_rows(reloaded.predict(test).drop("tf"), model.predict(test).drop("tf"))
 
 
+def test_the_fit_does_not_depend_on_the_order_of_the_rows(planted):
+    weights = []
+    for rows in (planted, planted.repartition(5, "text")):
+        with training_set(rows, WIDTH) as train:
+            weights.append(fit_svm(train, SvmSettings(max_iter=5)).weight)
+    np.testing.assert_array_equal(*weights)
+
+
 def test_a_model_table_with_a_repeated_bucket_is_refused(spark):
     table = small_table(spark, [(1, 1.0, 1.0)] * 2, "bucket int, idf double, weight double")
     with pytest.raises(ValueError, match="several rows"):

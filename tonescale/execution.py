@@ -53,6 +53,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(scratch)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder. Unlike `materialize`, this keeps the partitions as is."""
+    context = frame.sparkSession.sparkContext
+    root = shared_root(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few local rows. Sent through Arrow, it needs no Python workers to be read."""
     struct = StructType.fromDDL(schema)

@@ -5,8 +5,10 @@ Stop-word removal and stemming work on tokens. A *word* is a piece between any w
 what the word counts report.
 """
 
+import operator
 import string
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,8 +54,12 @@ def split_words(text: Column | str) -> Column:
 def clean_words(text: Column, stop_words: Iterable[str]) -> Column:
     """The words in the tokens of a raw text. A stop word beside a tab is not a token, and stays."""
     tokens = clean_tokens(text, stop_words)
-    needs_second_split = text.rlike(f"[{OTHER_WHITE_SPACE}]")
-    return F.when(needs_second_split, split_words(F.array_join(tokens, " "))).otherwise(tokens)
+    return F.when(has_other_white_space(text), split_words(F.array_join(tokens, " "))).otherwise(tokens)
+
+
+def has_other_white_space(text: Column) -> Column:
+    """Whether tokens and words can differ in `text`. It is rare, and cheap to rule out."""
+    return reduce(operator.or_, (text.contains(character) for character in OTHER_WHITE_SPACE))
 
 
 def whole_review() -> Column:

@@ -5,20 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonescale.execution import shuffle_partitions
 from tonescale.functions.labels import predicted_label
 from tonescale.functions.stemming import model_text
-from tonescale.operators.features import (
-    WIDTH,
-    hash_text,
-    hash_tokens,
-    weigh_terms,
-    with_bucket,
-    with_feature_tokens,
-)
-from tonescale.operators.ranking import top_rows
+from tonescale.operators.features import WIDTH, hash_text, weigh_terms, with_bucket, with_feature_tokens
 from tonescale.operators.tokens import count_within_rows
 
 
@@ -79,12 +72,20 @@ class LinearModel:
 
     def explain(self, prepared: DataFrame, k: int = 3) -> DataFrame:
         """Each prepared row's `score`, and the `k` tokens whose `contribution` moves it most."""
-        tokens = with_feature_tokens(prepared.select("row_id", "text"))
-        scored = self.with_margin(hash_tokens(tokens, self.width), "score")
-        terms = with_bucket(count_within_rows(scored, ["row_id", "score"], "tokens"), self.width)
-        weights = F.broadcast(self.to_table(prepared.sparkSession))
-        contribution = (F.col("tf") * F.col("idf") * F.col("weight")).alias("contribution")
-        weighted = terms.join(weights, "bucket").select("row_id", "token", contribution, "score")
-        order = [F.abs("contribution").desc(), "token"]
-        strongest = top_rows(weighted, ["row_id"], order, k, "token_rank")
-        return strongest.select("row_id", "token_rank", "token", "contribution", "score")
+        spark = prepared.sparkSession
+        # Shuffling whole texts first spares the window below a shuffle of all their tokens.
+        texts = prepared.select("row_id", "text").repartition(shuffle_partitions(spark), "row_id")
+        terms = count_within_rows(with_feature_tokens(texts), ["row_id"], "tokens")
+        weighted = with_bucket(terms, self.width).join(F.broadcast(self.to_table(spark)), "bucket")
+        contributions = weighted.selectExpr("row_id", "token", "tf * idf * weight AS contribution")
+
+        by_strength = Window.partitionBy("row_id").orderBy(F.abs("contribution").desc(), "token")
+        whole_row = by_strength.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = contributions.select(
+            "row_id",
+            F.row_number().over(by_strength).alias("token_rank"),
+            "token",
+            "contribution",
+            F.sum("contribution").over(whole_row).alias("score"),
+        )
+        return ranked.where(F.col("token_rank") <= k)

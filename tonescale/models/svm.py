@@ -10,14 +10,14 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.execution import map_concurrently, materialize
+from tonescale.execution import checkpoint, map_concurrently
 from tonescale.models.linear import LinearModel
 from tonescale.models.training import TrainingSet
 from tonescale.operators.features import TermStatistics, scale_terms
 
 # Bounds on the non-zero values of a training partition. In every solver step each task returns a
 # dense gradient, so a fit takes small partitions only to put idle cores to work.
-_FEWEST_VALUES = 750_000
+_FEWEST_VALUES = 1_000_000
 _MOST_VALUES = 8_000_000
 
 _TASKS_PER_CORE = 4
@@ -44,7 +44,7 @@ def fit_svm(train: TrainingSet, settings: SvmSettings = SvmSettings()) -> Linear
 
 
 def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[LinearModel]:
-    """Fit one model per candidate, from a single stored copy of the TF-IDF vectors.
+    """Fit one model per candidate, from TF-IDF vectors that are built once.
 
     Where one fit cannot keep the cluster busy, several run at a time, the longest first. Each holds
     its own scaled copy of the vectors, so a corpus that fills the cluster gets one fit at a time.
@@ -53,18 +53,22 @@ def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[Line
     cores, values = spark.sparkContext.defaultParallelism, int(statistics.doc_freq.sum())
     cores_per_fit = min(cores // len(candidates), values // _FEWEST_VALUES)
     partitions = max(1, cores_per_fit, math.ceil(values / _MOST_VALUES))
-    vectors = scale_terms(train.rows, statistics.idf, "features").select(
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES), "features"
-    )
-    vectors = materialize(vectors, "training-vectors").coalesce(partitions)
-
     at_a_time = min(math.ceil(_TASKS_PER_CORE * cores / partitions), _MAX_CONCURRENT_FITS)
+
     longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
+    vectors = checkpoint(_training_vectors(train, partitions))
     models = map_concurrently(spark, partial(_fit, vectors, statistics), longest_first, at_a_time)
     fitted = dict(zip(longest_first, models))
     return [fitted[settings] for settings in candidates]
 
 
+def _training_vectors(train: TrainingSet, partitions: int) -> DataFrame:
+    """Rows in even partitions and a fixed order, since the solver amplifies floating-point noise."""
+    label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+    vectors = scale_terms(train.rows, train.statistics.idf, "features").select("row_id", label, "features")
+    return vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id").drop("row_id")
+
+
 def _fit(vectors: DataFrame, statistics: TermStatistics, settings: SvmSettings) -> LinearModel:
     weight, intercept = np.zeros(statistics.width), 0.0
     if statistics.n_rows:

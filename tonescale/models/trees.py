@@ -14,7 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -134,93 +134,85 @@ class TreeModel:
 
 def fit_tree(train: TrainingSet, max_depth: int = 10) -> TreeModel:
     """Grow one tree on all rows, trying every bucket at every node."""
-    idf = train.statistics.idf
-    rows = _with_term_map(train.rows).withColumns({"slot": F.lit(0), "weight": F.lit(1)})
+    statistics = train.statistics
     # A term in every row has an IDF of 0, which makes its feature constant.
-    constant = np.flatnonzero((idf == 0) & (train.statistics.doc_freq > 0)).tolist()
+    constant = np.flatnonzero((statistics.idf == 0) & (statistics.doc_freq > 0)).tolist()
+    rows = _with_term_map(train.rows).withColumn("slot", F.lit(0))
 
-    def drop_constant(terms: DataFrame, _slots: Sequence[int]) -> DataFrame:
-        return terms.where(~F.col("bucket").isin(constant))
+    levels = _plant({0: Node(*statistics.rows.tolist())}, max_depth)
+    while len(levels) <= max_depth and _impure(levels[-1]):
+        terms = rows.select("slot", "label", F.explode("terms").alias("bucket", "count"))
+        levels.append(_split_level(levels, terms.where(~F.col("bucket").isin(constant))))
+        rows = rows.withColumn("slot", _child_slot(F.col("slot"), _rules(levels, len(levels) - 2)))
+    return TreeModel(levels, statistics.idf, vote=False)
 
-    roots = {0: Node(*train.statistics.rows.tolist())}
-    return TreeModel(_grow(rows, roots, max_depth, drop_constant), idf, vote=False)
 
-
-def fit_forest(
-    train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed: int = SEED
-) -> TreeModel:
+def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed: int = SEED) -> TreeModel:
     """Grow all trees in the same passes, each on its own Poisson bootstrap of the rows.
 
     A node tries as many buckets as the square root of the width, drawn from those that vary in
-    training. The bootstrap hashes `row_id`, so partitioning and retries cannot change the forest.
+    training. So few nodes try any one bucket that each term is joined to just those, instead of
+    sending every row down every tree. The bootstrap hashes `row_id`, so partitioning and retries
+    cannot change the forest.
     """
     statistics, spark = train.statistics, train.rows.sparkSession
     varying = np.flatnonzero((statistics.idf > 0) & (statistics.doc_freq > 0))
-    tried = min(math.ceil(math.sqrt(statistics.width)), len(varying))
+    n_tried = min(math.ceil(math.sqrt(statistics.width)), len(varying))
     random = np.random.default_rng(seed)
 
-    def draw_buckets(terms: DataFrame, slots: Sequence[int]) -> DataFrame:
-        draws = [(slot, random.choice(varying, tried, replace=False).tolist()) for slot in slots]
-        drawn = small_table(spark, draws, "slot int, buckets array<int>")
-        pairs = drawn.select("slot", F.explode("buckets").alias("bucket"))
-        return terms.join(F.broadcast(pairs), ["slot", "bucket"], "left_semi")
-
-    rows = (
-        _with_term_map(train.rows)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        .withColumn("chance", F.pmod(F.xxhash64(F.lit(seed), "row_id", "slot"), 2**40) / 2**40)
-        .withColumn("weight", _poisson_copies("chance"))
-        .where(F.col("chance") >= math.exp(-1))
-    )
+    in_each_tree = train.rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+    sizes = count_labels(_bootstrap(in_each_tree, seed), "tree").collect()
     roots = {tree: Node(0, 0) for tree in range(n_trees)}
-    roots |= {row.slot: Node(row.neg, row.pos) for row in count_labels(rows, "slot").collect()}
-    return TreeModel(_grow(rows, roots, max_depth, draw_buckets), statistics.idf, vote=True)
+    levels = _plant(roots | {size.tree: Node(size.neg, size.pos) for size in sizes}, max_depth)
+
+    terms = _with_term_map(train.rows).select("*", F.explode("terms").alias("bucket", "count"))
+    while len(levels) <= max_depth and (slots := _impure(levels[-1])):
+        draws = [(slot, random.choice(varying, n_tried, replace=False).tolist()) for slot in slots]
+        tried = small_table(spark, draws, "slot int, buckets array<int>").selectExpr(
+            "slot", f"shiftright(slot, {len(levels) - 1}) AS tree", "explode(buckets) AS bucket"
+        )
+        reaching = terms.join(F.broadcast(tried), "bucket").where(_reaches_slot(levels))
+        levels.append(_split_level(levels, _bootstrap(reaching, seed)))
+    return TreeModel(levels, statistics.idf, vote=True)
 
 
-def _grow(
-    rows: DataFrame,
-    roots: Level,
-    max_depth: int,
-    keep_candidates: Callable[[DataFrame, Sequence[int]], DataFrame],
-) -> list[Level]:
-    """Split the impure nodes of each level, given rows with `slot`, `label`, `weight` and `terms`."""
+def _plant(roots: Level, max_depth: int) -> list[Level]:
     if len(roots) << max_depth > _MAX_SLOTS:
         raise ValueError(f"The trees could have more than {_MAX_SLOTS} leaves in all.")
-    levels = [roots]
-    for depth in range(max_depth):
-        level = levels[depth]
-        impure = sorted(slot for slot, node in level.items() if node.n_negative and node.n_positive)
-        if not impure:
-            break
-        totals = np.zeros((len(roots) << depth, 2), np.int64)
-        totals[impure] = [(level[slot].n_negative, level[slot].n_positive) for slot in impure]
-        node_totals = array_literal(totals, "array<bigint>")[F.col("slot")]
-        # As a filter, this test would be pushed through every earlier level's routing.
-        open_terms = F.explode(F.when(node_totals[0] > 0, F.col("terms"))).alias("bucket", "count")
-        terms = keep_candidates(rows.select("slot", "label", "weight", open_terms), impure)
-
-        children = {}
-        for split in _best_splits(terms, node_totals):
-            node = level[split.slot]
-            node.bucket, node.min_count, node.gain = split.bucket, split.min_count, split.gain
-            left = Node(node.n_negative - split.neg, node.n_positive - split.pos)
-            children |= {2 * split.slot: left, 2 * split.slot + 1: Node(split.neg, split.pos)}
-        if not children:
-            break
-        levels.append(dict(sorted(children.items())))
-        rows = rows.withColumn("slot", _child_slot(F.col("slot"), _rules(levels, depth)))
-    return levels
-
-
-def _best_splits(terms: DataFrame, node_totals: Column) -> list[Row]:
+    return [roots]
+
+
+def _impure(level: Level) -> list[int]:
+    return sorted(slot for slot, node in level.items() if node.n_negative and node.n_positive)
+
+
+def _split_level(levels: Sequence[Level], terms: DataFrame) -> Level:
+    """Give the last level's nodes their rules and return their children.
+
+    `terms` has the `label`, `bucket`, `count` and optional `weight` of each term tried at a `slot`.
+    """
+    level = levels[-1]
+    totals = np.zeros((len(levels[0]) << (len(levels) - 1), 2), np.int64)
+    totals[list(level)] = [(node.n_negative, node.n_positive) for node in level.values()]
+    children = {}
+    for split in sorted(_best_splits(terms, array_literal(totals, "array<bigint>"))):
+        node = level[split.slot]
+        node.bucket, node.min_count, node.gain = split.bucket, split.min_count, split.gain
+        children[2 * split.slot] = Node(node.n_negative - split.neg, node.n_positive - split.pos)
+        children[2 * split.slot + 1] = Node(split.neg, split.pos)
+    return children
+
+
+def _best_splits(terms: DataFrame, slot_totals: Column) -> list[Row]:
     """Per slot, the split that lowers Gini impurity most, with the `neg` and `pos` that go right.
 
     A term is counted under every `min_count` that it reaches. Most terms occur once in a review, so
-    that adds few rows, and it yields each candidate's right side without a running sum.
+    that adds few rows, and it yields each candidate's right side without a running sum. Slots
+    below a leaf have totals of 0 and so no gain.
     """
     reached = F.expr(f"explode(sequence(1, least(count, {_HIGHEST_COUNT})))")
     splits = count_labels(terms.withColumn("min_count", reached), "slot", "bucket", "min_count")
-    sides = splits.withColumn("totals", node_totals).selectExpr(
+    sides = splits.withColumn("totals", slot_totals[F.col("slot")]).selectExpr(
         "*", "double(totals[0] - neg) AS left_neg", "double(totals[1] - pos) AS left_pos"
     )
     # The node's size times its fall in impurity, in a form that is exactly 0 for a useless split.
@@ -256,7 +248,18 @@ def _child_slot(slot: Column, rules: Column) -> Column:
     return 2 * slot + F.when(goes_right, 1).otherwise(0)
 
 
-def _poisson_copies(chance: str) -> Column:
-    """The Poisson variate of mean 1 that belongs to the uniform draw in the column `chance`."""
+def _reaches_slot(levels: Sequence[Level]) -> Column:
+    """Whether a row's `terms` lead it from the root to the `slot` of the last level."""
+    path = [F.shiftright("slot", levels_up) for levels_up in reversed(range(len(levels)))]
+    on_path = F.lit(True)
+    for depth, (parent, child) in enumerate(pairwise(path)):
+        on_path &= _child_slot(parent, _rules(levels, depth)) == child
+    return on_path
+
+
+def _bootstrap(rows: DataFrame, seed: int) -> DataFrame:
+    """Add `weight`, the copies of `row_id` in the sample of `tree`: a Poisson variate of mean 1."""
+    chance = F.expr(f"pmod(xxhash64({seed:d}, row_id, tree), {2**40}) / {2**40}")
     masses = (math.exp(-1) / math.factorial(copies) for copies in range(_MAX_BOOTSTRAP_COPIES))
-    return F.expr(" + ".join(f"int({chance} >= {bound}D)" for bound in accumulate(masses)))
+    weight = F.expr(" + ".join(f"int(chance >= {bound}D)" for bound in accumulate(masses)))
+    return rows.withColumn("chance", chance).withColumn("weight", weight)

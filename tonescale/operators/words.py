@@ -16,6 +16,7 @@ from tonescale.functions.text import (
     clean_text,
     clean_tokens,
     clean_words,
+    has_other_white_space,
     is_kept,
     split_at_spaces,
     split_words,
@@ -49,7 +50,11 @@ def word_counts(reviews: DataFrame, by: Sequence[str], stop_words: Sequence[str]
 
 def word_occurrences(reviews: DataFrame, by: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
     """One row per occurrence of a `word` in a review's title or text."""
-    return reviews.select(*by, F.explode(clean_words(whole_review(), stop_words)).alias("word"))
+    # Exploding before filtering keeps the whole step in generated code, which `clean_words` is not.
+    marked = reviews.withColumn("split_again", has_other_white_space(whole_review()))
+    tokens = marked.withColumn("token", F.explode(split_at_spaces(clean_text(whole_review()))))
+    words = F.when(F.col("split_again"), split_words("token")).otherwise(F.array("token"))
+    return tokens.where(is_kept("token", stop_words)).select(*by, F.explode(words).alias("word"))
 
 
 def direct_word_counts(

@@ -26,7 +26,7 @@ def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the three tokens that move each prepared review's score most."""
     model = LinearModel.from_table(read_table(spark, data_dir, "linear_model"))
-    return model.explain(spread(read_table(spark, data_dir, "prepared_reviews")))
+    return model.explain(read_table(spark, data_dir, "prepared_reviews"))
 
 
 def label_unrated_reviews(

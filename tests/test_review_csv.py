@@ -7,6 +7,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_review_files
+from tonescale.cli import main
 from tonescale.plans import ingestion
 from tonescale.plans.common_sql import IS_COMPLETE, RECORDS
 from tonescale.plans.exploration import balanced_sample
@@ -65,6 +66,18 @@ def test_quarantine_holds_each_incomplete_record_with_its_null_fields(spark, odd
     assert {row.line: row.null_fields for row in quarantine}['2,"'] == ["title", "text"]
 
 
+def test_auditing_files_finds_what_auditing_their_lines_finds(spark, odd_data, tmp_path):
+    csv_files = write_review_files(odd_data, tmp_path / "csv")
+    main(["audit", "--input", csv_files, "--output", str(tmp_path / "files")])
+    from_lines = ingestion.csv_reject_report(spark, odd_data, str(tmp_path / "lines"))
+
+    def stored(table):
+        return spark.read.parquet(str(tmp_path / table)).drop("file_id", "line_no")
+
+    assert_same_rows(stored("files/reject_counts"), from_lines.where("n_records > 0").drop("file_id"))
+    assert rows_of(stored("files/quarantine")) == rows_of(stored("lines/quarantine"))
+
+
 def test_the_sample_is_written_as_input_for_the_application(spark, typical_data, tmp_path):
     sample = balanced_sample(spark, typical_data, str(tmp_path))
     written = read_reviews(spark, str(tmp_path / "sample_csv"))

@@ -3,8 +3,9 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.support import dense_counts, pairwise_auc, rows_of, run_sql
+from tonescale.functions.splits import SEED
 from tonescale.models.training import TrainingSet, hashed_splits, training_set
-from tonescale.models.trees import fit_forest, fit_tree
+from tonescale.models.trees import fit_forest, fit_tree, with_bootstrap_weight
 from tonescale.operators.features import scale_terms
 from tonescale.plans.features_sql import TFIDF_FEATURES
 from tonescale.plans.training import forest_word_importance, tree_rules
@@ -90,6 +91,20 @@ def test_a_forest_sums_the_leaf_shares_of_its_trees(planted, forest):
     assert pairwise_auc(labels, expected[:, 1]) > 0.9
 
 
+def test_forest_nodes_count_the_bootstrap_rows_that_reach_them(train, forest):
+    counts, labels = dense_counts(train.rows)
+    in_each_tree = train.rows.selectExpr("row_id", "explode(sequence(0, 11)) AS tree")
+    sampled = with_bootstrap_weight(in_each_tree, SEED).orderBy("tree", "row_id").toPandas()
+    reaching = {(tree, 1): rows.weight.to_numpy() for tree, rows in sampled.groupby("tree")}
+    for tree, node_id, node in forest.nodes():
+        here = reaching[tree, node_id]
+        assert (node.n_negative, node.n_positive) == (here @ (1 - labels), here @ labels)
+        if node.bucket is not None:
+            right = counts[:, node.bucket] >= node.min_count
+            reaching |= {(tree, 2 * node_id): here * ~right, (tree, 2 * node_id + 1): here * right}
+    assert len(forest.levels[3]) > 40
+
+
 def test_each_tree_has_its_own_bootstrap_of_about_full_size(train, forest):
     sizes = [root.n_negative + root.n_positive for root in forest.levels[0].values()]
     assert len(set(sizes)) > 6

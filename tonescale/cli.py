@@ -12,8 +12,9 @@ from tonescale.catalog import JOBS
 from tonescale.models.search import TRIALS
 from tonescale.operators.features import WIDTH
 from tonescale.plans.application import STAGES, Application, UnfinishedStageError
-from tonescale.plans.ingestion import merge_exports
+from tonescale.plans.ingestion import audit_lines, merge_exports
 from tonescale.plans.training import BASELINES
+from tonescale.sources.review_csv import read_lines
 from tonescale.sources.tables import write_table
 from tonescale.streaming.feeds import ingest_csv_files
 
@@ -67,6 +68,11 @@ def _merge_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
     merge_exports(spark, arguments.input, arguments.output).show()
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    counts = audit_lines(read_lines(spark, arguments.input), arguments.output)
+    write_table(counts, f"{arguments.output}/reject_counts").show(truncate=False)
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingest_csv_files(spark, arguments.input, arguments.output).show()
 
@@ -91,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--output", required=True, help="folder for the combined files")
     merge.set_defaults(command=_merge_exports)
 
+    audit = commands.add_parser("audit", help="count and quarantine the incomplete records of CSV files")
+    audit.add_argument("--input", required=True, help="review CSV files")
+    audit.add_argument("--output", required=True, help="folder for the counts and the quarantine")
+    audit.set_defaults(command=_audit)
+
     ingest = commands.add_parser("ingest", help="append newly landed CSV files to a typed table")
     ingest.add_argument("--input", required=True, help="folder in which the files land")
     ingest.add_argument("--output", required=True, help="folder for the table and its checkpoint")

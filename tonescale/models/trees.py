@@ -161,7 +161,7 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
     random = np.random.default_rng(seed)
 
     in_each_tree = train.rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    sizes = count_labels(_bootstrap(in_each_tree, seed), "tree").collect()
+    sizes = count_labels(with_bootstrap_weight(in_each_tree, seed), "tree").collect()
     roots = {tree: Node(0, 0) for tree in range(n_trees)}
     levels = _plant(roots | {size.tree: Node(size.neg, size.pos) for size in sizes}, max_depth)
 
@@ -172,7 +172,7 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
             "slot", f"shiftright(slot, {len(levels) - 1}) AS tree", "explode(buckets) AS bucket"
         )
         reaching = terms.join(F.broadcast(tried), "bucket").where(_reaches_slot(levels))
-        levels.append(_split_level(levels, _bootstrap(reaching, seed)))
+        levels.append(_split_level(levels, with_bootstrap_weight(reaching, seed)))
     return TreeModel(levels, statistics.idf, vote=True)
 
 
@@ -257,7 +257,7 @@ def _reaches_slot(levels: Sequence[Level]) -> Column:
     return on_path
 
 
-def _bootstrap(rows: DataFrame, seed: int) -> DataFrame:
+def with_bootstrap_weight(rows: DataFrame, seed: int) -> DataFrame:
     """Add `weight`, the copies of `row_id` in the sample of `tree`: a Poisson variate of mean 1."""
     chance = F.expr(f"pmod(xxhash64({seed:d}, row_id, tree), {2**40}) / {2**40}")
     masses = (math.exp(-1) / math.factorial(copies) for copies in range(_MAX_BOOTSTRAP_COPIES))

@@ -127,6 +127,11 @@ class TermStatistics:
     def n_rows(self) -> int:
         return int(self.rows.sum())
 
+    @property
+    def n_buckets(self) -> int:
+        """The buckets that hold at least one token."""
+        return int(np.count_nonzero(self.doc_freq))
+
     @property
     def idf(self) -> np.ndarray:
         return np.log((self.n_rows + 1) / (self.doc_freq + 1))

@@ -16,7 +16,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     null_fields = (F.when(F.col(field).isNull(), field) for field in REVIEW_FIELDS)
     return null_cut_fields(parse_lines(lines)).withColumns(
         {
-            "is_record": (F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"),
+            "is_record": ~F.col("line_no").eqNullSafe(1) & F.col("line").rlike(r"[^\x00-\x20]"),
             "null_fields": F.array_compact(F.array(*null_fields)),
         }
     )

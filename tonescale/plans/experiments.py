@@ -4,18 +4,12 @@ import itertools
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.execution import (
-    cached,
-    map_concurrently,
-    materialize,
-    shuffle_partitions,
-    small_table,
-    spread,
-)
+from tonescale.execution import cached, map_concurrently, materialize, shuffle_partitions, small_table, spread
 from tonescale.functions.labels import binary_label
 from tonescale.functions.splits import in_split, split_by_key
 from tonescale.functions.stemming import stemmed_text
@@ -24,15 +18,25 @@ from tonescale.models.naive_bayes import NaiveBayesModel, predict_by, statistics
 from tonescale.models.svm import fit_svm
 from tonescale.models.training import TrainingSet, hashed_splits
 from tonescale.operators import metrics
-from tonescale.operators.corpus import drop_incomplete
+from tonescale.operators.corpus import REVIEW_FIELDS, drop_incomplete
 from tonescale.operators.curves import curve_points
 from tonescale.operators.features import WIDTH, hash_text, hash_tokens, with_feature_tokens
 from tonescale.plans.reporting import score_models
 from tonescale.sources.tables import read_stop_words, read_table
 
+
+class Variant(NamedTuple):
+    """One way to prepare a review for the models."""
+
+    removes_stop_words: bool
+    stems: bool
+    uses_titles: bool
+
+
 FOLDS = 5
 WIDTHS = (1_000, 10_000, 50_000, 250_000)
 TRAINING_PERCENTS = (10, 25, 50, 100)
+VARIANTS = tuple(map(Variant._make, itertools.product((True, False), repeat=3)))
 
 
 def naive_bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def feature_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     train, valid = (_hash_to_widths(prepared.where(in_split(name))) for name in ("train", "valid"))
     statistics = statistics_by(train, "width", {width: width for width in WIDTHS})
     models = {width: NaiveBayesModel(statistics[width]) for width in WIDTHS}
-    used = [(width, (statistics[width].doc_freq > 0).sum()) for width in WIDTHS]
+    used = [(width, statistics[width].n_buckets) for width in WIDTHS]
     results = _count_correct(predict_by(valid, "width", models), "width", "n_valid")
     widths = small_table(spark, used, "width int, n_buckets bigint")
     return widths.join(results, "width", "left").fillna(0)
@@ -100,31 +104,19 @@ def cleaning_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked by log-odds: its fit is exact, so a difference is due to the cleaning and not to a solver.
     `accuracy_change` is measured against the variant with everything on.
     """
-    reviews = drop_incomplete(read_table(spark, data_dir, "reviews")).select(
-        "review_id",
-        "title",
-        "text",
-        binary_label(F.col("sentiment")).alias("label"),
-        split_by_key(F.col("review_id")).alias("split"),
-    )
+    reviews = drop_incomplete(read_table(spark, data_dir, "reviews"))
     stop_words = read_stop_words(spark, data_dir)
-    switches = list(itertools.product((True, False), repeat=3))
     train, valid = (
-        hash_text(_text_variants(reviews.where(in_split(name)), stop_words, switches))
+        hash_text(_text_variants(reviews.where(split_by_key(F.col("review_id")) == name), stop_words))
         for name in ("train", "valid")
     )
-    statistics = statistics_by(train, "variant", dict.fromkeys(range(len(switches)), WIDTH))
+    statistics = statistics_by(train, "variant", dict.fromkeys(range(len(VARIANTS)), WIDTH))
     models = {variant: NaiveBayesModel(counts) for variant, counts in statistics.items()}
-    variants = small_table(
-        spark,
-        [
-            (variant, *switches[variant], counts.n_rows, (counts.doc_freq > 0).sum())
-            for variant, counts in statistics.items()
-        ],
-        "variant int, removes_stop_words boolean, stems boolean, uses_titles boolean, "
-        "n_train bigint, n_buckets bigint",
-    )
     measured = materialize(_measure(predict_by(valid, "variant", models), "variant"), "ablation")
+
+    described = [(i, *VARIANTS[i], counts.n_rows, counts.n_buckets) for i, counts in statistics.items()]
+    switches = ", ".join(f"{switch} boolean" for switch in Variant._fields)
+    variants = small_table(spark, described, f"variant int, {switches}, n_train bigint, n_buckets bigint")
     all_on = measured.where(F.col("variant") == 0).agg(F.max("accuracy")).scalar()
     results = variants.join(measured, "variant", "left").drop("variant")
     return results.withColumn("accuracy_change", F.col("accuracy") - all_on)
@@ -153,28 +145,24 @@ def _hash_to_widths(prepared: DataFrame) -> DataFrame:
     return hashed.select("label", F.inline(F.array(*vectors)))
 
 
-def _text_variants(
-    reviews: DataFrame, stop_words: Sequence[str], switches: Sequence[tuple[bool, bool, bool]]
-) -> DataFrame:
-    """One row of `label`, `variant` and `text` per distinct review and setting of the switches."""
-
-    def prepare(field: str, removes_stop_words: bool, stems: bool) -> Column:
-        dropped = stop_words if removes_stop_words else ()
-        if stems:
-            return stemmed_text([field], dropped)
-        return F.array_join(clean_tokens(field, dropped), " ")
-
-    # Variants with and without titles share the prepared body.
-    fields, texts = {}, []
-    for removes_stop_words, stems, uses_titles in switches:
-        parts = {
-            f"{field}_{removes_stop_words}_{stems}": prepare(field, removes_stop_words, stems)
-            for field in (("title", "text") if uses_titles else ("text",))
-        }
-        fields |= parts
-        texts.append(F.concat_ws(" ", *parts))
+def _text_variants(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """One row of `label`, `variant` and `text` per distinct review and entry of `VARIANTS`."""
+    # Each field is prepared once per way of cleaning, and shared by the variants that use it.
+    prepared, texts = {}, []
+    for variant in VARIANTS:
+        dropped = stop_words if variant.removes_stop_words else ()
+        names = []
+        for field in ("title", "text") if variant.uses_titles else ("text",):
+            name = f"{field}_{variant.removes_stop_words}_{variant.stems}"
+            if variant.stems:
+                prepared[name] = stemmed_text([field], dropped)
+            else:
+                prepared[name] = F.array_join(clean_tokens(field, dropped), " ")
+            names.append(name)
+        texts.append(F.concat_ws(" ", *names))
 
     # Each review becomes eight rows, so even a small input is worth many partitions.
-    once = reviews.distinct().repartition(shuffle_partitions(reviews.sparkSession), "review_id")
-    variants = F.posexplode(F.array(*texts)).alias("variant", "text")
-    return once.withColumns(fields).select("label", variants)
+    once = reviews.select("review_id", *REVIEW_FIELDS).distinct()
+    once = once.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
+    label = binary_label(F.col("sentiment")).alias("label")
+    return once.withColumns(prepared).select(label, F.posexplode(F.array(*texts)).alias("variant", "text"))

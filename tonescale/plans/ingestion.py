@@ -24,16 +24,19 @@ def read_complete_records(spark: SparkSession, csv_path: str) -> DataFrame:
     return corpus.drop_incomplete(review_csv.null_cut_fields(records))
 
 
-def csv_reject_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Show per input file how many records are dropped and why, and quarantine their lines."""
-    output_dir = output_dir or new_folder(spark, "rejects")
-    checked = rejects.check_lines(read_table(spark, data_dir, "review_lines"))
+def audit_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write the lines of incomplete records to `quarantine`, and count them per file and cause."""
+    checked = rejects.check_lines(lines)
     write_table(rejects.rejected_lines(checked), f"{output_dir}/quarantine")
     return rejects.reject_counts(checked)
 
 
+def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show per input file how many records are dropped and why, and quarantine their lines."""
+    output_dir = output_dir or new_folder(spark, "rejects")
+    return audit_lines(read_table(spark, data_dir, "review_lines"), output_dir)
+
+
 def prepared_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, stem and split each complete review of the feed once, and store it for training.
 

@@ -38,6 +38,17 @@ def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_reviews(spark, path, header=False, multiLine=True, escape='"', lineSep="\n")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed `line` of each record of `read_reviews`, with its file's path as `file_id`.
+
+    Files are read in independent pieces, so `line_no` is unknown.
+    """
+    # No line holds a carriage return, so each is one field.
+    unsplit = {"sep": "\r", "quote": ""}
+    lines = spark.read.schema("line string").options(**_HEADED_FILES).csv(path, **unsplit)
+    return lines.selectExpr("_metadata.file_path AS file_id", "bigint(NULL) AS line_no", "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields that `read_reviews` finds in each row's `line`."""
     parsed = lines.withColumn("record", F.from_csv("line", REVIEW_SCHEMA, _LENIENT))

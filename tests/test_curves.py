@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, run_sql
 from tonescale.execution import materialize, small_table
 from tonescale.functions.numeric import fraction_sort_key
 from tonescale.operators import curves, metrics
-from tonescale.operators.thinning import thinned_points
+from tonescale.operators.thinning import plot_points, thinned_points
 from tonescale.plans import evaluation, evaluation_sql
 from tonescale.plans.common_sql import curve
 
@@ -81,19 +81,30 @@ def test_fractions_that_doubles_cannot_tell_apart_are_ordered(spark):
     [
         pytest.param(lambda scores: 10 + scores, True, id="wide"),
         pytest.param(lambda scores: 1000 + scores / 1000, True, id="narrow"),
-        pytest.param(lambda scores: np.append(scores[:-1], 1e9), False, id="stretched by an outlier"),
+        pytest.param(lambda scores: np.append(scores[:-1], 1e9), True, id="with an outlier"),
+        pytest.param(lambda scores: np.append(1000 + scores[:-1], 1e9), False, id="narrow with an outlier"),
     ],
 )
 def test_a_curve_is_thinned_only_where_the_error_is_small(spark, reshape, is_thinned):
     rng = np.random.default_rng(1)
     labels = rng.binomial(1, 0.5, 50_000)
     scored = scored_table(spark, labels, reshape(rng.normal(labels, 1)))
-    points = thinned_points(scored, RUN)
+    points = thinned_points(scored, RUN, area_error=0.005)
     assert (points.count() < 5000) == is_thinned
     estimate, exact = curves.curve_areas(points, RUN).first(), summary_of(scored)
     assert estimate[1:] == pytest.approx((exact.auc_pr, exact.auc_roc), rel=0.005)
 
 
+def test_plot_points_of_more_scores_than_the_sketch_holds(spark):
+    rng = np.random.default_rng(3)
+    labels = rng.binomial(1, 0.3, 300_000)
+    scores = rng.normal(labels, 1)
+    positives, negatives = scores[labels == 1], scores[labels == 0]
+    for point in plot_points(scored_table(spark, labels, scores), RUN).collect():
+        limits = np.quantile(negatives, np.clip([1.001 - point.fpr, 0.999 - point.fpr], 0, 1))
+        assert np.mean(positives > limits[0]) - 0.001 <= point.tpr <= np.mean(positives > limits[1]) + 0.001
+
+
 @pytest.mark.parametrize("data", ["typical_data", "odd_data"])
 def test_binned_areas_are_within_half_a_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -2,7 +2,6 @@
 
 import json
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +14,9 @@ def sum_where(condition: Column, value: Column | str) -> Column:
     return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
 
 
-def array_literal(values: np.ndarray, element_type: str) -> Column:
+def array_literal(values: list, element_type: str) -> Column:
     """A constant array, handed to the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 def fraction_sort_key(numerator: str, denominator: str) -> Column:

@@ -14,7 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -76,11 +76,9 @@ class TreeModel:
 
     def predict(self, hashed: DataFrame) -> DataFrame:
         """Add `raw_neg`, `raw_pos` and `prediction` to rows with a `tf` vector."""
-        rules = [_rules(self.levels, depth) for depth in range(len(self.levels) - 1)]
         roots = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
-        path = F.array(*rules).cast("array<array<array<int>>>")
-        leaves = F.transform(roots, lambda root: F.aggregate(path, root, _child_slot))
-        scores = array_literal(self._leaf_scores(), "array<double>")
+        leaves = F.transform(roots, lambda root: _descend(root, self.levels))
+        scores = array_literal(self._leaf_scores().tolist(), "array<double>")
 
         def total(label: int) -> Column:
             return F.aggregate("leaves", F.lit(0.0), lambda sum_, slot: sum_ + scores[slot][label])
@@ -137,13 +135,13 @@ def fit_tree(train: TrainingSet, max_depth: int = 10) -> TreeModel:
     statistics = train.statistics
     # A term in every row has an IDF of 0, which makes its feature constant.
     constant = np.flatnonzero((statistics.idf == 0) & (statistics.doc_freq > 0)).tolist()
-    rows = _with_term_map(train.rows).withColumn("slot", F.lit(0))
+    rows = _with_term_map(train.rows)
 
     levels = _plant({0: Node(*statistics.rows.tolist())}, max_depth)
     while len(levels) <= max_depth and _impure(levels[-1]):
-        terms = rows.select("slot", "label", F.explode("terms").alias("bucket", "count"))
+        routed = rows.withColumn("slot", _descend(F.lit(0), levels))
+        terms = routed.selectExpr("slot", "label", "explode(terms) AS (bucket, count)")
         levels.append(_split_level(levels, terms.where(~F.col("bucket").isin(constant))))
-        rows = rows.withColumn("slot", _child_slot(F.col("slot"), _rules(levels, len(levels) - 2)))
     return TreeModel(levels, statistics.idf, vote=False)
 
 
@@ -156,7 +154,7 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
     cannot change the forest.
     """
     statistics, spark = train.statistics, train.rows.sparkSession
-    varying = np.flatnonzero((statistics.idf > 0) & (statistics.doc_freq > 0))
+    varying = np.flatnonzero((statistics.idf > 0) & (statistics.doc_freq > 0)).astype(np.int32)
     n_tried = min(math.ceil(math.sqrt(statistics.width)), len(varying))
     random = np.random.default_rng(seed)
 
@@ -167,11 +165,12 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
 
     terms = _with_term_map(train.rows).select("*", F.explode("terms").alias("bucket", "count"))
     while len(levels) <= max_depth and (slots := _impure(levels[-1])):
-        draws = [(slot, random.choice(varying, n_tried, replace=False).tolist()) for slot in slots]
-        tried = small_table(spark, draws, "slot int, buckets array<int>").selectExpr(
-            "slot", f"shiftright(slot, {len(levels) - 1}) AS tree", "explode(buckets) AS bucket"
+        depth = len(levels) - 1
+        draws = [(slot >> depth, slot, random.choice(varying, n_tried, replace=False)) for slot in slots]
+        tried = small_table(spark, draws, "tree int, slot int, buckets array<int>").selectExpr(
+            "tree", "slot", "explode(buckets) AS bucket"
         )
-        reaching = terms.join(F.broadcast(tried), "bucket").where(_reaches_slot(levels))
+        reaching = terms.join(F.broadcast(tried), "bucket").where(_reaches_slot(levels, max_depth))
         levels.append(_split_level(levels, with_bootstrap_weight(reaching, seed)))
     return TreeModel(levels, statistics.idf, vote=True)
 
@@ -195,7 +194,7 @@ def _split_level(levels: Sequence[Level], terms: DataFrame) -> Level:
     totals = np.zeros((len(levels[0]) << (len(levels) - 1), 2), np.int64)
     totals[list(level)] = [(node.n_negative, node.n_positive) for node in level.values()]
     children = {}
-    for split in sorted(_best_splits(terms, array_literal(totals, "array<bigint>"))):
+    for split in sorted(_best_splits(terms, array_literal(totals.tolist(), "array<bigint>"))):
         node = level[split.slot]
         node.bucket, node.min_count, node.gain = split.bucket, split.min_count, split.gain
         children[2 * split.slot] = Node(node.n_negative - split.neg, node.n_positive - split.pos)
@@ -234,27 +233,44 @@ def _with_term_map(hashed: DataFrame) -> DataFrame:
     return unpack_terms(hashed).withColumn("terms", terms).drop("buckets", "counts")
 
 
-def _rules(levels: Sequence[Level], depth: int) -> Column:
-    """A constant array of `[bucket, min_count]` per slot. No row meets the rule of a leaf."""
-    rules = np.tile([_NO_BUCKET, 1], (len(levels[0]) << depth, 1))
-    for slot, node in levels[depth].items():
-        if node.bucket is not None:
-            rules[slot] = node.bucket, node.min_count
-    return array_literal(rules, "array<int>")
+def _rule(node: Node | None) -> list[int]:
+    """The `[bucket, min_count]` of a slot. No row meets that of a leaf or of an empty slot."""
+    return [_NO_BUCKET, 1] if node is None or node.bucket is None else [node.bucket, node.min_count]
 
 
-def _child_slot(slot: Column, rules: Column) -> Column:
-    goes_right = F.try_element_at("terms", rules[slot][0]) >= rules[slot][1]
-    return 2 * slot + F.when(goes_right, 1).otherwise(0)
+def _turn(rule: Column) -> Column:
+    """1 if a row's `terms` meet the rule and it goes right, else 0."""
+    return F.when(F.try_element_at("terms", rule[0]) >= rule[1], 1).otherwise(0)
 
 
-def _reaches_slot(levels: Sequence[Level]) -> Column:
-    """Whether a row's `terms` lead it from the root to the `slot` of the last level."""
-    path = [F.shiftright("slot", levels_up) for levels_up in reversed(range(len(levels)))]
-    on_path = F.lit(True)
-    for depth, (parent, child) in enumerate(pairwise(path)):
-        on_path &= _child_slot(parent, _rules(levels, depth)) == child
-    return on_path
+def _descend(root: Column, levels: Sequence[Level]) -> Column:
+    """The slot of the last level that a row reaches from `root`.
+
+    Here and in `_reaches_slot` the rules are data, so every level reuses the same generated code.
+    """
+    rules = [
+        [_rule(level.get(slot)) for slot in range(len(levels[0]) << depth)]
+        for depth, level in enumerate(levels[:-1])
+    ]
+    by_level = array_literal(rules, "array<array<int>>")
+    return F.aggregate(by_level, root, lambda slot, level: 2 * slot + _turn(level[slot]))
+
+
+def _reaches_slot(levels: Sequence[Level], max_depth: int) -> Column:
+    """Whether a row takes every turn on the way to its `slot` of the last level."""
+    depth = len(levels) - 1
+
+    def step(slot: int, up: int) -> list[int]:
+        if up > depth:
+            return [*_rule(None), 0]
+        return [*_rule(levels[depth - up].get(slot >> up)), (slot >> (up - 1)) % 2]
+
+    on_the_way = F.lit(True)
+    for up in range(1, max_depth):
+        steps = [step(slot, up) for slot in range(len(levels[0]) << depth)]
+        rule_and_turn = array_literal(steps, "array<int>")[F.col("slot")]
+        on_the_way &= _turn(rule_and_turn) == rule_and_turn[2]
+    return on_the_way
 
 
 def with_bootstrap_weight(rows: DataFrame, seed: int) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonescale.execution import materialize
 
-_CELLS_PER_SCALE = 640
+_CELLS_PER_UNIT = 512
 
 
 def fit_grids(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -20,8 +20,13 @@ def with_cell(rows: DataFrame, grids: DataFrame, by: Sequence[str], value: str)
     """Add the `cell` of `value` in its group's grid. Cell numbers rise with the value.
 
     Cells are even near the centre and widen logarithmically beyond the scale, so outliers add few.
+    They are fine near zero as well, where the leaf counts of a tree crowd far below their mean.
     """
     distance = F.try_divide(F.col(value) - F.col("centre"), "scale")
-    cell = F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _CELLS_PER_SCALE)
+    cell = F.floor((_signed_log(distance) + _signed_log(F.col(value))) * _CELLS_PER_UNIT)
     placed = rows.join(grids.select(*by, "centre", "scale"), list(by))
     return placed.select(*rows.columns, cell.alias("cell"))
+
+
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))

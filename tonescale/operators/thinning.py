@@ -1,31 +1,34 @@
-"""Curves of bounded size and proven error, from a histogram instead of a sort of all scores."""
+"""Curves of bounded size and bounded error, from summaries instead of a sort of all scores."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonescale.execution import materialize
+from tonescale.functions.numeric import array_literal
 from tonescale.operators.curves import accumulate, count_labels, curve_areas, curve_points
 from tonescale.operators.grid import fit_grids, with_cell
 
-AREA_TOLERANCE = 0.004
-RATE_TOLERANCE = 0.0019
+_POSITIVE_QUANTILES = 1_000
+_SKETCH_ACCURACY = 5_000
 
 
-def thinned_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def thinned_points(scored: DataFrame, by: Sequence[str], area_error: float) -> DataFrame:
     """`curve_points` with nearly equal scores merged into one point.
 
     Merging loses the order inside a point, and the counts bound how much that can matter. A group
-    keeps its thinned curve if both areas are sure to be within a share of `AREA_TOLERANCE` of the
-    exact ones, and no merged point spans over `RATE_TOLERANCE` of both labels. Any other group gets
-    its exact curve.
+    keeps its thinned curve if both areas are sure to be within a share `area_error` of the exact
+    ones. Any other group gets its exact curve.
     """
     extremes = [F.min("score").alias("threshold"), F.max("score").alias("highest")]
     placed = with_cell(scored, fit_grids(scored, by, "score"), by, "score")
     cells = count_labels(placed, *by, "cell", more=extremes)
     thinned = materialize(accumulate(cells, by, "threshold").drop("cell"), "thinned-curves")
-    points, too_coarse = thinned.drop("highest"), _too_coarse(thinned, by)
+    points = thinned.drop("highest")
+    too_coarse = _error_bounds(thinned, by).where(
+        f"roc_error > {area_error} * (auc_roc - roc_error) OR pr_error > {area_error} * (auc_pr - pr_error)"
+    )
     if too_coarse.isEmpty():
         return points
     too_coarse = materialize(too_coarse, "coarse-curves")
@@ -33,47 +36,44 @@ def thinned_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return points.join(too_coarse, list(by), "left_anti").unionByName(exact)
 
 
-def plot_points(points: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:
-    """The best true positive rate within each of `steps + 1` even false positive rates.
+def plot_points(scored: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:
+    """The best `tpr` within each of `steps + 1` even values of `fpr`, for groups with both labels.
 
-    Groups that lack a label are left out.
+    One pass sketches each label's scores. The negatives' quantiles are the scores that a threshold
+    must stay above, and the share of the positives' quantiles above one is its true positive rate.
+    Both rates are within 0.001.
     """
-    reached = (
-        points.where((F.col("all_pos") > 0) & (F.col("all_neg") > 0))
-        .groupBy(*by, F.expr(f"int((fp * {steps:d} + all_neg - 1) DIV all_neg)").alias("first"))
-        .agg(F.max(F.col("tp") / F.col("all_pos")).alias("tpr"))
+
+    def quantiles(label: int, shares: list[float]) -> Column:
+        scores = F.when(F.col("label") == label, F.col("score"))
+        return F.percentile_approx(scores, array_literal(shares, "double"), _SKETCH_ACCURACY)
+
+    sketched = scored.groupBy(*by).agg(
+        quantiles(0, [(steps - point) / steps for point in range(steps + 1)]).alias("limits"),
+        quantiles(1, [(i + 0.5) / _POSITIVE_QUANTILES for i in range(_POSITIVE_QUANTILES)]).alias("scores"),
     )
-    # Each reached step holds until the next one; the first also covers the empty steps before it.
-    in_order = Window.partitionBy(*by).orderBy("first")
-    start = F.when(F.lag("first").over(in_order).isNull(), 0).otherwise(F.col("first"))
-    end = F.lead("first", default=steps + 1).over(in_order) - 1
-    spans = reached.withColumns({"start": start, "end": end})
-    point_no = F.col("point_no")
-    return spans.withColumn("point_no", F.explode(F.sequence("start", "end"))).select(
-        *by,
-        point_no,
-        (point_no / steps).alias("fpr"),
-        F.when(point_no >= F.col("first"), F.col("tpr")).otherwise(0.0).alias("tpr"),
+    return (
+        sketched.selectExpr(*by, "scores", "posexplode(limits) AS (point_no, limit)")
+        .withColumn("score", F.explode("scores"))
+        .groupBy(*by, "point_no")
+        .agg(F.expr(f"avg(int(score > limit OR point_no = {steps:d})) AS tpr"))
+        .selectExpr(*by, "point_no", f"point_no / {steps:d} AS fpr", "tpr")
     )
 
 
-def _too_coarse(thinned: DataFrame, by: Sequence[str]) -> DataFrame:
+def _error_bounds(thinned: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's two areas, and the most that each can be off."""
     spans = {
         "tpr_span": F.expr("if(highest > threshold, try_divide(pos, all_pos), 0)"),
-        "fpr_span": F.expr("if(highest > threshold, try_divide(neg, all_neg), 0)"),
+        "fpr_span": F.expr("try_divide(neg, all_neg)"),
         # Inside a point, precision is highest if its positives come first and lowest if last.
         "precision_span": F.expr(
             "try_divide(tp, tp + fp - neg) - coalesce(try_divide(tp - pos, tp - pos + fp), 1)"
         ),
     }
-    errors = curve_areas(
+    return curve_areas(
         thinned.withColumns(spans),
         by,
         F.expr("sum(tpr_span * fpr_span / 2) AS roc_error"),
         F.expr("sum(tpr_span * precision_span) AS pr_error"),
-        F.expr("max(least(tpr_span, fpr_span)) AS rate_error"),
     )
-    return errors.where(
-        f"roc_error > {AREA_TOLERANCE} * auc_roc OR pr_error > {AREA_TOLERANCE} * auc_pr "
-        f"OR rate_error > {RATE_TOLERANCE}"
-    ).select(*by)

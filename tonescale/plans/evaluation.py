@@ -74,14 +74,14 @@ def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both curve areas of each run to within 0.5%, without sorting its scores."""
-    points = thinned_points(read_log(spark, data_dir, "score"), _RUN)
+    points = thinned_points(read_log(spark, data_dir, "score"), _RUN, area_error=0.005)
     areas = curves.curve_areas(points, _RUN, F.sum(F.col("pos") + F.col("neg")).alias("n"))
     return areas.where(F.col("auc_roc").isNotNull()).select(*_RUN, "n", "auc_roc", "auc_pr")
 
 
 def roc_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each run's ROC curve to 101 points, within 0.002 on either axis, for drawing."""
-    return plot_points(thinned_points(read_log(spark, data_dir, "score"), _RUN), _RUN)
+    """Reduce each run's ROC curve to 101 points, within 0.001 on either axis, for drawing."""
+    return plot_points(read_log(spark, data_dir, "score"), _RUN)
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

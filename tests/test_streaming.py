@@ -1,7 +1,9 @@
 """Incremental jobs end in the same state whatever the batches, their order and the stops between."""
 
 import datetime
+import os
 import shutil
+import time
 from pathlib import Path
 
 import numpy as np
@@ -75,8 +77,10 @@ def test_landing_csv_files_are_ingested_exactly_once(spark, odd_data, tmp_path):
     source = write_review_files(odd_data, tmp_path / "source")
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
-    for file in Path(source).iterdir():
-        shutil.copy(file, landing)
+    for months_old, file in enumerate(sorted(Path(source).iterdir())):
+        # A file that is moved in keeps its age, and must not be passed over for it.
+        written_at = time.time() - months_old * 30 * 86_400
+        os.utime(shutil.copy(file, landing), (written_at, written_at))
         forget_last_commits(output)
         totals = feeds.ingest_csv_files(spark, str(landing), str(output))
     expected = read_complete_records(spark, source)

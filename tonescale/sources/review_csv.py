@@ -7,7 +7,7 @@ backslash. Supplier exports have no header, double their quotes and may break li
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.sources.tables import micro_batch_bytes
+from tonescale.sources.tables import file_stream
 
 REVIEW_SCHEMA = "sentiment int, title string, text string"
 HEADER = ("Sentiment", "Title", "Text")
@@ -28,8 +28,7 @@ def read_reviews(spark: SparkSession, path: str | list[str], **dialect: str | bo
 
 def stream_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The records of `read_reviews`, as a stream of the files that land under `path`."""
-    reader = spark.readStream.schema(REVIEW_SCHEMA).options(**_HEADED_FILES)
-    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).csv(path)
+    return file_stream(spark, REVIEW_SCHEMA).options(**_HEADED_FILES).csv(path)
 
 
 def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tonescale.sources import files
 
@@ -51,13 +53,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.is_file(spark, path):
         # The source takes a folder or a pattern, but not a plain file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
+    return file_stream(spark, SCHEMAS[name]).parquet(path)
 
 
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """Input per micro-batch, so that a large backlog is checkpointed as it is worked off."""
-    return MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded, so a backlog is checkpointed in steps."""
+    batch_bytes = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # By default Spark would skip a file that arrives a week after newer ones were written.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -13,7 +13,7 @@ from tonescale.models.linear import LinearModel
 from tonescale.operators import corpus, features, metrics, words
 from tonescale.operators.copies import drop_copies
 from tonescale.sources.review_csv import null_cut_fields, stream_reviews
-from tonescale.sources.tables import read_stop_words, read_table, stream_table
+from tonescale.sources.tables import file_stream, read_stop_words, read_table, stream_table
 from tonescale.streaming.sinks import append_rows, update_counts
 
 
@@ -110,7 +110,7 @@ def stream_product_sentiment(
     scores_path = f"{output_dir}/review_scores"
     append_rows(drop_copies(scores, ["review_id"]), scores_path)
 
-    new_scores = spark.readStream.schema(scores.schema).parquet(scores_path)
+    new_scores = file_stream(spark, scores.schema).parquet(scores_path)
     totals = new_scores.groupBy("product_id").agg(
         F.count("*").alias("n_reviews"), F.sum("prediction").alias("n_predicted_positive")
     )

@@ -57,6 +57,12 @@ def test_other_settings_make_only_the_affected_stage_unfinished(finished):
     assert [stage for stage in STAGE_TABLES if not changed.is_finished(stage)] == ["tune"]
 
 
+@pytest.mark.parametrize("settings", [{"models": []}, {"models": ["boosting"]}, {"trials": 0}])
+def test_bad_settings_are_refused_before_any_stage_runs(spark, tmp_path, settings):
+    with pytest.raises(ValueError):
+        Application(spark, str(tmp_path), **settings)
+
+
 def test_a_stage_that_stops_halfway_is_redone_and_never_used(
     spark, finished, csv_files, tmp_path, monkeypatch
 ):

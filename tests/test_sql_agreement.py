@@ -21,4 +21,11 @@ def test_job_agrees_with_its_sql(spark, request, name, data):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
 def test_job_without_sql_copes_with_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).count() <= 50
+    fixed_rows = {
+        "approx_vocabulary_size": 1,
+        "compare_models": 4,
+        "svm_learning_curve": 4,
+        "cleaning_ablation": 8,
+        "svm_random_search": 50,
+    }
+    assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)

@@ -6,6 +6,7 @@ what the word counts report.
 """
 
 import operator
+import re
 import string
 from collections.abc import Iterable
 from functools import reduce
@@ -68,7 +69,10 @@ def whole_review() -> Column:
 
 
 def _is_kept_sql(name: str, stop_words: Iterable[str]) -> str:
-    # One SQL fragment: `Column.isin` would make several JVM calls for every word of the list.
-    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in ("", *stop_words))
-    listed = ", ".join(f"'{word}'" for word in escaped)
+    """The test as one SQL fragment, since `Column.isin` makes several JVM calls per listed word.
+
+    A word with a special character can never match a cleaned token, so nothing needs escaping.
+    """
+    matchable = (word for word in ("", *stop_words) if not re.search(_SPECIAL_CHARACTER, word))
+    listed = ", ".join(f"'{word}'" for word in matchable)
     return f"`{name}` NOT IN ({listed})"

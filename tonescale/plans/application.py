@@ -68,6 +68,12 @@ class Application:
     models: Sequence[str] = tuple(BASELINES)
     trials: int = TRIALS
 
+    def __post_init__(self) -> None:
+        if not self.models or not set(self.models) <= set(BASELINES):
+            raise ValueError(f"Choose one or more models from {', '.join(BASELINES)}.")
+        if min(self.width, self.trials) < 1:
+            raise ValueError("The width and the number of trials must be positive.")
+
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> None:
         """Run `stages` in their natural order. With `resume`, finished ones are skipped."""
         actions: dict[str, Callable[[str], None]] = {

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.execution import map_concurrently, new_folder
+from tonescale.execution import map_concurrently, new_folder, small_table
 from tonescale.models.naive_bayes import NaiveBayesModel
 from tonescale.models.svm import fit_svm
 from tonescale.models.training import Classifier, TrainingSet, hashed_splits, training_set
@@ -66,9 +66,12 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     with training_set(prepared) as train:
         valid = hashed_splits(prepared, "valid")
         report = validate_baselines(train, valid, list(BASELINES), output_dir)
-    return report.metrics.select(
+    trained = [(name, train.statistics.n_rows) for name in BASELINES]
+    models = small_table(spark, trained, "model string, n_train bigint")
+    measured = models.join(report.metrics, "model", "left").fillna(0, ["tp", "fp", "tn", "fn"])
+    return measured.select(
         "model",
-        F.lit(train.statistics.n_rows).cast("bigint").alias("n_train"),
+        "n_train",
         (F.col("tp") + F.col("fn")).alias("n_positive"),
         (F.col("tn") + F.col("fp")).alias("n_negative"),
         "tp",

@@ -23,6 +23,7 @@ def test_job_agrees_with_its_sql(spark, request, name, data):
 def test_job_without_sql_copes_with_empty_tables(spark, empty_data, name):
     fixed_rows = {
         "approx_vocabulary_size": 1,
+        "tree_rules": 1,
         "compare_models": 4,
         "svm_learning_curve": 4,
         "cleaning_ablation": 8,

@@ -70,6 +70,13 @@ def test_the_fit_does_not_depend_on_the_order_of_the_rows(planted):
     np.testing.assert_array_equal(*weights)
 
 
+def test_a_corpus_that_keeps_its_partitions_gives_the_same_fit(planted, monkeypatch):
+    with training_set(planted, WIDTH) as train:
+        gathered = fit_svm(train, SvmSettings(max_iter=5))
+        monkeypatch.setattr("tonescale.models.svm._MOST_VALUES", 1)
+        np.testing.assert_allclose(fit_svm(train, SvmSettings(max_iter=5)).weight, gathered.weight)
+
+
 def test_a_model_table_with_a_repeated_bucket_is_refused(spark):
     table = small_table(spark, [(1, 1.0, 1.0)] * 2, "bucket int, idf double, weight double")
     with pytest.raises(ValueError, match="several rows"):

@@ -22,6 +22,7 @@ _MOST_VALUES = 8_000_000
 
 _TASKS_PER_CORE = 4
 _MAX_CONCURRENT_FITS = 12
+_GRADIENTS_PER_MERGE = 64
 
 # Tells MLlib that the problem is binary even if the training rows hold one label only.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -44,32 +45,43 @@ def fit_svm(train: TrainingSet, settings: SvmSettings = SvmSettings()) -> Linear
 
 
 def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[LinearModel]:
-    """Fit one model per candidate, from TF-IDF vectors that are built once.
+    """Fit one model per candidate, from TF-IDF vectors that are built and checkpointed once.
 
     Where one fit cannot keep the cluster busy, several run at a time, the longest first. Each holds
     its own scaled copy of the vectors, so a corpus that fills the cluster gets one fit at a time.
     """
-    statistics, spark = train.statistics, train.rows.sparkSession
-    cores, values = spark.sparkContext.defaultParallelism, int(statistics.doc_freq.sum())
-    cores_per_fit = min(cores // len(candidates), values // _FEWEST_VALUES)
-    partitions = max(1, cores_per_fit, math.ceil(values / _MOST_VALUES))
+    spark = train.rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    vectors = checkpoint(_training_vectors(train, cores, len(candidates)))
+    partitions = max(vectors.rdd.getNumPartitions(), 1)
     at_a_time = min(math.ceil(_TASKS_PER_CORE * cores / partitions), _MAX_CONCURRENT_FITS)
+    merge_levels = max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_MERGE)))
 
     longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
-    vectors = checkpoint(_training_vectors(train, partitions))
-    models = map_concurrently(spark, partial(_fit, vectors, statistics), longest_first, at_a_time)
-    fitted = dict(zip(longest_first, models))
+    fit = partial(_fit, vectors, train.statistics, merge_levels)
+    fitted = dict(zip(longest_first, map_concurrently(spark, fit, longest_first, at_a_time)))
     return [fitted[settings] for settings in candidates]
 
 
-def _training_vectors(train: TrainingSet, partitions: int) -> DataFrame:
-    """Rows in even partitions and a fixed order, since the solver amplifies floating-point noise."""
+def _training_vectors(train: TrainingSet, cores: int, n_fits: int) -> DataFrame:
+    """Labelled TF-IDF vectors. A corpus with work for all cores keeps the partitions of its scan.
+
+    A smaller one is gathered into fewer partitions, in a fixed order, because the solver would
+    amplify the floating-point noise of a changing one.
+    """
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
     vectors = scale_terms(train.rows, train.statistics.idf, "features").select("row_id", label, "features")
-    return vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id").drop("row_id")
+    values = int(train.statistics.doc_freq.sum())
+    if values < cores * _MOST_VALUES:
+        idle_cores = min(cores // n_fits, values // _FEWEST_VALUES)
+        partitions = max(1, idle_cores, math.ceil(values / _MOST_VALUES))
+        vectors = vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    return vectors.drop("row_id")
 
 
-def _fit(vectors: DataFrame, statistics: TermStatistics, settings: SvmSettings) -> LinearModel:
+def _fit(
+    vectors: DataFrame, statistics: TermStatistics, merge_levels: int, settings: SvmSettings
+) -> LinearModel:
     weight, intercept = np.zeros(statistics.width), 0.0
     if statistics.n_rows:
         fitted = LinearSVC(
@@ -78,6 +90,7 @@ def _fit(vectors: DataFrame, statistics: TermStatistics, settings: SvmSettings)
             tol=settings.tol,
             fitIntercept=settings.fit_intercept,
             standardization=settings.standardization,
+            aggregationDepth=merge_levels,
         ).fit(vectors)
         weight, intercept = fitted.coefficients.toArray(), fitted.intercept
     seen = np.flatnonzero(statistics.doc_freq)

@@ -149,9 +149,9 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
     """Grow all trees in the same passes, each on its own Poisson bootstrap of the rows.
 
     A node tries as many buckets as the square root of the width, drawn from those that vary in
-    training. So few nodes try any one bucket that each term is joined to just those, instead of
-    sending every row down every tree. The bootstrap hashes `row_id`, so partitioning and retries
-    cannot change the forest.
+    training. Few nodes try any one bucket, so each term is joined to just those nodes, which is far
+    less work than sending every row down every tree. The bootstrap hashes `row_id`, so partitioning
+    and retries cannot change the forest.
     """
     statistics, spark = train.statistics, train.rows.sparkSession
     varying = np.flatnonzero((statistics.idf > 0) & (statistics.doc_freq > 0)).astype(np.int32)
@@ -176,6 +176,7 @@ def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed:
 
 
 def _plant(roots: Level, max_depth: int) -> list[Level]:
+    """The levels of trees that are only roots so far, provided that they can grow to `max_depth`."""
     if len(roots) << max_depth > _MAX_SLOTS:
         raise ValueError(f"The trees could have more than {_MAX_SLOTS} leaves in all.")
     return [roots]

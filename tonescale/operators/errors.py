@@ -1,8 +1,7 @@
 """Error analysis: where, and on which words, the runs of a prediction log go wrong.
 
 Both the log and the reviews may hold many copies of a row. Each side is therefore reduced to one
-narrow row per key before it is joined, which leaves no hot key: a review meets at most one row per
-run.
+row per key before it is joined, which leaves no hot key: a review meets at most one row per run.
 """
 
 from collections.abc import Sequence

@@ -7,7 +7,9 @@ import pytest
 
 from tonescale.catalog import JOBS
 from tonescale.execution import map_concurrently, materialize, shared_root, spread
+from tonescale.operators.rejects import check_lines, rejected_lines
 from tonescale.plans.training import naive_bayes_validation
+from tonescale.sources.tables import read_table
 
 
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
@@ -65,6 +67,11 @@ def test_scores_are_only_ever_sorted_within_a_band(plan_of, name):
     assert windows and all("band#" in keys for keys in windows)
 
 
+def test_rejected_lines_are_parsed_once(spark, typical_data, capsys):
+    rejected_lines(check_lines(read_table(spark, typical_data, "review_lines"))).explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 def test_scoring_needs_no_join_and_stems_once(plan_of):
     plan = plan_of("score_reviews")
     assert "Join" not in plan and "BatchEvalPython" not in plan

@@ -50,8 +50,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields that `read_reviews` finds in each row's `line`."""
-    parsed = lines.withColumn("record", F.from_csv("line", REVIEW_SCHEMA, _LENIENT))
-    return parsed.select(*lines.columns, "record.*")
+    # Behind a generator, a line is parsed once; a plain struct is parsed again for each filter on it.
+    return lines.select("*", F.inline(F.array(F.from_csv("line", REVIEW_SCHEMA, _LENIENT))))
 
 
 def null_cut_fields(records: DataFrame) -> DataFrame:

@@ -39,6 +39,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    scratch = new_folder(spark, purpose)
+    file_system, path = files.resolve(spark, scratch)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return scratch
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once into a scratch table that lives until the application ends.
 
@@ -46,10 +55,8 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     join broadcasts it only if it is in fact small.
     """
     spark = frame.sparkSession
-    scratch = new_folder(spark, purpose)
+    scratch = f"{scratch_folder(spark, purpose)}/table"
     frame.write.parquet(scratch)
-    file_system, path = files.resolve(spark, scratch)
-    file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(scratch)
 
 

@@ -27,8 +27,8 @@ class SubsequenceKernel:
     A word's start and end count as characters.
     """
 
-    decay: float = 0.6
-    max_gap: int = 3
+    decay: float = 0.8
+    max_gap: int = 2
     degree: int = 3
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,56 +15,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.llm.arrays import as_lists, distinct_in_groups, group_argmax, ranges, reduce_groups, starts_of
+from tonescale.llm.arrays import as_lists, distinct_in_groups, group_argmax, owners_of, ranges, reduce_groups, starts_of
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.fitting import fit_logistic, fit_svm, sigmoid
 from tonescale.llm.runtime import map_texts, shipped, small_batches, stored
+from tonescale.llm.sentences import Sentences
 from tonescale.llm.string_kernel import Landmarks, SubsequenceKernel
-from tonescale.llm.words import WordMemo, cut_strings, text_bytes
-
-MAX_SENTENCE_WORDS = 24
-MAX_WORD_CHARS = 64
+from tonescale.llm.words import WordMemo
 
 _SLICE_BYTES = 4 << 20
 _COMMON_WORDS = 20_000
-_LOOKALIKES = 1 / 2
-
-
-@dataclass(frozen=True)
-class Sentences:
-    """Texts as sentences of words. `codes` lists all words as places in `vocabulary`."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    n_words: np.ndarray
-    n_sentences: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        """Split at line breaks and final punctuation. Longer sentences and words go on in further ones.
-
-        Words are lowered and lose all but their letters and digits. Characters spelled out with spaces
-        between them are joined.
-        """
-        lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
-        pieces = pc.utf8_split_whitespace(lines.flatten())
-        n_chars = pc.utf8_length(pieces.flatten()).to_numpy()
-        data, offsets = text_bytes(pieces.flatten())
-        starts, line_of = offsets[:-1][n_chars > 0], pc.list_parent_indices(pieces).to_numpy()[n_chars > 0]
-        is_single = n_chars[n_chars > 0] == 1
-        opens_word = ~(is_single & np.roll(is_single, 1)) | (np.diff(line_of, prepend=-1) > 0)
-        offsets, n_parts = _cut_long_words(data, np.append(starts[opens_word], len(data)))
-        line_of = np.repeat(line_of[opens_word], n_parts)
-
-        follows_stop = np.roll(np.isin(data[offsets[1:] - 1], list(b".!?")), 1)
-        firsts = np.flatnonzero(follows_stop | (np.diff(line_of, prepend=-1) > 0))
-        firsts = np.flatnonzero(ranges(0, np.diff(firsts, append=len(line_of))) % MAX_SENTENCE_WORDS == 0)
-        text_of = pc.list_parent_indices(lines).to_numpy()[line_of[firsts]]
-
-        raw = cut_strings(data, offsets).dictionary_encode()
-        bare = pc.replace_substring_regex(raw.dictionary, r"[^\pL\pN]+", "").dictionary_encode()
-        codes = bare.indices.to_numpy()[raw.indices.to_numpy()]
-        return cls(bare.dictionary, codes, np.diff(firsts, append=len(codes)), np.bincount(text_of, minlength=len(texts)))
+# A toxic text is represented by one of every ten sentences, but by one at least and three at most.
+_SENTENCES_PER_WITNESS = 10
+_MAX_WITNESSES = 3
+# The weight of a toxic sentence's copy that has a character inserted into its worst word.
+_DISGUISE_WEIGHT = 0.75
+# Added to a text's length, so that one doubtful sentence does not make a short text look dense.
+_PRIOR_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -75,12 +42,22 @@ class SentenceSvm:
     coefficients: np.ndarray
     bias: float
 
-    def margins(self, sentences: Sentences) -> np.ndarray:
-        values = self._word_values(sentences.vocabulary).to_numpy()
-        return reduce_groups(values[sentences.codes], sentences.n_words) + self.bias
+    def word_values(self, sentences: Sentences) -> np.ndarray:
+        return self._memo(sentences.vocabulary).to_numpy()[sentences.codes]
+
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have words, and for those a 1, the highest margin and the density of toxic sentences."""
+        sentences = Sentences.of(texts)
+        margins = reduce_groups(self.word_values(sentences), sentences.n_words) + self.bias
+        n_sentences = sentences.n_sentences[sentences.n_sentences > 0]
+        # Clean sentences lie near -1, so a sentence starts to count a little above that.
+        n_toxic = reduce_groups(np.clip(margins + 0.8, 0, 1), n_sentences)
+        density = np.log1p(100 * n_toxic / (reduce_groups(sentences.n_words, n_sentences) + _PRIOR_WORDS))
+        highest = np.clip(reduce_groups(margins, n_sentences, np.maximum), -1, 1)
+        return sentences.n_sentences > 0, np.column_stack([np.ones(len(highest)), highest, density])
 
     @cached_property
-    def _word_values(self) -> WordMemo:
+    def _memo(self) -> WordMemo:
         return WordMemo(lambda words: pa.array(self.landmarks.combine(words, self.coefficients)))
 
 
@@ -96,28 +73,28 @@ class ToxicityModel:
         return map_texts(text, self._score, "double", _SLICE_BYTES)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        sentences = Sentences.of(texts)
+        has_words, evidence = self.svm().evidence(texts)
         scores = np.zeros(len(texts))
-        evidence = _evidence(sentences, self.svm().margins(sentences))
-        scores[sentences.n_sentences > 0] = sigmoid((evidence * self.calibration).sum(axis=1))
+        scores[has_words] = sigmoid((evidence * self.calibration).sum(axis=1))
         return pa.array(scores)
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    rows_per_class: int = 2500,
+    rows_per_class: int = 2000,
     n_landmarks: int = 512,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 1.0,
+    cost: float = 0.1,
     passes: int = 3,
 ) -> ToxicityModel:
     """Learn from the `text` of the `documents` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     The sample is bounded: of each class, the `rows_per_class` ids with the lowest hashes. A text may be one
     sentence or many. All sentences of a clean text are clean, while a toxic text is represented by its worst
-    one (Andrews et al., "Support vector machines for multiple-instance learning", 2002). So each of the
-    `passes` has Spark find every text's worst sentence, and refits on those and on earlier clean ones.
+    ones (Andrews et al., "Support vector machines for multiple-instance learning", 2002). So each of the
+    `passes` has Spark find every text's worst sentences, and refits on those, on disguised copies of the
+    toxic ones, and on the clean ones that were hard before.
 
     Rows with a null id or label and texts without words teach nothing. Repeated ids and texts count once, as
     toxic if any label says so, and other columns are ignored. If a class has no text, all texts score alike.
@@ -126,18 +103,16 @@ def fit_toxicity(
     sample, class_sizes = _draw_sample(documents, labels, rows_per_class)
     svm = _first_guess(_word_counts(sample), n_landmarks, kernel)
     whitening = svm.landmarks.whitening()
-    clean_rows = np.empty((0, whitening.shape[1]))
+    hard_clean = np.empty((0, whitening.shape[1] + 1))
     for _ in range(passes):
-        toxic, similarities, _ = _worst_sentences(sample, svm)
-        features = similarities @ whitening
-        rows = np.vstack([features[toxic], np.unique(np.vstack([clean_rows, features[~toxic]]), axis=0)])
-        positive = np.arange(len(rows)) < toxic.sum()
-        weights = fit_svm(np.column_stack([rows, np.ones(len(rows))]), positive, np.full(len(rows), cost))
+        shares, similarities = _examples(sample, svm)
+        rows = np.vstack([np.pad(similarities @ whitening, [(0, 0), (0, 1)], constant_values=1), hard_clean])
+        shares = np.append(shares, np.full(len(hard_clean), -1))
+        weights = fit_svm(rows, shares > 0, cost * np.abs(shares))
         svm = SentenceSvm(svm.landmarks, whitening @ weights[:-1], weights[-1])
-        clean_rows = rows[~positive & (rows @ weights[:-1] + weights[-1] > -1)]
-
-    toxic, _, evidence = _worst_sentences(sample, svm)
-    return ToxicityModel(shipped(spark, svm), _calibrate(evidence, toxic, class_sizes))
+        hard_clean = rows[(shares < 0) & (rows @ weights > -1)]
+    fitted = shipped(spark, svm)
+    return ToxicityModel(fitted, _calibrate(sample, fitted, class_sizes))
 
 
 def _draw_sample(documents: DataFrame, labels: DataFrame, rows_per_class: int) -> tuple[DataFrame, np.ndarray]:
@@ -178,7 +153,7 @@ def _first_guess(counts: DataFrame, n_landmarks: int, kernel: SubsequenceKernel)
     n = F.col("n_toxic") + F.col("n_clean")
     # The log-likelihood ratio of "nine times the usual odds of a toxic text" against "the usual odds".
     leaning = counts.withColumn("leaning", F.col("n_toxic") * np.log(9) - n * np.log(1 + 8 * share))
-    n_suspects = n_landmarks - int(n_landmarks * _LOOKALIKES)
+    n_suspects = n_landmarks // 2
     suspects = leaning.where(F.col("leaning") > 0).orderBy(F.desc("leaning"), "word").take(n_suspects)
     common = leaning.where(F.col("leaning") <= 0).orderBy(F.desc("n_clean"), "word").limit(_COMMON_WORDS).toArrow()
 
@@ -189,53 +164,59 @@ def _first_guess(counts: DataFrame, n_landmarks: int, kernel: SubsequenceKernel)
     return SentenceSvm(Landmarks(words + lookalikes, kernel), np.append(strengths, np.zeros(len(lookalikes))), 0.0)
 
 
-def _worst_sentences(sample: DataFrame, svm: SentenceSvm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text with words: its label, its worst sentence's kernel with the landmarks, and its evidence."""
-    current = shipped(sample.sparkSession, svm)
+def _examples(sample: DataFrame, svm: SentenceSvm) -> tuple[np.ndarray, np.ndarray]:
+    """The sentences to fit on: their weights, negative if clean, and their kernel with the landmarks."""
+    current, n_landmarks = shipped(sample.sparkSession, svm), len(svm.landmarks.words)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sentences = Sentences.of(batch["text"])
-            margins = current().margins(sentences)
-            worst = group_argmax(margins, sentences.n_sentences)
-            similarities = [np.empty((0, len(current().landmarks.words)))]
-            for some in np.array_split(worst, len(worst) // 128 + 1):
-                codes = sentences.codes[ranges(starts_of(sentences.n_words)[some], sentences.n_words[some])]
-                by_word = current().landmarks.similarities(sentences.vocabulary.take(codes))
-                similarities.append(reduce_groups(by_word, sentences.n_words[some]))
-            values = np.hstack([np.vstack(similarities), _evidence(sentences, margins)]).astype(np.float32)
-            rows = batch.drop_columns("text").filter(sentences.n_sentences > 0)
-            yield rows.append_column("values", as_lists(values.ravel(), np.full(len(values), values.shape[1])))
-
-    found = sample.withColumn("order", F.xxhash64("text")).mapInArrow(find, "toxic boolean, order long, values array<float>")
-    table, n_landmarks = found.toArrow().sort_by("order"), len(svm.landmarks.words)
-    values = pc.list_flatten(table["values"]).to_numpy().reshape(len(table), n_landmarks + 3)
-    return table["toxic"].to_numpy(), values[:, :n_landmarks], values[:, n_landmarks:].astype(float)
-
-
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text with words: a 1, its highest margin, and the log of its toxic sentences per 100 words."""
-    n_sentences = sentences.n_sentences[sentences.n_sentences > 0]
-    n_toxic = reduce_groups(np.clip(margins + 0.5, 0, 1), n_sentences)
-    density = np.log1p(100 * n_toxic / (reduce_groups(sentences.n_words, n_sentences) + 50))
-    highest = np.clip(reduce_groups(margins, n_sentences, np.maximum), -2, 2)
-    return np.column_stack([np.ones(len(highest)), highest, density])
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+            for share, similarities in _worst_sentences(current(), batch["text"], np.asarray(batch["toxic"])):
+                values = as_lists(similarities.astype(np.float32).ravel(), np.full(len(share), n_landmarks))
+                yield pa.record_batch({"share": share, "values": values})
+
+    found = sample.mapInArrow(find, "share double, values array<float>")
+    table = found.withColumn("order", F.xxhash64("share", "values")).toArrow().sort_by("order")
+    return table["share"].to_numpy(), pc.list_flatten(table["values"]).to_numpy().reshape(len(table), n_landmarks)
+
+
+def _worst_sentences(svm: SentenceSvm, texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    sentences = Sentences.of(texts)
+    values, owners = svm.word_values(sentences), owners_of(sentences.n_sentences)
+    n_wanted = np.clip(toxic * sentences.n_sentences // _SENTENCES_PER_WITNESS, 1, _MAX_WITNESSES)
+    worst_first = np.lexsort((-reduce_groups(values, sentences.n_words), owners))
+    chosen = worst_first[ranges(0, sentences.n_sentences) < n_wanted[owners]]
+    for some in np.array_split(chosen, len(chosen) // 128 + 1):
+        n_words, is_toxic = sentences.n_words[some], toxic[owners[some]]
+        places = ranges(starts_of(sentences.n_words)[some], n_words)
+        words = sentences.vocabulary.take(sentences.codes[places])
+        by_word = svm.landmarks.similarities(words)
+        by_sentence = reduce_groups(by_word, n_words)
+        yield np.where(is_toxic, 1.0, -1.0), by_sentence
+
+        insults = group_argmax(values[places], n_words)[is_toxic]
+        spellings = map(_disguise, words.take(insults).to_pylist(), n_words[is_toxic])
+        disguised = svm.landmarks.similarities(pa.array(spellings, pa.string()))
+        yield np.full(len(insults), _DISGUISE_WEIGHT), by_sentence[is_toxic] - by_word[insults] + disguised
+
+
+def _disguise(word: str, draw: int) -> str:
+    """The word with an inserted character, which stands for any since no landmark has it."""
+    place = 1 + draw % max(1, len(word) - 1)
+    return f"{word[:place]}*{word[place:]}"
+
+
+def _calibrate(sample: DataFrame, svm: Callable[[], SentenceSvm], class_sizes: np.ndarray) -> np.ndarray:
     """Logistic weights for the evidence, with each class weighted back to its share of the labels."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _SLICE_BYTES):
+            has_words, evidence = svm().evidence(batch["text"])
+            rows = np.column_stack([np.asarray(batch["toxic"])[has_words], evidence])
+            yield pa.record_batch({"row": as_lists(rows.ravel(), np.full(len(rows), rows.shape[1]))})
+
+    rows = np.array(sorted(sample.mapInArrow(gather, "row array<double>").collect())).reshape(-1, 4)
+    toxic = rows[:, 0].astype(int)
     drawn = np.bincount(toxic, minlength=2)
     if not drawn.all():
         return np.array([np.log((drawn[1] + 1) / (drawn[0] + 2)), 0, 0])
-    costs = class_sizes / class_sizes.sum() * len(toxic) / drawn
-    return fit_logistic(evidence, toxic.astype(float), costs[toxic.astype(int)])
-
-
-def _cut_long_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add offsets so that no word exceeds `MAX_WORD_CHARS`. Also returns the parts that each word now has."""
-    n_parts, cuts = np.ones(len(offsets) - 1, int), [offsets]
-    for word in np.flatnonzero(np.diff(offsets) > MAX_WORD_CHARS):
-        chars = offsets[word] + np.flatnonzero(data[offsets[word] : offsets[word + 1]] & 0xC0 != 0x80)
-        cuts.append(chars[MAX_WORD_CHARS::MAX_WORD_CHARS])
-        n_parts[word] += len(cuts[-1])
-    return np.sort(np.concatenate(cuts), kind="stable"), n_parts
+    return fit_logistic(rows[:, 1:], rows[:, 0], (class_sizes / class_sizes.sum() * len(toxic) / drawn)[toxic])

@@ -8,10 +8,12 @@ import pytest
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_review_files
 from tonescale.cli import main
+from tonescale.operators.rejects import check_lines
 from tonescale.plans import ingestion
 from tonescale.plans.common_sql import IS_COMPLETE, RECORDS
 from tonescale.plans.exploration import balanced_sample
-from tonescale.sources.review_csv import null_cut_fields, read_reviews
+from tonescale.sources.review_csv import Dialect, read_lines, read_reviews
+from tonescale.streaming.feeds import ingest_csv_files
 
 # Made-up lines, most of them broken on purpose.
 LINES = {
@@ -25,13 +27,46 @@ LINES = {
     '2,t,"cut, off': (2, "t", "cut, off"),
     '2,t,"': (2, "t", None),
     "Sentiment,Title,Text": (None, "Title", "Text"),
-    "1,many,commas" + ",x" * 30_000: (1, "many", "commas"),
+    "1,many,commas" + ",x" * 140_000: (1, "many", "commas"),
+    '2,t,"\\""': (2, "t", '"'),
+    '2,t,"\\"': (2, "t", '"'),
+    '2,four,"\\"",extra': (2, "four", '"'),
+    '2,"': (2, None, None),
+    "２,wide,digit": (None, "wide", "digit"),
+    '"+2",quoted,code': (2, "quoted", "code"),
+    "2147483648,too,large": (None, "too", "large"),
+    '1,long,"' + 'a,\\"' * 50_000 + '"': (1, "long", 'a,"' * 50_000),
+    '1,"line separator","\u0085"': (1, "line separator", "\u0085"),
 }
 
 
 def test_the_first_line_is_skipped_and_bad_fields_become_null(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text("\n".join(["2,first,line", "", *LINES]))
-    assert null_cut_fields(read_reviews(spark, str(tmp_path))).collect() == list(LINES.values())
+    assert read_reviews(spark, str(tmp_path)).collect() == list(LINES.values())
+
+
+def test_the_stream_and_the_audit_read_lines_like_the_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "reviews.csv").write_text("\n".join(["header", *LINES]))
+    audited = check_lines(read_lines(spark, str(landing)))
+    assert audited.select("sentiment", "title", "text").collect() == list(LINES.values())
+    ingest_csv_files(spark, str(landing), str(tmp_path))
+    complete = sorted(record for record in LINES.values() if None not in record)
+    assert rows_of(spark.read.parquet(str(tmp_path / "records"))) == complete
+
+
+@pytest.mark.parametrize(
+    ("dialect", "content", "records"),
+    [
+        (Dialect(escape='"'), 'S,T,T\n2,"a ""b"", c","d\\"\n1,t,""""', [(2, 'a "b", c', "d\\"), (1, "t", '"')]),
+        (Dialect(header=False), "2,a,b\r\n1,c,d", [(2, "a", "b"), (1, "c", "d")]),
+        (Dialect(multi_line=True), 'S,T,T\n2,a,"b\nc"\n２,d,e', [(2, "a", "b\nc"), (None, "d", "e")]),
+    ],
+)
+def test_other_dialects(spark, tmp_path, dialect, content, records):
+    (tmp_path / "reviews.csv").write_bytes(content.encode())
+    assert read_reviews(spark, str(tmp_path), dialect).collect() == records
 
 
 @pytest.mark.parametrize("data", ["typical_data", "odd_data"])

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tonescale.functions.labels import class_name
 from tonescale.operators.corpus import REVIEW_FIELDS
-from tonescale.sources.review_csv import null_cut_fields, parse_lines
+from tonescale.sources.review_csv import Dialect, parse_lines
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Parse `(file_id, line_no, line)` rows, adding `is_record` and the names of the `null_fields`.
 
     A file's first line and blank lines are not records.
     """
     null_fields = (F.when(F.col(field).isNull(), field) for field in REVIEW_FIELDS)
-    return null_cut_fields(parse_lines(lines)).withColumns(
+    return parse_lines(lines, dialect).withColumns(
         {
             "is_record": ~F.col("line_no").eqNullSafe(1) & F.col("line").rlike(r"[^\x00-\x20]"),
             "null_fields": F.array_compact(F.array(*null_fields)),

@@ -8,25 +8,25 @@ from tonescale.execution import new_folder, spread
 from tonescale.functions.splits import SPLITS
 from tonescale.operators import corpus, rejects
 from tonescale.sources import review_csv, split_store
+from tonescale.sources.review_csv import EXPORTS, Dialect
 from tonescale.sources.tables import read_stop_words, read_table, write_table
 
 
 def merge_exports(spark: SparkSession, export_paths: str | list[str], output_dir: str) -> DataFrame:
     """Combine supplier exports into the CSV data set `merged_csv`, and return it as read back."""
     csv_path = f"{output_dir}/merged_csv"
-    review_csv.write_reviews(review_csv.read_exports(spark, export_paths), csv_path)
+    review_csv.write_reviews(review_csv.read_reviews(spark, export_paths, EXPORTS), csv_path)
     return review_csv.read_reviews(spark, csv_path)
 
 
-def read_complete_records(spark: SparkSession, csv_path: str) -> DataFrame:
+def read_complete_records(spark: SparkSession, csv_path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Read review CSV files and keep the records that have all three fields."""
-    records = review_csv.read_reviews(spark, csv_path)
-    return corpus.drop_incomplete(review_csv.null_cut_fields(records))
+    return corpus.drop_incomplete(review_csv.read_reviews(spark, csv_path, dialect))
 
 
-def audit_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+def audit_lines(lines: DataFrame, output_dir: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Write the lines of incomplete records to `quarantine`, and count them per file and cause."""
-    checked = rejects.check_lines(lines)
+    checked = rejects.check_lines(lines, dialect)
     write_table(rejects.rejected_lines(checked), f"{output_dir}/quarantine")
     return rejects.reject_counts(checked)
 

@@ -1,71 +1,80 @@
-"""Review CSV files, in two dialects that both hold sentiment, title and text.
+"""Review CSV files, which hold sentiment, title and text.
 
 The application's own files have a header and one record per line, and escape quotes with a
 backslash. Supplier exports have no header, double their quotes and may break lines inside a field.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tonescale.sources.tables import file_stream
 
 REVIEW_SCHEMA = "sentiment int, title string, text string"
 HEADER = ("Sentiment", "Title", "Text")
 
-# Unreadable fields become null. The parser fails a whole job on a line with more fields than
-# maxColumns, which a long unquoted text full of commas can reach at the default.
-_LENIENT = {"mode": "PERMISSIVE", "maxColumns": str(1 << 17)}
-_HEADED_FILES = {**_LENIENT, "header": True, "recursiveFileLookup": True}
+_INTEGER = "[+-]?[0-9]++"
+# What may stand between a field's quotes, for each escape character.
+_QUOTED = {"\\": r'(?:[^"\\]++|\\.?)*+', '"': r'(?:[^"]++|"")*+'}
+# Only Spark's parser can tell where a record of several lines ends, and it needs room for all fields.
+_MULTI_LINE_FIELDS = 1 << 17
 
 
-def read_reviews(spark: SparkSession, path: str | list[str], **dialect: str | bool) -> DataFrame:
-    """All records under `path`, skipping each file's first line; bad or empty fields are null.
+@dataclass(frozen=True)
+class Dialect:
+    """What escapes a quote, whether fields may hold line breaks, and whether files open with a header.
 
-    `dialect` may override options of Spark's CSV reader, such as `escape`, `multiLine` or `header`.
+    A `multi_line` file cannot be split, so each is read by one task.
     """
-    return spark.read.schema(REVIEW_SCHEMA).options(**_HEADED_FILES | dialect).csv(path)
 
+    escape: str = "\\"
+    multi_line: bool = False
+    header: bool = True
 
-def stream_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """The records of `read_reviews`, as a stream of the files that land under `path`."""
-    return file_stream(spark, REVIEW_SCHEMA).options(**_HEADED_FILES).csv(path)
+    def __post_init__(self) -> None:
+        if self.escape not in _QUOTED:
+            raise ValueError("The escape character must be a backslash or a double quote.")
 
 
-def read_exports(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """All records of supplier export files."""
-    # Left to guess the line separator, the parser may pick a carriage return from inside a field.
-    return read_reviews(spark, path, header=False, multiLine=True, escape='"', lineSep="\n")
+EXPORTS = Dialect(escape='"', multi_line=True, header=False)
+
+
+def read_reviews(spark: SparkSession, path: str | list[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """All records under `path`. Bad, empty and missing fields are null, and further fields are ignored."""
+    return _records(spark.read, path, dialect)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_reviews(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """The records of `read_reviews`, as a stream of the files that land under `path`."""
+    return _records(file_stream(spark, REVIEW_SCHEMA), path, dialect)
+
+
+def read_lines(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """The unparsed `line` of each record of `read_reviews`, with its file's path as `file_id`.
 
     Files are read in independent pieces, so `line_no` is unknown.
     """
-    # No line holds a carriage return, so each is one field.
-    unsplit = {"sep": "\r", "quote": ""}
-    lines = spark.read.schema("line string").options(**_HEADED_FILES).csv(path, **unsplit)
+    if dialect.multi_line:
+        raise ValueError("Records that span lines cannot be read line by line.")
+    lines = _lines(spark.read, path, dialect)
     return lines.selectExpr("_metadata.file_path AS file_id", "bigint(NULL) AS line_no", "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the fields that `read_reviews` finds in each row's `line`."""
-    # Behind a generator, a line is parsed once; a plain struct is parsed again for each filter on it.
-    return lines.select("*", F.inline(F.array(F.from_csv("line", REVIEW_SCHEMA, _LENIENT))))
-
+def parse_lines(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Add the three fields of each row's `line`.
 
-def null_cut_fields(records: DataFrame) -> DataFrame:
-    """Make a last field null that holds a lone quote.
-
-    That is how the parser returns the empty field of a line cut off right after an opening quote.
+    The parser gets just those three, so no line is too wide for it. It is also spared a last field that
+    was cut off right after its opening quote, which it would return as one quote.
     """
-    title, text = F.col("title"), F.col("text")
-    return records.withColumns(
-        {
-            "title": F.when((title != '"') | text.isNotNull(), title),
-            "text": F.when(text != '"', text),
-        }
-    )
+    field = f'(?:"{_QUOTED[dialect.escape]})?+[^,]*+'
+    declared = F.regexp_extract("line", rf'(?s)^{field}(?:,(?!"\z){field}){{0,2}}', 0)
+    record = F.from_csv(declared, REVIEW_SCHEMA, {"mode": "PERMISSIVE", "escape": dialect.escape})
+    is_plain_integer = F.col("line").rlike(rf'^(?:{_INTEGER}(?:,|\z)|"{_INTEGER}(?:",|"?\z))')
+    # Behind a generator, a line is parsed once; a plain struct is parsed again for each filter on it.
+    parsed = lines.select("*", F.inline(F.array(record)))
+    return parsed.withColumn("sentiment", F.when(is_plain_integer, F.col("sentiment")))
 
 
 def write_reviews(reviews: DataFrame, path: str) -> None:
@@ -76,5 +85,22 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
     )
 
 
+def _records(reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect) -> DataFrame:
+    if not dialect.multi_line:
+        return parse_lines(_lines(reader, path, dialect), dialect).drop("line")
+    reader = reader.schema("sentiment string, title string, text string").options(
+        header=dialect.header, recursiveFileLookup=True, mode="PERMISSIVE", maxColumns=_MULTI_LINE_FIELDS
+    )
+    # Left to guess the line separator, the parser may pick a carriage return from inside a field.
+    fields = reader.csv(path, escape=dialect.escape, multiLine=True, lineSep="\n")
+    return fields.withColumn("sentiment", F.regexp_extract("sentiment", rf"^{_INTEGER}\z", 0).try_cast("int"))
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect) -> DataFrame:
+    # Unlike the text reader, this one can skip headers. No line holds a carriage return, so each is one field.
+    reader = reader.schema("line string").options(header=dialect.header, recursiveFileLookup=True)
+    return reader.csv(path, sep="\r", quote="")
+
+
 def _one_line(field: str) -> Column:
     return F.regexp_replace(field, "\r\n|[\r\n]", " ")

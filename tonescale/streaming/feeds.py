@@ -12,17 +12,19 @@ from tonescale.functions.splits import in_split
 from tonescale.models.linear import LinearModel
 from tonescale.operators import corpus, features, metrics, words
 from tonescale.operators.copies import drop_copies
-from tonescale.sources.review_csv import null_cut_fields, stream_reviews
+from tonescale.sources.review_csv import Dialect, stream_reviews
 from tonescale.sources.tables import file_stream, read_stop_words, read_table, stream_table
 from tonescale.streaming.sinks import append_rows, update_counts
 
 
-def ingest_csv_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def ingest_csv_files(
+    spark: SparkSession, csv_path: str, output_dir: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Append the complete records of newly landed CSV files to the table `records`.
 
     Returns the table's records and characters per sentiment code, to reconcile with the sender.
     """
-    complete = corpus.drop_incomplete(null_cut_fields(stream_reviews(spark, csv_path)))
+    complete = corpus.drop_incomplete(stream_reviews(spark, csv_path, dialect))
     return append_rows(complete, f"{output_dir}/records").groupBy("sentiment").agg(
         F.count("*").alias("n"),
         F.sum(F.length("title")).alias("title_chars"),

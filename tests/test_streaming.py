@@ -19,9 +19,9 @@ from tonescale.operators.features import TermStatistics, count_buckets, hash_tex
 from tonescale.plans.ingestion import prepared_corpus, read_complete_records
 from tonescale.plans.training_sql import NAIVE_BAYES_PARAMETERS
 from tonescale.sources import files
-from tonescale.sources.merged_table import MergedTable
 from tonescale.sources.tables import stream_table
 from tonescale.streaming import deliveries, deliveries_sql, feeds, feeds_sql
+from tonescale.streaming.sinks import count_table
 
 FEEDS = {
     "stream_daily_class_counts": "reviews",
@@ -91,7 +91,7 @@ def test_landing_csv_files_are_ingested_exactly_once(spark, odd_data, tmp_path):
 def test_naive_bayes_can_be_refitted_from_the_streamed_counts(spark, odd_data, tmp_path):
     feeds.stream_feature_statistics(spark, odd_data, str(tmp_path))
     schema = "bucket int, doc_freq bigint, tf_negative bigint, tf_positive bigint"
-    counts = MergedTable(spark, str(tmp_path / "bucket_counts"), schema).read()
+    counts = count_table(spark, str(tmp_path / "bucket_counts"), schema, ["bucket"]).read()
     model = NaiveBayesModel(TermStatistics.from_counts(counts.toArrow()))
     assert_same_rows(model.to_table(spark), run_sql(NAIVE_BAYES_PARAMETERS, odd_data))
 
@@ -110,7 +110,7 @@ def test_later_quarters_are_merged_into_the_stored_counts(spark, odd_data, arriv
 
 
 def test_a_delivery_counts_once_through_failures_and_repeats(spark, tmp_path, monkeypatch):
-    table = MergedTable(spark, str(tmp_path), deliveries.WORD_TABLE_SCHEMA)
+    table = deliveries.word_table(spark, str(tmp_path))
     counts = small_table(spark, [("Positive", "good", 2)], "class_name string, word string, n bigint")
     first, second = datetime.date(2022, 1, 1), datetime.date(2022, 4, 1)
     deliveries.merge_delivery(table, counts, first)
@@ -129,3 +129,46 @@ def test_a_delivery_counts_once_through_failures_and_repeats(spark, tmp_path, mo
     for delivery in (second, second, first):
         deliveries.merge_delivery(table, counts, delivery)
     assert table.read().collect() == [("Positive", "good", 4, first, second)]
+
+
+def deliver(data_dir: Path, month: int | None) -> None:
+    """Add a file of one made-up review to the feed."""
+    received_at = month and datetime.datetime(2022, month, 5)
+    review = {"review_id": month, "sentiment": 2, "title": "good", "text": "good", "received_at": received_at}
+    add_file(data_dir, "reviews", [review | {"posted_at": received_at}])
+
+
+def test_a_quarter_may_arrive_in_parts_and_old_files_are_not_opened_again(spark, arriving, tmp_path):
+    quarter = datetime.date(2022, 1, 1)
+    for n_reviews, month in enumerate((1, 2, None), start=1):
+        deliver(arriving, month)
+        for _ in range(2):
+            table = deliveries.incremental_word_counts(spark, str(arriving), str(tmp_path / "output"))
+            assert table.collect() == [("Positive", "good", 2 * n_reviews, quarter, quarter)]
+            for file in (arriving / "reviews.parquet").iterdir():
+                file.write_text("Corrupted on purpose: reading this file again would fail.")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(deliveries.incremental_word_counts, "word_counts"), (feeds.stream_daily_class_counts, "daily_class_counts")],
+)
+def test_a_table_without_its_checkpoint_or_the_reverse_is_refused(spark, arriving, tmp_path, job, table):
+    deliver(arriving, 1)
+    job(spark, str(arriving), str(tmp_path / "whole"))
+    deliver(arriving, 2)
+    for survivor in (table, f"{table}_checkpoint"):
+        shutil.copytree(tmp_path / "whole" / survivor, tmp_path / f"only_{survivor}" / survivor)
+        with pytest.raises(Exception, match="does not belong to the checkpoint"):
+            job(spark, str(arriving), str(tmp_path / f"only_{survivor}"))
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = count_table(spark, str(tmp_path), "key bigint, n bigint", ["key"])
+    table.add("load", spark.range(50_000).selectExpr("id AS key", "1L AS n"))
+    for n in range(2, 14):
+        table.add(f"update-{n}", small_table(spark, [(n % 2, n)], table.schema))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 50_000 + 12 + 2
+    assert len(table.obsolete_folders()) == 10
+    assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 49_998), (12, 1), (13, 1)]

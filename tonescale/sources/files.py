@@ -27,10 +27,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of entries in a folder, 0 if it does not exist."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
     file_system, path = resolve(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+    return file_system.getContentSummary(path).getLength()
 
 
 def names_starting(spark: SparkSession, folder: str, prefix: str) -> list[str]:

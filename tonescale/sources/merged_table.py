@@ -1,55 +1,100 @@
-"""A Parquet table that takes each named change exactly once."""
+"""A Parquet table that takes each named change exactly once, at a cost in proportion to the change."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonescale.execution import small_table
 from tonescale.sources import files
 
-_KEPT_COPIES = 3
+_PARTS_PER_COMPACTION = 10
+
+
+class Part(NamedTuple):
+    """The changes numbered from `first` up to `end`. `change` names a single one and is empty otherwise."""
+
+    first: int
+    end: int
+    change: str
+
+    @classmethod
+    def parse(cls, name: str) -> "Part":
+        first, end, change = name.removeprefix("part-").split("-", 2)
+        return cls(int(first), int(end), change)
+
+    @property
+    def name(self) -> str:
+        return f"part-{self.first}-{self.end}-{self.change}"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that one writer updates by merging changes into it.
+    """A table that one writer updates by adding changes, which are merged when it is read.
 
-    A merge writes the next copy of the table beside the current one and then records the change
-    with a marker file. The number of markers tells which copy is current, so a merge that stops
-    halfway is invisible and can be repeated. Copies are reused in turn, which bounds storage and
-    gives a reader two merges' time to finish.
+    `combine` merges rows, and must give the same result if some of them were merged before. Each change
+    is written as a part of its own and then recorded with a marker file, so one that stops halfway is
+    invisible and can be repeated. Parts of like size are compacted ten or more at a time, so a row is
+    rewritten a logarithmic number of times. Compacted parts stay for readers that still use them.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """The table after the last finished merge; empty before the first."""
-        return self._read_version(self._version())
-
-    def has_merged(self, change: str) -> bool:
-        """Whether the change of this name is already part of the table."""
-        return files.exists(self.spark, f"{self.path}/_merged/{change}")
+        """The table after the last finished change; empty before the first."""
+        return self._merged(_live(self._parts()))
 
-    def merge(self, change: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the table by `combine(table)`, or return False if `change` was merged before."""
-        if self.has_merged(change):
+    def add(self, change: str, rows: DataFrame) -> bool:
+        """Merge `rows` into the table, or return False if it has a change of this name already."""
+        parts = self._parts()
+        if any(part.change == change for part in parts):
             return False
-        version = self._version()
-        merged = combine(self._read_version(version))
-        merged.write.mode("overwrite").parquet(self._copy(version + 1))
-        files.touch(self.spark, f"{self.path}/_merged/{change}")
+        number = max((part.end for part in parts), default=0)
+        added = Part(number, number + 1, change)
+        self._commit(added, self.combine(rows))
+        self._compact([*_live(parts), added])
         return True
 
-    def _version(self) -> int:
-        return files.count_entries(self.spark, f"{self.path}/_merged")
+    def obsolete_folders(self) -> list[str]:
+        """The folders of compacted parts, which may be deleted once earlier readers have finished."""
+        parts = self._parts()
+        return [self._folder(part) for part in sorted(set(parts) - set(_live(parts)))]
 
-    def _copy(self, version: int) -> str:
-        return f"{self.path}/copy-{version % _KEPT_COPIES}"
+    def _compact(self, live: list[Part]) -> None:
+        """Merge from the oldest part on that is at most twice as large as all after it."""
+        if len(live) < _PARTS_PER_COMPACTION:
+            return
+        sizes = [files.total_bytes(self.spark, self._folder(part)) for part in live]
+        for start in range(len(live) - _PARTS_PER_COMPACTION + 1):
+            if sizes[start] <= 2 * sum(sizes[start + 1 :]):
+                self._commit(Part(live[start].first, live[-1].end, ""), self._merged(live[start:]))
+                return
 
-    def _read_version(self, version: int) -> DataFrame:
-        if version == 0:
+    def _commit(self, part: Part, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(part))
+        files.touch(self.spark, f"{self.path}/_committed/{part.name}")
+
+    def _merged(self, parts: list[Part]) -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._copy(version))
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        return self.combine(rows) if len(parts) > 1 else rows
+
+    def _parts(self) -> list[Part]:
+        return [Part.parse(name) for name in files.names_starting(self.spark, f"{self.path}/_committed", "part-")]
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/{part.name}"
+
+
+def _live(parts: list[Part]) -> list[Part]:
+    """The parts that no compacted one covers, oldest first."""
+    live: list[Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.end)):
+        if not live or part.first == live[-1].end:
+            live.append(part)
+    return live

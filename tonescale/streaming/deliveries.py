@@ -9,48 +9,57 @@ from tonescale.execution import materialize, new_folder, spread
 from tonescale.operators.corpus import classed_reviews
 from tonescale.operators.words import word_counts
 from tonescale.sources.merged_table import MergedTable
-from tonescale.sources.tables import read_stop_words, read_table
+from tonescale.sources.tables import read_stop_words, stream_table
+from tonescale.streaming.sinks import for_each_batch
 
 WORD_TABLE_SCHEMA = (
     "class_name string, word string, n bigint, first_delivery date, last_delivery date"
 )
 
 
-def merge_delivery(table: MergedTable, counts: DataFrame, delivery: datetime.date) -> None:
-    """Upsert one delivery's `(class_name, word, n)` rows. Offering it again changes nothing."""
-    day = F.lit(delivery)
-    added = counts.select(
-        "class_name", "word", "n", day.alias("first_delivery"), day.alias("last_delivery")
-    )
+def word_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored counts per class and word, with the first and last delivery that added to each."""
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(added).groupBy("class_name", "word").agg(
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("class_name", "word").agg(
             F.sum("n").alias("n"),
             F.min("first_delivery").alias("first_delivery"),
             F.max("last_delivery").alias("last_delivery"),
         )
 
-    table.merge(delivery.isoformat(), upsert)
+    return MergedTable(spark, path, WORD_TABLE_SCHEMA, combine)
+
+
+def merge_delivery(
+    table: MergedTable, counts: DataFrame, delivery: datetime.date | None, instalment: int = 0
+) -> None:
+    """Upsert one instalment of a delivery's `(class_name, word, n)`. Offering it again changes nothing."""
+    day = F.lit(delivery).cast("date")
+    added = counts.select(
+        "class_name", "word", "n", day.alias("first_delivery"), day.alias("last_delivery")
+    )
+    table.add(f"{delivery}-{instalment}", added)
 
 
 def incremental_word_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored word counts in time order, one delivery per calendar quarter.
+    """Merge the feed's new files into the stored word counts, one delivery per calendar quarter.
 
-    A quarter is merged once, so it should be complete when it first appears in the feed. Only the
-    quarters that the table lacks are counted, all in one pass.
+    The checkpoint records which files were consumed, so a later run opens only new ones, and a quarter
+    may arrive in any number of instalments. A file must not change once it is in the feed.
     """
-    output_dir = output_dir or new_folder(spark, "word-counts")
-    table = MergedTable(spark, f"{output_dir}/word_counts", WORD_TABLE_SCHEMA)
-    quarter = F.trunc(F.to_date("received_at"), "quarter")
-    reviews = read_table(spark, data_dir, "reviews").withColumn("delivery", quarter)
-    offered = (row.delivery for row in reviews.select("delivery").distinct().collect())
-    pending = sorted(delivery for delivery in offered if not table.has_merged(delivery))
-    if pending:
-        new_reviews = spread(classed_reviews(reviews.where(F.col("delivery").isin(pending))))
-        by, stop_words = ["delivery", "class_name"], read_stop_words(spark, data_dir)
-        counts = materialize(word_counts(new_reviews, by, stop_words), "delivery-counts")
-        for delivery in pending:
-            merge_delivery(table, counts.where(F.col("delivery") == delivery), delivery)
+    table = word_table(spark, f"{output_dir or new_folder(spark, 'word-counts')}/word_counts")
+    stop_words, delivery = read_stop_words(spark, data_dir), F.col("delivery")
+
+    def merge_batch(reviews: DataFrame, batch_id: int) -> None:
+        counts = word_counts(spread(reviews), ["delivery", "class_name"], stop_words)
+        counts = materialize(counts, "delivery-counts")
+        for (quarter,) in counts.select(delivery).distinct().orderBy(delivery).collect():
+            merge_delivery(table, counts.where(delivery.eqNullSafe(quarter)), quarter, batch_id)
+
+    feed = classed_reviews(stream_table(spark, data_dir, "reviews")).select(
+        F.trunc(F.to_date("received_at"), "quarter").alias("delivery"), "class_name", "title", "text"
+    )
+    for_each_batch(feed, table.path, merge_batch)
     return table.read()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tonescale.sources import files
 from tonescale.sources.merged_table import MergedTable
 
 # Copies may arrive any time later, so no watermark can retire state. RocksDB keeps that growing
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_OWNER_PREFIX = "_stream-"
 
 
 def append_rows(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,24 +43,59 @@ def update_counts(
 ) -> DataFrame:
     """Bring a stored copy of a streaming aggregation up to date, and return it.
 
-    Each batch brings only the rows that changed. All columns but `keys` must be counts, which never
-    fall, so the newer of two rows is the one with the higher values. `keep` may trim the table.
+    Each batch stores only the rows that changed; see `count_table` for `keys` and `keep`.
     """
-    table = MergedTable(counts.sparkSession, path, counts.schema.toDDL())
-    latest = [F.max(name).alias(name) for name in counts.columns if name not in keys]
+    table = count_table(counts.sparkSession, path, counts.schema.toDDL(), keys, keep)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame) -> DataFrame:
-            return keep(changed.unionByName(stored).groupBy(*keys).agg(*latest))
-
-        if not table.merge(f"batch-{batch_id}", combine):
+        if not table.add(f"batch-{batch_id}", changed):
             # The table has this replayed batch, but it must still run to commit the stream's state.
             changed.write.format("noop").mode("append").save()
 
-    _catch_up(counts.sparkSession, counts.writeStream.outputMode("update").foreachBatch(upsert), path)
+    for_each_batch(counts, path, upsert)
     return table.read()
 
 
+def count_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    keys: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame] = lambda table: table,
+) -> MergedTable:
+    """The table that `update_counts` keeps at `path`.
+
+    All columns but `keys` must be counts, which never fall, so the newer of two rows is the one with the
+    higher values. `keep` may trim the table to its highest rows.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        highest = (F.max(name).alias(name) for name in rows.columns if name not in keys)
+        return keep(rows.groupBy(*keys).agg(*highest)).select(rows.columns)
+
+    return MergedTable(spark, path, schema, latest)
+
+
+def for_each_batch(stream: DataFrame, path: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Call `store` with each new batch and its number, on behalf of the table at `path`.
+
+    Batch numbers mean something only within one checkpoint. So the table records its stream's id, and if
+    the table or the checkpoint was lost, the run fails instead of skipping batches.
+    """
+    spark = stream.sparkSession
+
+    def store_if_owner(batch: DataFrame, batch_id: int) -> None:
+        owner = _OWNER_PREFIX + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        recorded = files.names_starting(spark, path, _OWNER_PREFIX)
+        if not recorded and batch_id == 0:
+            files.touch(spark, f"{path}/{owner}")
+        elif recorded != [owner]:
+            raise RuntimeError(f"{path} does not belong to the checkpoint beside it. Use a new output folder.")
+        store(batch, batch_id)
+
+    _catch_up(spark, stream.writeStream.outputMode("update").foreachBatch(store_if_owner), path)
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
     writer = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(availableNow=True)
     with _state_settings(spark):

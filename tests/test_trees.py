@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from tests.support import dense_counts, pairwise_auc, rows_of, run_sql
+from tests.support import add_file, dense_counts, pairwise_auc, rows_of, run_sql
+from tonescale.execution import small_table
 from tonescale.functions.splits import SEED
 from tonescale.models.training import TrainingSet, hashed_splits, training_set
-from tonescale.models.trees import fit_forest, fit_tree, with_bootstrap_weight
-from tonescale.operators.features import scale_terms
+from tonescale.models.trees import count_thresholds, draw_buckets, fit_forest, fit_tree, with_bootstrap_weight
+from tonescale.operators.features import hash_text, scale_terms
 from tonescale.plans.features_sql import TFIDF_FEATURES
 from tonescale.plans.training import forest_word_importance, tree_rules
 
@@ -69,6 +70,27 @@ def test_predictions_equal_those_of_the_mllib_tree(train):
     assert rows_of(scored.select(*columns)) == rows_of(expected.select(*columns))
 
 
+def repeats(spark, counts_and_labels):
+    """Hashed rows that hold one word a given number of times."""
+    rows = [(i, label, "filler " + "word " * n) for i, (n, label) in enumerate(counts_and_labels)]
+    return hash_text(small_table(spark, rows, "row_id bigint, label int, text string"), WIDTH)
+
+
+def test_high_counts_are_split_where_the_mllib_tree_splits_them(spark):
+    train = TrainingSet.of(repeats(spark, [(0, 0)] + [(40, 0), (80, 1)] * 50), WIDTH)
+    unseen = repeats(spark, [(n, 0) for n in (0, 40, 59, 61, 80, 500)])
+    features, unseen_features = (scale_terms(rows, train.statistics.idf, "features") for rows in (train.rows, unseen))
+    expected = DecisionTreeClassifier().fit(features).transform(unseen_features).select("row_id", "prediction")
+    predicted = fit_tree(train).predict(unseen).select("row_id", "prediction")
+    assert rows_of(predicted) == rows_of(expected) == list(enumerate([0, 0, 0, 1, 1, 1]))
+
+
+def test_a_bucket_of_many_counts_gets_31_thresholds_at_most_over_its_whole_range(spark):
+    rows = repeats(spark, [(n, 0) for n in [*range(1, 201), *[1] * 50]])
+    filler, word = sorted((sorted(row.min_counts) for row in count_thresholds(rows).collect()), key=len)
+    assert filler == [1] and word[0] == 1 and word[-1] > 190 and 25 < len(word) <= 31
+
+
 def test_pure_training_rows_give_a_single_leaf(train):
     positives = TrainingSet.of(train.rows.where("label = 1"), WIDTH)
     scores = fit_tree(positives).predict(train.rows).select("raw_neg", "raw_pos", "prediction")
@@ -105,6 +127,34 @@ def test_forest_nodes_count_the_bootstrap_rows_that_reach_them(train, forest):
     assert len(forest.levels[3]) > 40
 
 
+def test_forest_nodes_draw_from_all_buckets_used_or_not():
+    draws = [draw_buckets(50_000, SEED, depth, slot) for depth in range(5) for slot in range(800)]
+    assert {len(set(draw)) for draw in draws} == {224}
+    np.testing.assert_array_equal(np.unique(draws), np.arange(50_000))
+
+
+def test_each_forest_node_takes_the_best_split_of_its_draw(train, forest):
+    counts, labels = dense_counts(train.rows)
+    in_each_tree = train.rows.selectExpr("row_id", "explode(sequence(0, 11)) AS tree")
+    sampled = with_bootstrap_weight(in_each_tree, SEED).orderBy("tree", "row_id").toPandas()
+    reaching = {(tree, 1): np.arange(len(labels)).repeat(rows.weight) for tree, rows in sampled.groupby("tree")}
+    for tree, node_id, node in forest.nodes():
+        here, depth = reaching[tree, node_id], node_id.bit_length() - 1
+        if depth == 3:
+            continue
+        drawn = draw_buckets(WIDTH, SEED, depth, ((tree - 1) << depth) + node_id)
+        best = min(
+            impurity(labels[here[column <= value]]) + impurity(labels[here[column > value]])
+            for column in (counts * train.statistics.idf)[here].T[drawn]
+            for value in np.unique(column)
+        )
+        assert node.gain == pytest.approx(impurity(labels[here]) - best, abs=1e-9)
+        if node.bucket is not None:
+            assert node.bucket in drawn
+            right = counts[here, node.bucket] >= node.min_count
+            reaching |= {(tree, 2 * node_id): here[~right], (tree, 2 * node_id + 1): here[right]}
+
+
 def test_each_tree_has_its_own_bootstrap_of_about_full_size(train, forest):
     sizes = [root.n_negative + root.n_positive for root in forest.levels[0].values()]
     assert len(set(sizes)) > 6
@@ -138,8 +188,15 @@ def test_exported_rules_send_the_counted_rows_to_each_node(spark, request, data)
     assert not reaching and n_in_majority > 0.65 * n_train
 
 
-def test_the_planted_words_are_the_most_important(spark, planted_data):
-    ranked = forest_word_importance(spark, planted_data).orderBy("importance_rank").collect()
-    planted_words = {"awful", "broken", "dull", "flimsi", "superb", "sturdi", "fun", "love"}
-    assert {row.stem for row in ranked[:8]} == planted_words
+def test_the_planted_words_are_the_most_important(spark, tmp_path):
+    # A node sees one bucket in 223, so it takes many marker words for every node to draw some.
+    rng = np.random.default_rng(0)
+
+    def text(label):
+        return " ".join(f"{kind}{n}" for kind in (f"marker{label}x", "filler") for n in rng.integers(800, size=200))
+
+    rows = [{"row_id": n, "split": "train", "label": n % 2, "text": text(n % 2)} for n in range(400)]
+    add_file(tmp_path, "prepared_reviews", rows)
+    ranked = forest_word_importance(spark, str(tmp_path)).orderBy("importance_rank").collect()
+    assert [row.stem[:6] for row in ranked[:100]] == ["marker"] * 100
     assert sum(row.importance for row in ranked) == pytest.approx(1)

@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonescale.execution import small_table
+from tonescale.execution import materialize, small_table
 from tonescale.functions.labels import predicted_label
 from tonescale.functions.numeric import array_literal
 from tonescale.functions.splits import SEED
@@ -28,9 +28,10 @@ from tonescale.models.training import TrainingSet
 from tonescale.operators.curves import count_labels
 from tonescale.operators.features import unpack_terms
 
-# Counts from 0 to 30 and "31 or more" are the value ranges of a feature.
-_HIGHEST_COUNT = 31
+MAX_THRESHOLDS = 31
+
 _NO_BUCKET = -1
+# A Poisson variate of mean 1 exceeds this with a chance below 1e-10.
 _MAX_BOOTSTRAP_COPIES = 12
 
 # A level's rules and candidate buckets are sent to every task, so its slots must stay few.
@@ -135,46 +136,70 @@ def fit_tree(train: TrainingSet, max_depth: int = 10) -> TreeModel:
     statistics = train.statistics
     # A term in every row has an IDF of 0, which makes its feature constant.
     constant = np.flatnonzero((statistics.idf == 0) & (statistics.doc_freq > 0)).tolist()
-    rows = _with_term_map(train.rows)
+    rows, thresholds = _with_term_map(train.rows), count_thresholds(train.rows)
 
     levels = _plant({0: Node(*statistics.rows.tolist())}, max_depth)
     while len(levels) <= max_depth and _impure(levels[-1]):
         routed = rows.withColumn("slot", _descend(F.lit(0), levels))
         terms = routed.selectExpr("slot", "label", "explode(terms) AS (bucket, count)")
-        levels.append(_split_level(levels, terms.where(~F.col("bucket").isin(constant))))
+        levels.append(_split_level(levels, terms.where(~F.col("bucket").isin(constant)), thresholds))
     return TreeModel(levels, statistics.idf, vote=False)
 
 
 def fit_forest(train: TrainingSet, n_trees: int = 50, max_depth: int = 5, seed: int = SEED) -> TreeModel:
     """Grow all trees in the same passes, each on its own Poisson bootstrap of the rows.
 
-    A node tries as many buckets as the square root of the width, drawn from those that vary in
-    training. Few nodes try any one bucket, so each term is joined to just those nodes, which is far
-    less work than sending every row down every tree. The bootstrap hashes `row_id`, so partitioning
-    and retries cannot change the forest.
+    A node tries the buckets of `draw_buckets`. Few nodes try any one bucket, so each term is joined to
+    just those nodes, which is far less work than sending every row down every tree. The bootstrap
+    hashes `row_id`, so partitioning and retries cannot change the forest.
     """
     statistics, spark = train.statistics, train.rows.sparkSession
-    varying = np.flatnonzero((statistics.idf > 0) & (statistics.doc_freq > 0)).astype(np.int32)
-    n_tried = min(math.ceil(math.sqrt(statistics.width)), len(varying))
-    random = np.random.default_rng(seed)
+    varies, thresholds = (statistics.idf > 0) & (statistics.doc_freq > 0), count_thresholds(train.rows)
 
     in_each_tree = train.rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
     sizes = count_labels(with_bootstrap_weight(in_each_tree, seed), "tree").collect()
     roots = {tree: Node(0, 0) for tree in range(n_trees)}
     levels = _plant(roots | {size.tree: Node(size.neg, size.pos) for size in sizes}, max_depth)
 
-    terms = _with_term_map(train.rows).select("*", F.explode("terms").alias("bucket", "count"))
     while len(levels) <= max_depth and (slots := _impure(levels[-1])):
         depth = len(levels) - 1
-        draws = [(slot >> depth, slot, random.choice(varying, n_tried, replace=False)) for slot in slots]
+        drawn = {slot: draw_buckets(statistics.width, seed, depth, slot) for slot in slots}
+        draws = [(slot >> depth, slot, buckets[varies[buckets]]) for slot, buckets in drawn.items()]
         tried = small_table(spark, draws, "tree int, slot int, buckets array<int>").selectExpr(
             "tree", "slot", "explode(buckets) AS bucket"
         )
+        terms = _terms_with_rule_counts(train.rows, levels)
         reaching = terms.join(F.broadcast(tried), "bucket").where(_reaches_slot(levels, max_depth))
-        levels.append(_split_level(levels, with_bootstrap_weight(reaching, seed)))
+        levels.append(_split_level(levels, with_bootstrap_weight(reaching, seed), thresholds))
     return TreeModel(levels, statistics.idf, vote=True)
 
 
+def draw_buckets(width: int, seed: int, depth: int, slot: int) -> np.ndarray:
+    """The buckets that a forest node tries: as many as the square root of `width`, drawn from all."""
+    random = np.random.default_rng([seed, depth, slot])
+    return random.choice(width, math.ceil(math.sqrt(width)), replace=False).astype(np.int32)
+
+
+def count_thresholds(hashed: DataFrame) -> DataFrame:
+    """A scratch table of the `min_counts` at which each used `bucket` may be split.
+
+    They lie halfway between the counts that the bucket takes. Of more than `MAX_THRESHOLDS`, those are
+    kept that spread most evenly over both its rows and its distinct counts, and always the lowest.
+    """
+    terms = unpack_terms(hashed).selectExpr("inline(arrays_zip(buckets, counts)) AS (bucket, tf)")
+    ascending, whole = Window.partitionBy("bucket").orderBy("tf"), Window.partitionBy("bucket")
+    rank, n_values = F.row_number().over(ascending) - 1, F.count("*").over(whole)
+    rows_below = (F.sum("count").over(ascending) - F.col("count")) / F.sum("count").over(whole)
+    spread = F.floor(MAX_THRESHOLDS * (rows_below + rank / n_values) / 2)
+    candidates = terms.groupBy("bucket", "tf").count().select(
+        "bucket",
+        F.when(n_values <= MAX_THRESHOLDS, rank).otherwise(spread).alias("cell"),
+        (F.shiftright(F.lag("tf", 1, 0).over(ascending) + F.col("tf"), 1) + 1).alias("min_count"),
+    )
+    kept = candidates.groupBy("bucket", "cell").agg(F.min("min_count").alias("min_count"))
+    return materialize(kept.groupBy("bucket").agg(F.collect_list("min_count").alias("min_counts")), "thresholds")
+
+
 def _plant(roots: Level, max_depth: int) -> list[Level]:
     """The levels of trees that are only roots so far, provided that they can grow to `max_depth`."""
     if len(roots) << max_depth > _MAX_SLOTS:
@@ -186,7 +211,7 @@ def _impure(level: Level) -> list[int]:
     return sorted(slot for slot, node in level.items() if node.n_negative and node.n_positive)
 
 
-def _split_level(levels: Sequence[Level], terms: DataFrame) -> Level:
+def _split_level(levels: Sequence[Level], terms: DataFrame, thresholds: DataFrame) -> Level:
     """Give the last level's nodes their rules and return their children.
 
     `terms` has the `label`, `bucket`, `count` and optional `weight` of each term tried at a `slot`.
@@ -195,7 +220,7 @@ def _split_level(levels: Sequence[Level], terms: DataFrame) -> Level:
     totals = np.zeros((len(levels[0]) << (len(levels) - 1), 2), np.int64)
     totals[list(level)] = [(node.n_negative, node.n_positive) for node in level.values()]
     children = {}
-    for split in sorted(_best_splits(terms, array_literal(totals.tolist(), "array<bigint>"))):
+    for split in sorted(_best_splits(terms, thresholds, array_literal(totals.tolist(), "array<bigint>"))):
         node = level[split.slot]
         node.bucket, node.min_count, node.gain = split.bucket, split.min_count, split.gain
         children[2 * split.slot] = Node(node.n_negative - split.neg, node.n_positive - split.pos)
@@ -203,15 +228,16 @@ def _split_level(levels: Sequence[Level], terms: DataFrame) -> Level:
     return children
 
 
-def _best_splits(terms: DataFrame, slot_totals: Column) -> list[Row]:
+def _best_splits(terms: DataFrame, thresholds: DataFrame, slot_totals: Column) -> list[Row]:
     """Per slot, the split that lowers Gini impurity most, with the `neg` and `pos` that go right.
 
     A term is counted under every `min_count` that it reaches. Most terms occur once in a review, so
     that adds few rows, and it yields each candidate's right side without a running sum. Slots
     below a leaf have totals of 0 and so no gain.
     """
-    reached = F.expr(f"explode(sequence(1, least(count, {_HIGHEST_COUNT})))")
-    splits = count_labels(terms.withColumn("min_count", reached), "slot", "bucket", "min_count")
+    reached = F.expr("explode(if(count = 1, array(1), filter(min_counts, least -> least <= count)))")
+    candidates = terms.join(F.broadcast(thresholds), "bucket").withColumn("min_count", reached)
+    splits = count_labels(candidates, "slot", "bucket", "min_count")
     sides = splits.withColumn("totals", slot_totals[F.col("slot")]).selectExpr(
         "*", "double(totals[0] - neg) AS left_neg", "double(totals[1] - pos) AS left_pos"
     )
@@ -234,6 +260,17 @@ def _with_term_map(hashed: DataFrame) -> DataFrame:
     return unpack_terms(hashed).withColumn("terms", terms).drop("buckets", "counts")
 
 
+def _terms_with_rule_counts(hashed: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """A row per `bucket` and `count`. Its `terms` hold only the buckets of rules, as a lookup scans them all."""
+    used = {_rule(node)[0] for level in levels for node in level.values()}
+    narrowed = f"map_filter(map_from_arrays(buckets, counts), (key, n) -> key IN ({', '.join(map(str, used))}))"
+    return (
+        unpack_terms(hashed)
+        .selectExpr("*", f"explode(array({narrowed})) AS terms")
+        .selectExpr("row_id", "label", "terms", "inline(arrays_zip(buckets, counts)) AS (bucket, count)")
+    )
+
+
 def _rule(node: Node | None) -> list[int]:
     """The `[bucket, min_count]` of a slot. No row meets that of a leaf or of an empty slot."""
     return [_NO_BUCKET, 1] if node is None or node.bucket is None else [node.bucket, node.min_count]

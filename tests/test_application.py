@@ -1,12 +1,15 @@
 import math
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql, write_review_files
 from tonescale.cli import main
+from tonescale.models import svm
+from tonescale.operators.features import TermStatistics
 from tonescale.plans.application import STAGE_TABLES, Application, UnfinishedStageError
 from tonescale.plans.common_sql import IS_COMPLETE, RECORDS, stemmed
 from tonescale.sources import split_store
@@ -88,6 +91,39 @@ def test_a_stage_that_stops_halfway_is_redone_and_never_used(
     assert summaries[0] == summaries[1]
 
 
+def test_both_learning_stages_share_one_feature_build_and_leave_none_of_it(spark, csv_files, tmp_path):
+    application = Application(spark, str(tmp_path), csv_files, width=64, models=["svm"], trials=1)
+    cached_while_fitting, fit = [], svm._fit
+
+    def watched_fit(*arguments):
+        cached_while_fitting.append(build.call_args.args[0].rows.storageLevel.useMemory)
+        return fit(*arguments)
+
+    with (
+        mock.patch.object(svm, "_training_vectors", wraps=svm._training_vectors) as build,
+        mock.patch.object(TermStatistics, "of", wraps=TermStatistics.of) as count,
+        mock.patch.object(svm, "_fit", watched_fit),
+    ):
+        application.run(["prepare", "compare", "tune"])
+    assert (build.call_count, count.call_count, cached_while_fitting) == (1, 1, [True, False])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
+def test_the_command_line_takes_a_dialect_and_split_settings(spark, tmp_path):
+    records = [f'{1 + n % 2},"A ""fine"", odd title","text {n}"' for n in range(3000)]
+    (tmp_path / "reviews.csv").write_text("\n".join(["Sentiment,Title,Text", *records]))
+    command = ["run", "--input", str(tmp_path / "reviews.csv"), "--output", str(tmp_path), "--doubled-quotes"]
+    train_texts = []
+    for seed in ("1", "2"):
+        main([*command, "--stages", "prepare", "--resume", "--split", "80", "10", "10", "--seed", seed])
+        splits = split_store.read_splits(spark, str(tmp_path / "prepare/splits")).toPandas()
+        assert len(splits) == 3000 and splits.text.str.startswith("fine odd titl text ").all()
+        shares = splits.split.value_counts(normalize=True).to_dict()
+        assert shares == pytest.approx({"train": 0.8, "valid": 0.1, "test": 0.1}, abs=0.03)
+        train_texts.append(set(splits.text[splits.split == "train"]))
+    assert train_texts[0] != train_texts[1]
+
+
 def test_the_command_line_runs_single_stages(spark, csv_files, tmp_path, capsys):
     (tmp_path / "stop.txt").write_text("a\nI\n")
     folders = ["--input", csv_files, "--output", str(tmp_path / "out")]

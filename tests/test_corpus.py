@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tonescale.execution import small_table
+from tonescale.functions.splits import SplitRule
 from tonescale.operators.copies import number_copies
-from tonescale.operators.corpus import prepare_records
+from tonescale.operators.corpus import prepare_records, preview
 from tonescale.operators.sampling import draw_balanced
 from tonescale.plans.ingestion import prepared_corpus, stored_split_sizes
 from tonescale.sources import split_store
@@ -35,7 +36,7 @@ def test_splits_depend_on_the_seed_but_not_on_the_partitioning(spark):
     records = made_up_records(spark, 300)
     prepared = prepare_records(records.coalesce(1), [])
     assert_same_rows(prepare_records(records.repartition(7), []), prepared)
-    assert rows_of(prepare_records(records, [], seed=1)) != rows_of(prepared)
+    assert rows_of(prepare_records(records, [], SplitRule(seed=1))) != rows_of(prepared)
 
 
 def test_many_copies_are_numbered_by_several_tasks(spark):
@@ -65,3 +66,8 @@ def test_storing_again_replaces_even_a_split_that_is_now_empty(spark, planted, t
 def test_a_prepared_corpus_is_a_data_folder_for_other_jobs(spark, odd_data, tmp_path):
     stored = prepared_corpus(spark, odd_data, str(tmp_path))
     assert sum(row.n for row in stored_split_sizes(spark, str(tmp_path)).collect()) == stored.count()
+
+
+def test_a_preview_gets_past_a_much_copied_review(spark):
+    reviews = spark.range(900).selectExpr("id DIV 150 AS review_id", "1 AS sentiment", "'a' AS title", "'b' AS text")
+    assert rows_of(preview(reviews, 3)) == [(review_id, 1, "a", "b", 900) for review_id in range(3)]

@@ -83,6 +83,21 @@ def test_a_model_table_with_a_repeated_bucket_is_refused(spark):
         LinearModel.from_table(table)
 
 
+def test_a_wider_model_is_loaded_whole_or_refused(spark):
+    table = small_table(spark, [(200_000, 1.0, 1.0, 250_000)], "bucket int, idf double, weight double, width int")
+    model = LinearModel.from_table(table)
+    assert (list(model.buckets), model.width) == ([200_000], 250_000)
+    with pytest.raises(ValueError, match="outside"):
+        LinearModel.from_table(table.drop("width"))
+
+
+def test_hiding_unused_buckets_from_the_solver_gives_the_same_fit(planted, monkeypatch):
+    with training_set(planted, WIDTH) as train:
+        sliced = fit_svm(train, SvmSettings(max_iter=5))
+        monkeypatch.setattr("tonescale.models.svm._WORTH_SLICING", 0)
+        np.testing.assert_allclose(fit_svm(train, SvmSettings(max_iter=5)).weight, sliced.weight)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_training_on_one_label_predicts_that_label(planted, label):
     with training_set(planted.where(F.col("label") == label), WIDTH) as train:

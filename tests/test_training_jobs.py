@@ -35,13 +35,16 @@ def test_every_odd_validation_row_is_scored_and_equal_texts_alike(spark, odd_dat
     assert len(by_text.drop_duplicates()) == valid.text.nunique()
 
 
-def test_held_out_rows_do_not_influence_the_fit(spark, planted_data, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [training.naive_bayes_parameters, training.svm_weights, training.tree_rules, training.forest_word_importance],
+)
+def test_held_out_rows_do_not_influence_the_fit(spark, planted_data, tmp_path, job):
     spoiled = [
         row if row["split"] == "train" else row | {"text": "awful " * 9, "label": 1}
         for row in planted_reviews()
     ]
     add_file(tmp_path, "prepared_reviews", spoiled)
-    job = training.naive_bayes_parameters
     assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, planted_data))
 
 

@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import pairwise_auc
+from tests.support import add_file, pairwise_auc, planted_reviews, rows_of
 from tonescale.models import search
 from tonescale.models.svm import SvmSettings
 from tonescale.models.training import hashed_splits, training_set
@@ -40,6 +40,22 @@ def test_a_search_measures_its_trials_and_stores_the_winner(spark, planted, tmp_
     assert best.auc_roc == pytest.approx(pairwise_auc(scored.label, scored.raw_pos))
 
 
+def test_the_whole_search_finds_and_stores_one_good_winner(spark, typical_data, tmp_path):
+    trials = tuning.svm_random_search(spark, typical_data, str(tmp_path)).orderBy("trial").collect()
+    assert [trial[1:6] for trial in trials] == [astuple(settings) for settings in search.draw_settings(50)]
+    [winner] = [trial for trial in trials if trial.is_best]
+    assert winner.auc_roc == max(trial.auc_roc for trial in trials) > 0.75
+    assert spark.read.parquet(str(tmp_path / "best_settings")).collect() == [winner[:-1]]
+
+
+def test_test_rows_do_not_influence_the_search(spark, planted_data, tmp_path, monkeypatch):
+    spoiled = [row | {"text": "awful", "label": 1} if row["split"] == "test" else row for row in planted_reviews()]
+    add_file(tmp_path, "prepared_reviews", spoiled)
+    monkeypatch.setattr(search, "TRIALS", 3)
+    trials = [rows_of(tuning.svm_random_search(spark, folder)) for folder in (str(tmp_path), planted_data)]
+    assert trials[0] == trials[1]
+
+
 def test_the_best_logged_trial_is_refitted_and_reported_on_both_splits(spark, typical_data, tmp_path):
     scored = tuning.tuned_svm_holdout(spark, typical_data, str(tmp_path)).toPandas()
     winners = tuning.best_trial(spark, typical_data).collect()

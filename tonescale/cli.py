@@ -9,12 +9,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tonescale.catalog import JOBS
+from tonescale.functions.splits import SEED, SplitRule
 from tonescale.models.search import TRIALS
 from tonescale.operators.features import WIDTH
 from tonescale.plans.application import STAGES, Application, UnfinishedStageError
 from tonescale.plans.ingestion import audit_lines, merge_exports
 from tonescale.plans.training import BASELINES
-from tonescale.sources.review_csv import read_lines
+from tonescale.sources.review_csv import Dialect, read_lines
 from tonescale.sources.tables import write_table
 from tonescale.streaming.feeds import ingest_csv_files
 
@@ -49,6 +50,8 @@ def _run_application(spark: SparkSession, arguments: argparse.Namespace) -> None
         width=arguments.width,
         models=arguments.models,
         trials=arguments.trials,
+        dialect=_dialect(arguments),
+        split=SplitRule(*arguments.split, seed=arguments.seed),
     )
     application.run(arguments.stages, arguments.resume)
     for stage in arguments.stages:
@@ -69,12 +72,25 @@ def _merge_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    counts = audit_lines(read_lines(spark, arguments.input), arguments.output)
+    dialect = _dialect(arguments)
+    counts = audit_lines(read_lines(spark, arguments.input, dialect), arguments.output, dialect)
     write_table(counts, f"{arguments.output}/reject_counts").show(truncate=False)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    ingest_csv_files(spark, arguments.input, arguments.output).show()
+    ingest_csv_files(spark, arguments.input, arguments.output, _dialect(arguments)).show()
+
+
+def _dialect(arguments: argparse.Namespace) -> Dialect:
+    return Dialect('"' if arguments.doubled_quotes else "\\", arguments.multi_line, not arguments.no_header)
+
+
+def _add_dialect_options(command: argparse.ArgumentParser, multi_line: bool = True) -> None:
+    command.add_argument("--doubled-quotes", action="store_true", help='a quote is written "" and not \\"')
+    command.add_argument("--no-header", action="store_true", help="the first line is a record too")
+    command.set_defaults(multi_line=False)
+    if multi_line:
+        command.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trials", type=int, default=TRIALS, help="size of the random search")
     run.add_argument("--width", type=int, default=WIDTH, help="number of hashed features")
     run.add_argument("--stop-words", type=Path, help="text file to replace the English list")
+    run.add_argument(
+        "--split", nargs=3, type=int, default=(), metavar="PERCENT", help="train, valid and test; 60 20 20"
+    )
+    run.add_argument("--seed", type=int, default=SEED, help="seed of the split")
+    _add_dialect_options(run)
     run.set_defaults(command=_run_application)
 
     merge = commands.add_parser("merge-exports", help="turn supplier exports into review CSV files")
@@ -100,11 +121,13 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="count and quarantine the incomplete records of CSV files")
     audit.add_argument("--input", required=True, help="review CSV files")
     audit.add_argument("--output", required=True, help="folder for the counts and the quarantine")
+    _add_dialect_options(audit, multi_line=False)
     audit.set_defaults(command=_audit)
 
     ingest = commands.add_parser("ingest", help="append newly landed CSV files to a typed table")
     ingest.add_argument("--input", required=True, help="folder in which the files land")
     ingest.add_argument("--output", required=True, help="folder for the table and its checkpoint")
+    _add_dialect_options(ingest)
     ingest.set_defaults(command=_ingest)
 
     job = commands.add_parser(

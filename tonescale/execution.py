@@ -60,13 +60,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(scratch)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared folder. Unlike `materialize`, this keeps the partitions as is."""
-    context = frame.sparkSession.sparkContext
-    root = shared_root(frame.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return frame.checkpoint()
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cut the lineage in the shared folder for the length of a `with` block, and then free the space.
+
+    Unlike `materialize`, this keeps the partitions as they are.
+    """
+    spark = frame.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    stored = frame.checkpoint()
+    try:
+        yield stored
+    finally:
+        file_system, own_files = files.resolve(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        file_system.delete(own_files, True)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -1,33 +1,47 @@
-"""Repeatable 60/20/20 assignment of rows to the train, validation and test splits."""
+"""Repeatable assignment of rows to the train, validation and test splits."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLITS = ("train", "valid", "test")
-TRAIN_PERCENT = 60
-VALID_PERCENT = 20
 SEED = 42
 
 
-def split_by_key(key: Column, seed: int = SEED) -> Column:
+@dataclass(frozen=True)
+class SplitRule:
+    """The percentage of the rows that each split gets, and the seed of the draw."""
+
+    train: int = 60
+    valid: int = 20
+    test: int = 20
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if min(self.train, self.valid, self.test) < 0 or self.train + self.valid + self.test != 100:
+            raise ValueError("The splits' percentages must not be negative and must add up to 100.")
+
+    def split_of(self, percentile: Column) -> Column:
+        """The split of a number from 0 to 99."""
+        return (
+            F.when(percentile < self.train, "train")
+            .when(percentile < self.train + self.valid, "valid")
+            .otherwise("test")
+        )
+
+
+def split_by_key(key: Column, rule: SplitRule = SplitRule()) -> Column:
     """The split of a keyed row. It rests on MD5, so any other system can work it out too."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return _split_of(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100)
+    digest = F.md5(F.concat(F.lit(f"{rule.seed}:"), key.cast("string")))
+    return rule.split_of(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100)
 
 
-def split_by_content(*content: Column | str, seed: int = SEED) -> Column:
+def split_by_content(*content: Column | str, rule: SplitRule = SplitRule()) -> Column:
     """The split of a row without a key, drawn from a seeded hash of its content."""
-    return _split_of(F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(100)))
+    return rule.split_of(F.pmod(F.xxhash64(F.lit(rule.seed), *content), F.lit(100)))
 
 
 def in_split(*names: str) -> Column:
     """Whether a row's `split` is one of `names`."""
     return F.col("split").isin(*names)
-
-
-def _split_of(percentile: Column) -> Column:
-    return (
-        F.when(percentile < TRAIN_PERCENT, "train")
-        .when(percentile < TRAIN_PERCENT + VALID_PERCENT, "valid")
-        .otherwise("test")
-    )

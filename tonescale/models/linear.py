@@ -27,9 +27,16 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame, width: int = WIDTH) -> "LinearModel":
-        """Load rows of `bucket`, `idf`, `weight` and optionally `intercept`: one per bucket at most."""
-        rows = table.where(F.col("bucket").between(0, width - 1)).limit(width + 1).toArrow()
+        """Load rows of `bucket`, `idf`, `weight` and optionally `intercept`: one per bucket at most.
+
+        A `width` column, as `save` writes it, overrides the argument.
+        """
+        if "width" in table.columns:
+            width = table.agg(F.max("width")).first()[0] or width
+        rows = table.limit(width + 1).toArrow()
         buckets, idf, weight = (rows[name].to_numpy() for name in ("bucket", "idf", "weight"))
+        if not ((buckets >= 0) & (buckets < width)).all():
+            raise ValueError(f"The model table has buckets outside 0 to {width - 1}.")
         if len(np.unique(buckets)) < len(buckets):
             raise ValueError("The model table has several rows for one bucket.")
         has_intercept = "intercept" in table.columns and len(rows) > 0
@@ -38,8 +45,7 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a model that `save` wrote."""
-        table = spark.read.parquet(path)
-        return cls.from_table(table, table.agg(F.max("width")).first()[0] or WIDTH)
+        return cls.from_table(spark.read.parquet(path))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per seen `bucket`, with its `idf` and `weight` and the shared `intercept`."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonescale.execution import materialize, small_table
 from tonescale.functions.splits import SEED
 from tonescale.models.linear import LinearModel
-from tonescale.models.svm import SvmSettings, fit_svms
+from tonescale.models.svm import SvmSettings, fit_svms, with_vectors
 from tonescale.models.training import TrainingSet
 from tonescale.operators.curves import roc_area
 
@@ -52,8 +52,13 @@ def draw_settings(trials: int = TRIALS, seed: int = SEED) -> list[SvmSettings]:
 def run_trials(
     train: TrainingSet, valid: DataFrame, candidates: Sequence[SvmSettings]
 ) -> list[Trial]:
-    """Fit every candidate on `train`, then score the hashed rows `valid` with all in one pass."""
-    models = fit_svms(train, candidates)
+    """Fit every candidate on `train`, then score the hashed rows `valid` with all in one pass.
+
+    The fits need the memory, so a cache of `train.rows` is released once their vectors are stored.
+    """
+    with with_vectors(train, len(candidates)) as ready:
+        train.rows.unpersist()
+        models = fit_svms(ready, candidates)
     areas = _validation_areas(models, valid)
     return [
         Trial(number, settings, models[number], areas.get(number))

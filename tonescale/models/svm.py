@@ -1,16 +1,18 @@
 """Fitting a linear support vector machine with MLlib."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.execution import checkpoint, map_concurrently
+from tonescale.execution import checkpointed, map_concurrently
 from tonescale.models.linear import LinearModel
 from tonescale.models.training import TrainingSet
 from tonescale.operators.features import TermStatistics, scale_terms
@@ -23,6 +25,7 @@ _MOST_VALUES = 8_000_000
 _TASKS_PER_CORE = 4
 _MAX_CONCURRENT_FITS = 12
 _GRADIENTS_PER_MERGE = 64
+_WORTH_SLICING = 0.9
 
 # Tells MLlib that the problem is binary even if the training rows hold one label only.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -51,18 +54,35 @@ def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[Line
     its own scaled copy of the vectors, so a corpus that fills the cluster gets one fit at a time.
     """
     spark = train.rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    vectors = checkpoint(_training_vectors(train, cores, len(candidates)))
-    partitions = max(vectors.rdd.getNumPartitions(), 1)
-    at_a_time = min(math.ceil(_TASKS_PER_CORE * cores / partitions), _MAX_CONCURRENT_FITS)
-    merge_levels = max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_MERGE)))
-
     longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
-    fit = partial(_fit, vectors, train.statistics, merge_levels)
-    fitted = dict(zip(longest_first, map_concurrently(spark, fit, longest_first, at_a_time)))
+    with with_vectors(train, len(candidates)) as ready:
+        partitions = max(ready.vectors.rdd.getNumPartitions(), 1)
+        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        at_a_time = min(math.ceil(tasks / partitions), _MAX_CONCURRENT_FITS)
+        merge_levels = max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_MERGE)))
+        fit = partial(_fit, ready.vectors, train.statistics, merge_levels)
+        fitted = dict(zip(longest_first, map_concurrently(spark, fit, longest_first, at_a_time)))
     return [fitted[settings] for settings in candidates]
 
 
+@contextmanager
+def with_vectors(train: TrainingSet, n_fits: int) -> Iterator[TrainingSet]:
+    """`train` with checkpointed `vectors` for `n_fits` fits. If they are built here, they end with the block."""
+    if train.vectors is not None:
+        yield train
+        return
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    with checkpointed(_training_vectors(train, cores, n_fits)) as vectors:
+        yield replace(train, vectors=vectors)
+
+
+def _solver_buckets(statistics: TermStatistics) -> np.ndarray:
+    """The buckets that the solver sees. Unused ones get no weight, yet would widen each of its steps."""
+    if 0 < statistics.n_buckets < _WORTH_SLICING * statistics.width:
+        return np.flatnonzero(statistics.doc_freq)
+    return np.arange(statistics.width)
+
+
 def _training_vectors(train: TrainingSet, cores: int, n_fits: int) -> DataFrame:
     """Labelled TF-IDF vectors. A corpus with work for all cores keeps the partitions of its scan.
 
@@ -70,7 +90,11 @@ def _training_vectors(train: TrainingSet, cores: int, n_fits: int) -> DataFrame:
     amplify the floating-point noise of a changing one.
     """
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-    vectors = scale_terms(train.rows, train.statistics.idf, "features").select("row_id", label, "features")
+    rows, buckets = train.rows, _solver_buckets(train.statistics)
+    if len(buckets) < train.statistics.width:
+        slicer = VectorSlicer(inputCol="all_tf", outputCol="tf", indices=buckets.tolist())
+        rows = slicer.transform(rows.withColumnRenamed("tf", "all_tf"))
+    vectors = scale_terms(rows, train.statistics.idf[buckets], "features").select("row_id", label, "features")
     values = int(train.statistics.doc_freq.sum())
     if values < cores * _MOST_VALUES:
         idle_cores = min(cores // n_fits, values // _FEWEST_VALUES)
@@ -92,6 +116,6 @@ def _fit(
             standardization=settings.standardization,
             aggregationDepth=merge_levels,
         ).fit(vectors)
-        weight, intercept = fitted.coefficients.toArray(), fitted.intercept
+        weight[_solver_buckets(statistics)], intercept = fitted.coefficients.toArray(), fitted.intercept
     seen = np.flatnonzero(statistics.doc_freq)
     return LinearModel(seen, statistics.idf[seen], weight[seen], intercept, statistics.width)

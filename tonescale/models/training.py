@@ -19,10 +19,14 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of `row_id`, `label` and `tf`, with the term statistics of just these rows."""
+    """Rows of `row_id`, `label` and `tf`, with the term statistics of just these rows.
+
+    `vectors` holds the same rows as the support vector machine reads them, if those are stored already.
+    """
 
     rows: DataFrame
     statistics: TermStatistics
+    vectors: DataFrame | None = None
 
     @classmethod
     def of(cls, hashed: DataFrame, width: int = WIDTH) -> "TrainingSet":

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonescale.functions.labels import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name
-from tonescale.functions.splits import SEED, split_by_content, split_by_key
+from tonescale.functions.splits import SplitRule, split_by_content, split_by_key
 from tonescale.functions.stemming import model_text
 from tonescale.functions.text import clean_tokens
 from tonescale.operators.copies import drop_copies, number_copies
 
 REVIEW_FIELDS = ("sentiment", "title", "text")
 
+_SPARE_ROWS = 100
+
 
 def drop_incomplete(reviews: DataFrame) -> DataFrame:
     """Keep the reviews that have a sentiment, a title and a text."""
@@ -40,11 +42,14 @@ def class_counts(reviews: DataFrame) -> DataFrame:
 
 def preview(reviews: DataFrame, n: int = 5) -> DataFrame:
     """The `n` complete reviews with the lowest ids, each with the number of complete rows."""
-    copies = drop_incomplete(reviews).groupBy("review_id").count()
-    counted = copies.withColumn("n_complete", copies.agg(F.sum("count")).scalar())
-    first = counted.orderBy("review_id").take(n)
-    n_complete = F.lit(first[0].n_complete if first else 0).cast("bigint")
-    shown = reviews.where(F.col("review_id").isin([row.review_id for row in first]))
+    review_id, ids = F.col("review_id"), drop_incomplete(reviews).select("review_id")
+    lowest, rest = [], ids.where(review_id.isNotNull())
+    # Each task sends just its lowest ids. Only where copies crowd those out does it take another pass.
+    while len(lowest) < n and (found := rest.orderBy(review_id).take(n + _SPARE_ROWS)):
+        lowest += sorted({row.review_id for row in found})
+        rest = ids.where(review_id > lowest[-1])
+    n_complete = F.lit(ids.count()).cast("bigint")
+    shown = reviews.where(review_id.isin(lowest[:n]))
     return shown.select("review_id", *REVIEW_FIELDS).distinct().withColumn("n_complete", n_complete)
 
 
@@ -57,7 +62,7 @@ def tokenize(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return reviews.withColumns(joined).withColumn("combined", F.trim(F.concat_ws(" ", *joined)))
 
 
-def prepare_keyed(reviews: DataFrame, stop_words: Sequence[str], seed: int = SEED) -> DataFrame:
+def prepare_keyed(reviews: DataFrame, stop_words: Sequence[str], rule: SplitRule = SplitRule()) -> DataFrame:
     """Prepare each `review_id` once, as `row_id`, in a split that it keeps as the corpus grows.
 
     Copies are dropped after cleaning, when the rows to shuffle are about half as large. Unrated
@@ -69,10 +74,10 @@ def prepare_keyed(reviews: DataFrame, stop_words: Sequence[str], seed: int = SEE
         "sentiment",
     )
     row_id = F.col("row_id")
-    return _prepared(drop_copies(stemmed, ["row_id"]), row_id, split_by_key(row_id, seed))
+    return _prepared(drop_copies(stemmed, ["row_id"]), row_id, split_by_key(row_id, rule))
 
 
-def prepare_records(records: DataFrame, stop_words: Sequence[str], seed: int = SEED) -> DataFrame:
+def prepare_records(records: DataFrame, stop_words: Sequence[str], rule: SplitRule = SplitRule()) -> DataFrame:
     """Prepare complete records that have no key, and draw a split for each, repeats included.
 
     The draw hashes a record's text and its number among its copies. Unlike `randomSplit`, that does
@@ -81,7 +86,7 @@ def prepare_records(records: DataFrame, stop_words: Sequence[str], seed: int = S
     """
     stemmed = records.select(model_text(stop_words).alias("text"), "sentiment")
     row_id = F.xxhash64("text", "sentiment", "copy")
-    return _prepared(number_copies(stemmed), row_id, split_by_content("text", "copy", seed=seed))
+    return _prepared(number_copies(stemmed), row_id, split_by_content("text", "copy", rule=rule))
 
 
 def split_sizes(prepared: DataFrame) -> DataFrame:

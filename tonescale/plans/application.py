@@ -14,7 +14,9 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tonescale.execution import spread
 from tonescale.functions.numeric import sum_where
-from tonescale.functions.splits import SPLITS, in_split
+from tonescale.functions.splits import SPLITS, SplitRule, in_split
 from tonescale.models.search import TRIALS
-from tonescale.models.training import hashed_splits, training_set
+from tonescale.models.svm import with_vectors
+from tonescale.models.training import TrainingSet, hashed_splits, training_set
 from tonescale.operators import corpus, words
 from tonescale.operators.features import WIDTH
 from tonescale.operators.metrics import METRICS
@@ -33,6 +36,7 @@ from tonescale.plans.reporting import REPORT_KEY, Report
 from tonescale.plans.training import BASELINES, validate_baselines
 from tonescale.plans.tuning import report_holdout, search_svm
 from tonescale.sources import files, split_store
+from tonescale.sources.review_csv import Dialect
 from tonescale.sources.tables import write_table
 
 STAGE_TABLES = {
@@ -67,6 +71,8 @@ class Application:
     width: int = WIDTH
     models: Sequence[str] = tuple(BASELINES)
     trials: int = TRIALS
+    dialect: Dialect = Dialect()
+    split: SplitRule = SplitRule()
 
     def __post_init__(self) -> None:
         if not self.models or not set(self.models) <= set(BASELINES):
@@ -76,26 +82,27 @@ class Application:
 
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> None:
         """Run `stages` in their natural order. With `resume`, finished ones are skipped."""
-        actions: dict[str, Callable[[str], None]] = {
-            "explore": self._explore,
-            "prepare": self._prepare,
-            "compare": self._compare,
-            "tune": self._tune,
-        }
-        for stage in sorted(set(stages), key=STAGES.index):
-            if resume and self.is_finished(stage):
-                logger.info("Reusing the stored output of stage %s", stage)
-                continue
-            logger.info("Running stage %s", stage)
-            actions[stage](f"{self.output_dir}/{stage}")
-            stamp = self._expected_stamp(stage) or uuid.uuid4().hex
-            for table in STAGE_TABLES[stage]:
-                files.touch(self.spark, f"{self.output_dir}/{stage}/{table}/{_STAMP_PREFIX}{stamp}")
+        with ExitStack() as resources:
+            features = cache(lambda: self._build_features(resources, "tune" in stages))
+            actions: dict[str, Callable[[str], None]] = {
+                "explore": self._explore,
+                "prepare": self._prepare,
+                "compare": lambda folder: self._compare(features(), folder),
+                "tune": lambda folder: self._tune(features(), folder),
+            }
+            for stage in sorted(set(stages), key=STAGES.index):
+                if resume and self.is_finished(stage):
+                    logger.info("Reusing the stored output of stage %s", stage)
+                    continue
+                logger.info("Running stage %s", stage)
+                actions[stage](f"{self.output_dir}/{stage}")
+                stamp = f"{_STAMP_PREFIX}{self._inputs_digest(stage)}-{uuid.uuid4().hex}"
+                for table in STAGE_TABLES[stage]:
+                    files.touch(self.spark, f"{self.output_dir}/{stage}/{table}/{stamp}")
 
     def is_finished(self, stage: str) -> bool:
-        """Whether a stage's output is whole and, for a learning stage, fits splits and settings."""
-        stamp = self._stored_stamp(stage)
-        return stamp is not None and self._expected_stamp(stage) in (None, stamp)
+        """Whether a stage's output is whole, and fits the settings and the splits that it depends on."""
+        return (self._stored_stamp(stage) or "").startswith(self._inputs_digest(stage))
 
     def table(self, stage: str, name: str) -> DataFrame:
         """A table of a finished stage."""
@@ -134,28 +141,29 @@ class Application:
         write_table(words.most_frequent(counts, by).join(sizes, by), f"{folder}/top_words")
 
     def _prepare(self, folder: str) -> None:
-        prepared = corpus.prepare_records(self._records(), self._stop_words())
+        prepared = corpus.prepare_records(self._records(), self._stop_words(), self.split)
         split_store.write_splits(prepared, f"{folder}/splits")
         stored = split_store.read_splits(self.spark, f"{folder}/splits")
         write_table(corpus.split_sizes(stored), f"{folder}/split_sizes")
 
-    def _compare(self, folder: str) -> None:
-        prepared = self.table("prepare", "splits")
-        valid = hashed_splits(prepared, "valid", width=self.width)
-        with training_set(prepared, self.width) as train:
-            validate_baselines(train, valid, self.models, folder)
+    def _build_features(self, resources: ExitStack, for_search: bool) -> TrainingSet:
+        """The train split's features, which serve both learning stages and last as long as `resources`."""
+        train = resources.enter_context(training_set(self.table("prepare", "splits"), self.width))
+        return resources.enter_context(with_vectors(train, self.trials)) if for_search else train
 
-    def _tune(self, folder: str) -> None:
+    def _compare(self, train: TrainingSet, folder: str) -> None:
+        valid = hashed_splits(self.table("prepare", "splits"), "valid", width=self.width)
+        validate_baselines(train, valid, self.models, folder)
+
+    def _tune(self, train: TrainingSet, folder: str) -> None:
         prepared = self.table("prepare", "splits")
-        valid = hashed_splits(prepared, "valid", width=self.width)
-        with training_set(prepared, self.width) as train:
-            winner, _ = search_svm(train, valid, self.trials, folder)
+        winner, _ = search_svm(train, hashed_splits(prepared, "valid", width=self.width), self.trials, folder)
         report_holdout(winner, prepared, folder)
 
     def _records(self) -> DataFrame:
         if self.input_path is None:
             raise ValueError("The stages explore and prepare need an input path.")
-        return spread(read_complete_records(self.spark, self.input_path))
+        return spread(read_complete_records(self.spark, self.input_path, self.dialect))
 
     def _stop_words(self) -> Sequence[str]:
         if self.stop_words is None:
@@ -171,10 +179,13 @@ class Application:
         shared = set.intersection(*listings)
         return shared.pop().removeprefix(_STAMP_PREFIX) if shared else None
 
-    def _expected_stamp(self, stage: str) -> str | None:
-        """For a learning stage, a digest of the splits and the settings that it depends on."""
-        settings = {"compare": sorted(self.models), "tune": self.trials}
-        if stage not in settings:
-            return None
-        inputs = (self._stored_stamp("prepare"), self.width, settings[stage])
-        return hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
+    def _inputs_digest(self, stage: str) -> str:
+        """A digest of the settings that a stage depends on and, for a learning stage, of its splits."""
+        features = (self._stored_stamp("prepare"), self.width)
+        inputs = {
+            "explore": self.dialect,
+            "prepare": (self.dialect, self.split),
+            "compare": (features, sorted(self.models)),
+            "tune": (features, self.trials),
+        }
+        return hashlib.sha256(repr(inputs[stage]).encode()).hexdigest()[:32]

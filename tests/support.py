@@ -2,14 +2,15 @@
 
 import os
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,8 @@ from tonescale.sources.tables import SCHEMAS
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -62,6 +65,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differing[:5], field.name
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the `with` block, holds the physical plan of each query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return [recent.apply(place) for place in range(recent.size())]
+
+    last, plans = max((run.executionId() for run in executions()), default=-1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC area by its definition: positive-negative pairs in order, with ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

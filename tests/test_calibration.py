@@ -61,3 +61,10 @@ def test_margins_that_are_hard_to_merge(spark):
     assert len(fits) == len(cases)
     for name, _, *fit in fits:
         assert fit == pytest.approx(fit_every_row(labels, cases[name]), rel=1e-3, abs=0), name
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr("tonescale.operators.calibration._MAX_NEWTON_STEPS", 1)
+    margins = spark.range(50).selectExpr("1 AS run_id", "int(id > 20) AS label", "double(id) AS margin")
+    with pytest.raises(Exception, match="did not converge"):
+        calibrate(margins, ["run_id"])

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import executed_plans
 from tonescale.catalog import JOBS
 from tonescale.execution import map_concurrently, materialize, shared_root, spread
 from tonescale.operators.rejects import check_lines, rejected_lines
@@ -67,6 +68,27 @@ def test_scores_are_only_ever_sorted_within_a_band(plan_of, name):
     assert windows and all("band#" in keys for keys in windows)
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("roc_curve", "raw_pos"), ("metrics_report", "raw_pos"), ("best_threshold", "raw_pos"), ("idf_weights", "text")],
+)
+def test_the_large_table_is_scanned_once(spark, typical_data, name, column):
+    with executed_plans(spark) as plans:
+        JOBS[name](spark, typical_data).collect()
+    scans = [re.findall(rf"ReadSchema: .*\b{column}:", plan) for plan in plans if "DeserializeToObject" not in plan]
+    assert sum(map(len, scans)) == 1
+
+
+def test_a_preview_shuffles_only_the_reviews_that_it_shows(spark, typical_data):
+    with executed_plans(spark) as plans:
+        JOBS["review_preview"](spark, typical_data).collect()
+    assert all("In(review_id" in plan for plan in plans if "hashpartitioning" in plan)
+
+
+def test_troublesome_words_sort_no_texts_to_drop_copies(plan_of):
+    assert "SortAggregate" not in plan_of("mistake_words")
+
+
 def test_rejected_lines_are_parsed_once(spark, typical_data, capsys):
     rejected_lines(check_lines(read_table(spark, typical_data, "review_lines"))).explain()
     assert capsys.readouterr().out.count("from_csv") == 1

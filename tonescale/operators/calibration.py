@@ -100,8 +100,8 @@ def _fit_logistic(x: np.ndarray, target: np.ndarray, share: np.ndarray) -> tuple
         slope, offset = slope + size * turn, offset + size * (lift - turn * pivot)
         logit = logit + size * step
         if (error * step).sum() < 1e-18 * loss:
-            break
-    return slope, offset
+            return slope, offset
+    raise ArithmeticError(f"The calibration did not converge in {_MAX_NEWTON_STEPS} Newton steps.")
 
 
 def _log_loss(logit: np.ndarray, target: np.ndarray, share: np.ndarray) -> float:

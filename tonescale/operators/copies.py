@@ -18,6 +18,11 @@ def drop_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     In a batch Spark drops copies on both sides of the shuffle. In a stream it would send them all
     to one task, so each Arrow batch is rid of its own copies first.
     """
+    return (thin_copies(frame, key) if frame.isStreaming else frame).dropDuplicates(list(key))
+
+
+def thin_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per `key` in each Arrow batch, which takes neither a sort nor a shuffle."""
     key = list(key)
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,9 +31,7 @@ def drop_copies(frame: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].to_numpy())
 
-    if frame.isStreaming:
-        frame = frame.mapInArrow(first_of_each, frame.schema)
-    return frame.dropDuplicates(key)
+    return frame.mapInArrow(first_of_each, frame.schema)
 
 
 def number_copies(frame: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:

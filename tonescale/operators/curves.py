@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tonescale.execution import shuffle_partitions
+from tonescale.execution import materialize, shuffle_partitions
 
 _BANDS_PER_PARTITION = 2
 _COUNT = "decimal(18, 0)"
@@ -33,13 +33,25 @@ def curve_points(
     """One row per group and distinct score, called `threshold`.
 
     `pos` and `neg` count the rows of each label at the threshold, `tp` and `fp` those at or above
-    it, and `all_pos` and `all_neg` those of the whole group. `scored` is read more than once.
+    it, and `all_pos` and `all_neg` those of the whole group. `scored` is read once.
     """
-    banded = _with_band(scored, cuts)
-    above = accumulate(count_labels(banded, *by, "band"), by, "band").selectExpr(
+    return tallied_points(tally_scores(scored, by), by, cuts)
+
+
+def tally_scores(scored: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """A scratch table of `pos`, `neg` and `more` aggregates per group and distinct `score`."""
+    score = (F.col("score") + 0.0).alias("score")
+    return materialize(count_labels(scored, *by, score, more=more), "score-tally")
+
+
+def tallied_points(tally: DataFrame, by: Sequence[str], cuts: Sequence[float] | None = None) -> DataFrame:
+    """The `curve_points` of a `tally_scores` table."""
+    banded = _with_band(tally.select(*by, "score", "pos", "neg"), cuts)
+    band_totals = banded.groupBy(*by, "band").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = accumulate(band_totals, by, "band").selectExpr(
         *by, "band", "tp - pos AS pos_above", "fp - neg AS neg_above", "all_pos", "all_neg"
     )
-    points = _count_in_bands(banded, by).join(above, [*by, "band"])
+    points = _run_down_bands(banded, by).join(above, [*by, "band"])
     running = ("tp + pos_above AS tp", "fp + neg_above AS fp")
     return points.selectExpr(*by, "threshold", "pos", "neg", *running, "all_pos", "all_neg")
 
@@ -185,10 +197,12 @@ def _with_band(scored: DataFrame, cuts: Sequence[float] | None) -> DataFrame:
 def _count_in_bands(banded: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
     """Merge tied scores before the shuffle, then run the counts down each band."""
     sums = [F.sum(name).alias(name) for name in also_sum]
+    return _run_down_bands(count_labels(banded, *by, "band", "threshold", more=sums), by)
+
+
+def _run_down_bands(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     running = _from_the_top([*by, "band"], "threshold")
-    return count_labels(banded, *by, "band", "threshold", more=sums).withColumns(
-        {"tp": F.sum("pos").over(running), "fp": F.sum("neg").over(running)}
-    )
+    return counts.withColumns({"tp": F.sum("pos").over(running), "fp": F.sum("neg").over(running)})
 
 
 def _from_the_top(by: Sequence[str], order: str) -> WindowSpec:

@@ -1,7 +1,7 @@
 """Error analysis: where, and on which words, the runs of a prediction log go wrong.
 
-Both the log and the reviews may hold many copies of a row. Each side is therefore reduced to one
-row per key before it is joined, which leaves no hot key: a review meets at most one row per run.
+Both the log and the reviews may hold many copies of a row. Each side is therefore rid of all or
+nearly all of them before it is joined, which leaves no hot key.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tonescale.execution import materialize
 from tonescale.functions.numeric import sum_where
 from tonescale.functions.text import clean_words, whole_review
+from tonescale.operators.copies import thin_copies
 from tonescale.operators.curves import roc_area, score_cuts
 from tonescale.operators.ranking import top_rows
 
@@ -85,12 +86,14 @@ def troublesome_words(
     """Per run, the `k` words with the highest error rate among those in `min_reviews` reviews."""
     is_wrong = (F.col("label") != F.col("prediction")).alias("is_wrong")
     verdicts = log.groupBy("review_id").agg(F.collect_set(F.struct("run_id", is_wrong)).alias("verdicts"))
-    texts = reviews.select("review_id", whole_review().alias("review")).dropDuplicates(["review_id"])
+    texts = thin_copies(reviews.select("review_id", whole_review().alias("review")), ["review_id"])
+    # Stored first, few verdicts can be seen to be few, and then only scored texts are shuffled. Otherwise
+    # the join's one shuffle also brings the remaining copies together.
+    scored = texts.join(materialize(verdicts, "verdicts"), "review_id").distinct()
     # With a review's verdicts in one row, only scored reviews are cleaned, and each just once.
     words = F.array_distinct(clean_words(F.col("review"), stop_words))
     counts = (
-        verdicts.join(texts, "review_id")
-        .select("verdicts", F.explode(words).alias("word"))
+        scored.select("verdicts", F.explode(words).alias("word"))
         .select("word", F.inline("verdicts"))
         .groupBy("run_id", "word")
         .agg(F.count("*").alias("n_reviews"), F.count_if("is_wrong").alias("n_wrong"))

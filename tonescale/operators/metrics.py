@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.operators.curves import curve_areas
+from tonescale.operators.curves import curve_areas, tallied_points, tally_scores
 
 METRICS = ("auc_pr", "auc_roc", "f1", "accuracy")
 
@@ -21,6 +21,16 @@ def confusion_counts(scored: DataFrame, by: Sequence[str], *more: Column) -> Dat
     )
 
 
+def confusion_and_points(scored: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `confusion_counts` and the `curve_points` of rows that all have a prediction, in one scan."""
+    hits = F.expr("count_if(label = 1 AND prediction = 1) AS hits")
+    false_alarms = F.expr("count_if(label = 0 AND prediction = 1) AS false_alarms")
+    tally = tally_scores(scored, by, hits, false_alarms)
+    cells = {"tp": "hits", "fp": "false_alarms", "tn": "neg - false_alarms", "fn": "pos - hits"}
+    confusion = tally.groupBy(*by).agg(*(F.expr(f"sum({n}) AS {cell}") for cell, n in cells.items()))
+    return confusion, tallied_points(tally, by)
+
+
 def row_count() -> Column:
     """The rows behind a `confusion_counts` row."""
     return F.expr("tp + fp + tn + fn")

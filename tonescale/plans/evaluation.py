@@ -17,7 +17,7 @@ def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Compute and store both exact curve areas, weighted F1 and accuracy of every run."""
     output_dir = output_dir or new_folder(spark, "metrics")
     log = read_log(spark, data_dir, "score", "prediction")
-    confusion, points = metrics.confusion_counts(log, _RUN), curves.curve_points(log, _RUN)
+    confusion, points = metrics.confusion_and_points(log, _RUN)
     report = metrics.summarize(confusion, points, _RUN).withColumn("n", metrics.row_count())
     return write_table(report.select(*_RUN, "n", *metrics.METRICS), f"{output_dir}/metrics")
 
@@ -55,8 +55,8 @@ def auc_by_score_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cut-off that would give each run its best accuracy, beside what it did get right."""
     log = read_log(spark, data_dir, "score", "prediction")
-    best = curves.most_accurate_point(curves.curve_points(log, _RUN), _RUN)
-    return best.join(metrics.confusion_counts(log, _RUN), _RUN).select(
+    confusion, points = metrics.confusion_and_points(log, _RUN)
+    return curves.most_accurate_point(points, _RUN).join(confusion, _RUN).select(
         *_RUN,
         "threshold",
         metrics.row_count().alias("n"),

@@ -1,5 +1,7 @@
 """The hashed TF-IDF features of the prepared reviews, and the vocabulary behind them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,10 @@ from tonescale.sources.tables import read_table
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the inverse document frequency of every bucket, used or not, on the train split."""
     train = hashed_splits(read_table(spark, data_dir, "prepared_reviews"), "train")
-    buckets = spark.range(features.WIDTH).select(F.col("id").cast("int").alias("bucket"))
-    doc_freq = F.coalesce("doc_freq", F.lit(0))
-    idf = features.inverse_document_frequency(train.agg(F.count("*")).scalar(), doc_freq)
-    return buckets.join(F.broadcast(features.count_buckets(train)), "bucket", "left").select(
-        "bucket", doc_freq.alias("doc_freq"), idf.alias("idf")
+    statistics = features.TermStatistics.of(train)
+    buckets = np.arange(statistics.width, dtype=np.int32)
+    return spark.createDataFrame(
+        pa.table({"bucket": buckets, "doc_freq": statistics.doc_freq, "idf": statistics.idf})
     )
 
 

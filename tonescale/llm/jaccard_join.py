@@ -19,8 +19,6 @@ from tonescale.llm.shingle_sets import shingle_sets
 
 # Verifying one shingle of a pair, as a share of the cost of joining and counting one prefix match.
 _VERIFY_COST = 0.1
-# With more sets than this outside its largest class, a prefix shingle is first tried against leaders.
-_CROWD = 8
 
 
 class JaccardJoin:
@@ -66,7 +64,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """The `members` with a `class_id` that is equal for equal sets and for sets that links connect.
 
-        Sets in crowded prefix lists are first joined with two leaders per list, which merges a group of
+        Each prefix list is first joined with just two of its sets, its leaders, which merges a group of
         near copies in linear time. That repeats while it pays. The full join then needs only the pairs
         of different classes, and finds all their links.
         """
@@ -75,12 +73,10 @@ class JaccardJoin:
         for attempt in itertools.count():
             entries = self._entries(classes)
             contested = _contested(entries, attempt)
-            crowded = contested.where(F.col("n_outside") > _CROWD)
-            work = crowded.select(F.sum(F.col("n_outside").cast("double") * F.col("n_sets"))).first()[0] or 0
+            work = contested.select(F.sum(F.col("n_outside").cast("double") * F.col("n_sets"))).first()[0] or 0
             if work <= linear_work or 2 * work > work_before:
                 break
-            leaders = crowded.select("shingle", F.explode("leaders").alias("probe"))
-            classes, work_before = _merge(classes, self._matching(leaders, entries, F.lit(True))), work
+            classes, work_before = _merge(classes, self._leader_links(entries, contested)), work
         classes = _merge(classes, self._all_links(entries, contested))
         return stored(relabel(self._members.withColumn("class_id", F.col("set_id")), "class_id", classes), "classed")
 
@@ -88,49 +84,58 @@ class JaccardJoin:
         return self._sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).limit(0)
 
     def _entries(self, classes: DataFrame) -> DataFrame:
-        """The inverted index `(shingle, entry)` of the prefixes."""
-        prefixes = self._sets.select(
-            "set_id",
-            F.col("set_id").alias("class_id"),
-            "size",
-            "matches",
+        """The inverted index: a row per `shingle` of a prefix, from which on its set has `n_left` shingles."""
+        fields = ("set_id", "class_id", "size", "matches")
+        prefixes = self._sets.withColumn("class_id", F.col("set_id")).select(
+            *fields,
             F.size("shingles").cast("long").alias("n_shared"),
             F.slice("shingles", 1, F.col("prefix_length")).alias("prefix"),
         )
-        fields = prefixes.drop("prefix").columns
-        listed = relabel(prefixes, "class_id", classes).select(*fields, F.posexplode("prefix").alias("place", "shingle"))
-        n_left = (F.col("n_shared") - F.col("place")).alias("n_left")
-        return listed.select("shingle", F.struct(*fields, n_left).alias("entry"))
+        listed = relabel(prefixes, "class_id", classes).select("*", F.posexplode("prefix").alias("place", "shingle"))
+        return listed.select("shingle", *fields, (F.col("n_shared") - F.col("place")).alias("n_left"))
+
+    def _leader_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
+        """The links of sets to the leaders of enough of their lists."""
+        led = entries.join(contested, "shingle").select("set_id", "class_id", "matches", F.inline("leaders"))
+        pairs = led.where(F.col("class_id") != F.col("leader_class"))
+        return self._verified(pairs.select("leader_id", "set_id", "matches").toDF("a", "b", "needed"))
 
     def _all_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
-        """Every link between classes. Of two such sets, one is outside the largest class of any list."""
-        marked = entries.join(contested.select("shingle", "largest"), "shingle")
-        outsiders = marked.where(F.col("entry.class_id") != F.col("largest")).withColumnRenamed("entry", "probe")
-        once = (F.col("entry.class_id") == F.col("largest")) | (F.col("probe.set_id") < F.col("entry.set_id"))
-        return self._matching(stored(outsiders, "outsiders"), entries, once)
+        """Every link between classes. Of two such sets, one is outside the largest class of any list.
+
+        The sets of a class that agree in size and m form a cohort. Cohorts are filtered first, each as if it
+        were one set with all their prefixes, so a set that just misses a large class never meets its members.
+        """
+        listed = entries.join(contested.select("shingle", "largest"), "shingle")
+        listed = stored(listed.withColumn("cohort", F.xxhash64("class_id", "size", "matches")), "listed")
+        cohorts = listed.groupBy(listed.drop("set_id", "n_left").columns).agg(F.max("n_left").alias("n_left"))
+        cohorts = stored(cohorts, "cohorts")
 
-    def _matching(self, probes: DataFrame, entries: DataFrame, wanted: Column) -> DataFrame:
-        """Look the probes up in the index, and verify the pairs that have enough prefix matches."""
-        probe, entry = F.col("probe"), F.col("entry")
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select("shingle", F.col("cohort").alias(f"cohort_{name}"), F.struct("*").alias(name))
 
-        def lower(field: str) -> Column:
-            return F.least(probe[field], entry[field])
+        def unordered(field: str) -> tuple[Column, Column]:
+            return F.least(x[field], y[field]), F.greatest(x[field], y[field])
 
-        sizes = probe["size"] + entry["size"]
+        x, y = F.col("x"), F.col("y")
+        needed = F.least(x["matches"], y["matches"])
         # If this is among a link's first m matches, the rest of its overlap lies further on in both sets.
-        best_overlap = F.least(lower("n_shared"), lower("n_left") + lower("matches") - 1)
-        matches = probes.join(entries, "shingle").where(
-            wanted & (probe["class_id"] != entry["class_id"]) & self._suffices(best_overlap, sizes)
-        )
-        pairs = matches.groupBy(
-            lower("set_id").alias("a"),
-            F.greatest(probe["set_id"], entry["set_id"]).alias("b"),
-            lower("matches").alias("needed"),
-        )
-        candidates = pairs.count().where(F.col("count") >= F.col("needed"))
-        for side in "ba":
-            sets = self._sets.select("set_id", "size", "shingles").toDF(side, f"size_{side}", f"shingles_{side}")
-            candidates = candidates.join(sets, side)
+        may_link = self._suffices(F.least(x["n_left"], y["n_left"]) + needed - 1, x["size"] + y["size"])
+        once = (y["class_id"] == y["largest"]) | (x["class_id"] < y["class_id"])
+        outsiders = cohorts.where(F.col("class_id") != F.col("largest"))
+        rough = side(outsiders, "x").join(side(cohorts, "y"), "shingle").where(once & may_link)
+        passes = F.count("*").over(Window.partitionBy(*unordered("cohort"))) >= needed
+        matches = rough.withColumn("passes", passes).where("passes").select("shingle", "cohort_x", "cohort_y")
+        for name in "xy":
+            matches = matches.join(side(listed, name), ["shingle", f"cohort_{name}"])
+        return self._verified(matches.where(may_link).select(*unordered("set_id"), needed).toDF("a", "b", "needed"))
+
+    def _verified(self, matches: DataFrame) -> DataFrame:
+        """The links among the pairs `(a, b)` that have the `needed` number of rows, one per prefix match."""
+        candidates = matches.groupBy("a", "b", "needed").count().where(F.col("count") >= F.col("needed"))
+        for end in "ba":
+            sets = self._sets.select("set_id", "size", "shingles").toDF(end, f"size_{end}", f"shingles_{end}")
+            candidates = candidates.join(sets, end)
         overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
         measured = candidates.withColumn("overlap", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
         return measured.where(self._suffices(overlap, sizes)).select(
@@ -188,18 +193,22 @@ def _contested(entries: DataFrame, seed: int) -> DataFrame:
     One leader is the set with the fewest rarer shingles, which tends to be the original of its near
     copies. The other is drawn at random, and so tends to come from the largest group.
     """
-    entry = F.col("entry")
-    lot = F.xxhash64(entry["set_id"], F.lit(seed))
-    by_class = entries.groupBy("shingle", entry["class_id"].alias("class_id")).agg(
+    lot = F.shiftrightunsigned(F.xxhash64("set_id", F.lit(seed)), 32)
+    ranks = {"plain": F.shiftleft(F.col("size") - F.col("n_left"), 32) + lot, "drawn": lot}
+    by_class = entries.groupBy("shingle", "class_id").agg(
         F.count("*").alias("n"),
-        F.min(F.struct(entry["size"] - entry["n_left"], lot, "entry")).alias("plainest"),
-        F.min(F.struct(lot, "entry")).alias("drawn"),
+        *(F.min(rank).alias(name) for name, rank in ranks.items()),
+        *(F.min_by("set_id", rank).alias(f"{name}_id") for name, rank in ranks.items()),
+    )
+    leaders = (
+        F.struct(F.min_by(f"{name}_id", name).alias("leader_id"), F.min_by("class_id", name).alias("leader_class"))
+        for name in ranks
     )
     lists = by_class.groupBy("shingle").agg(
         F.sum("n").alias("n_sets"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.max_by("class_id", "n").alias("largest"),
-        F.array_distinct(F.array(F.min("plainest")["entry"], F.min("drawn")["entry"])).alias("leaders"),
+        F.slice(F.array_distinct(F.array(*leaders)), 1, F.when(F.sum("n") > 2, 2).otherwise(1)).alias("leaders"),
     )
     return stored(lists.where(F.col("n_outside") > 0), "contested")
 

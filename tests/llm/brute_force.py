@@ -110,7 +110,9 @@ def ppm_bits(training_texts: list[str], text: str, order: int = 4) -> float:
     """The code length of `text` under PPM with method C, full exclusion and frozen counts."""
 
     def padded(raw: str) -> bytes:
-        return b" " * order + b"".join(word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", raw.lower().encode()))
+        return b" " * order + b"".join(
+            word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", raw.lower().encode())
+        )
 
     followers = defaultdict(Counter)
     for data in map(padded, training_texts):

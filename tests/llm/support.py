@@ -9,8 +9,8 @@ from tests.support import run_sql
 from tonescale.execution import small_table
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = """bucket component_id copy count digest document dropped key lane leaks n position rank record
-row score size slice term text_hash ticket""".split()
+CLASHING_COLUMNS = """bucket component_id copy count digest document dropped key lane leaks n position
+rank record row score size slice term text_hash ticket""".split()
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -39,7 +39,9 @@ def model(spark):
     rows = [(n, sentence(n, INSULTS[n % 3] if n < 150 else "")) for n in range(450)]
     labels = [(n, int(n < 150)) for n in range(450)] + [(0, 0), (1, None), (None, 1), (777, 1)]
     labels += [(doc_id, 0) for doc_id, _ in odd_rows()]
-    return fit_toxicity(table(spark, rows + rows[:9] + odd_rows()), table(spark, labels, LABELS), n_landmarks=64)
+    return fit_toxicity(
+        table(spark, rows + rows[:9] + odd_rows()), table(spark, labels, LABELS), n_landmarks=64
+    )
 
 
 @settings(deadline=None)
@@ -72,7 +74,9 @@ def test_texts_are_split_into_sentences_of_plain_words():
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    disguises = [*INSULTS, "B.L.O.C.K.W.I.T", "s n a r f i s h", "gr*um-boz", "blocckwit", "snarxfish", "grumbooz"]
+    disguises = [
+        *INSULTS, "B.L.O.C.K.W.I.T", "s n a r f i s h", "gr*um-boz", "blocckwit", "snarxfish", "grumbooz"
+    ]
     assert (scores(spark, model, [sentence(1000 + n, word) for n, word in enumerate(disguises)]) >= 0.5).all()
     assert (scores(spark, model, [sentence(2000 + n) for n in range(50)]) < 0.5).all()
 
@@ -89,17 +93,23 @@ def test_odd_texts_get_scores_and_a_long_text_is_read_to_its_end(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 1), (3, 1)]])
 def test_without_both_classes_all_texts_score_alike(spark, labels):
     rows = [(n, sentence(n, INSULTS[0])) for n, _ in labels]
-    first, second = scores(spark, fit_toxicity(table(spark, rows), table(spark, labels, LABELS)), ["a", INSULTS[0]])
+    first, second = scores(
+        spark, fit_toxicity(table(spark, rows), table(spark, labels, LABELS)), ["a", INSULTS[0]]
+    )
     assert first == second and (first >= 0.5) == (len(labels) == 3)
 
 
 def test_held_out_documents_are_ranked_well_and_their_labels_are_not_used(spark, typical_data, tmp_path):
     scored = toxicity_scores(spark, typical_data)
     truth = dict(shared_rows(typical_data, "doc_id, toxic", "labels"))
-    judged = [(truth[row.doc_id], row.score) for row in scored.where("held_out").collect() if row.doc_id in truth]
+    judged = [
+        (truth[row.doc_id], row.score) for row in scored.where("held_out").collect() if row.doc_id in truth
+    ]
     assert pairwise_auc(*zip(*judged)) > 0.85
 
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_table(spark, typical_data, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, typical_data, "labels").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     read_table(spark, typical_data, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(toxicity_scores(spark, str(tmp_path)), scored)

@@ -14,11 +14,11 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     takes one step and any graph a logarithmic number. Hubs meet only partial aggregates and joins of stored
     tables, which Spark splits when they are skewed. A node whose only edge is a loop gets no row.
     """
-    ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ends = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     edges = stored(ends.distinct(), "edges")
     if edges.isEmpty():
         return edges.toDF("node", "label")
-    nearby = edges.select(F.explode(F.array("a", "b")).alias("node"), F.explode(F.array("a", "b")).alias("label"))
+    nearby = edges.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS label")
     best = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
     one_hop = stored(nearby.groupBy("node").agg(best), "one-hop")
     two_hops = stored(relabel(nearby, "label", one_hop).groupBy("node").agg(best), "two-hops")

@@ -22,7 +22,8 @@ from tonescale.llm.arrays import group_windows, owners_of, ranges, reduce_groups
 from tonescale.llm.runtime import map_texts, shipped, stored
 from tonescale.llm.words import terms
 
-_LEAKS = "array<struct<item_id long, coverage double, tiles array<struct<item_start int, start int, length int>>>>"
+_TILES = "array<struct<item_start int, start int, length int>>"
+_LEAKS = f"array<struct<item_id long, coverage double, tiles {_TILES}>>"
 
 
 class Tile(NamedTuple):
@@ -83,7 +84,9 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[Tile
         return starts, window_hashes(words, length)[starts]
 
     def has_no_match(length: int) -> bool:
-        return not np.isin(free_windows(item, item_free, length)[1], free_windows(text, text_free, length)[1]).any()
+        _, item_hashes = free_windows(item, item_free, length)
+        _, text_hashes = free_windows(text, text_free, length)
+        return not np.isin(item_hashes, text_hashes).any()
 
     tiles, lengths = [], range(min_tile, min(len(item), len(text)) + 1)
     # Bisecting for the longest match stays fast on repetitive text, where all pairs of places match.
@@ -112,7 +115,9 @@ class _SeedIndex:
         self._starts = starts_of(self._lengths)
         seeds, n_seeds = group_windows(self._words, self._lengths, rule.min_tile)
         order = np.argsort(seeds)
-        distinct, self._first_use, self._n_uses = np.unique(seeds[order], return_index=True, return_counts=True)
+        distinct, self._first_use, self._n_uses = np.unique(
+            seeds[order], return_index=True, return_counts=True
+        )
         self._seeds, self._uses = pd.Index(distinct), ranges(self._starts, n_seeds)[order]
         self._item_at = owners_of(self._lengths)
 
@@ -135,8 +140,10 @@ class _SeedIndex:
         uses = self._uses[ranges(self._first_use[shared], self._n_uses[shared])]
         covered = np.unique(uses[:, None] + np.arange(rule.min_tile))
         items, n_covered = np.unique(self._item_at[covered], return_counts=True)
-        for item in items[(n_covered / self._lengths[items] >= rule.min_coverage) | (n_covered >= rule.verbatim)]:
-            tiles = greedy_tiles(self._words[self._starts[item] :][: self._lengths[item]], words, rule.min_tile)
+        may_leak = (n_covered / self._lengths[items] >= rule.min_coverage) | (n_covered >= rule.verbatim)
+        for item in items[may_leak]:
+            item_words = self._words[self._starts[item] :][: self._lengths[item]]
+            tiles = greedy_tiles(item_words, words, rule.min_tile)
             coverage = sum(tile.length for tile in tiles) / self._lengths[item]
             if coverage >= rule.min_coverage or any(tile.length >= rule.verbatim for tile in tiles):
                 yield self._item_ids[item], coverage, tiles

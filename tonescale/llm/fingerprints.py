@@ -58,7 +58,9 @@ def add_signatures(
 
 def likeness(signatures: Column | str, others: Column | str) -> Column:
     """The share of equal signatures among the subsets in which either text has a term."""
-    agreement = F.zip_with(signatures, others, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
+    agreement = F.zip_with(
+        signatures, others, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
+    )
     return F.size(F.filter(agreement, lambda equal: equal)) / F.size(F.array_compact(agreement))
 
 
@@ -81,7 +83,8 @@ def _sign(texts: pa.Array, lexicon: pd.Index) -> pa.Array:
         n_members = np.bincount(owners[members], minlength=len(texts))
         signatures[:, subset] = hash_groups(hashes[members], n_members)
         blank[:, subset] = (n_members == 0) & (subset > 0)
-    return as_lists(pa.array(signatures.view(np.int64).ravel(), mask=blank.ravel()), np.full(shape[0], shape[1]))
+    values = pa.array(signatures.view(np.int64).ravel(), mask=blank.ravel())
+    return as_lists(values, np.full(len(texts), len(SUBSET_SHARES)))
 
 
 def _add_by_join(frame: DataFrame, lexicon: DataFrame, text: str, name: str) -> DataFrame:
@@ -91,15 +94,15 @@ def _add_by_join(frame: DataFrame, lexicon: DataFrame, text: str, name: str) ->
 
     @F.arrow_udf("array<long>")
     def sign(texts: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [_sign(texts[part], pd.Index(known[part].flatten().unique().to_numpy())) for part in text_slices(texts)]
-        )
+        signed = []
+        for part in text_slices(texts):
+            signed.append(_sign(texts[part], pd.Index(known[part].flatten().unique().to_numpy())))
+        return pa.concat_arrays(signed)
 
     digest = F.unhex(F.md5(or_empty(text))).alias("digest")
     held = frame.select(digest, map_texts(text, distinct_terms, "array<long>").alias("terms"))
     known = held.select("digest", F.explode("terms").alias("term")).join(lexicon, "term")
-    rows = frame.select(digest, F.struct("*").alias("row")).join(
-        stored(known.groupBy("digest").agg(F.collect_set("term").alias("known")), "known-terms"), "digest", "left"
-    )
+    by_text = stored(known.groupBy("digest").agg(F.collect_set("term").alias("known")), "known-terms")
+    rows = frame.select(digest, F.struct("*").alias("row")).join(by_text, "digest", "left")
     signed = F.col("row").withField(name, sign(or_empty(F.col("row")[text]), "known"))
     return rows.select(signed.alias("row")).select("row.*")

@@ -80,7 +80,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     verdict = fit_languages(documents.where(~held_out())).identify("text")
     return documents.select("doc_id", verdict.alias("verdict")).select(
-        "doc_id", held_out().alias("held_out"), F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.bits"
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        "verdict.bits",
     )
 
 

@@ -57,7 +57,9 @@ def strip_lines(documents: DataFrame, keys: DataFrame, runs: LineRuns, min_docs:
     No rows give no rows.
     """
     lost = keys.join(runs.shared_keys(min_docs), "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    drops = stored(lost.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped")), "drops")
+    drops = stored(
+        lost.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped")), "drops"
+    )
 
     same_row = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (
         F.xxhash64("document.text") == F.col("text_hash")

@@ -1,7 +1,7 @@
 """A stored index of line hashes, kept as levelled sorted runs.
 
-A run is a Parquet table that is bucketed and sorted by hash. So a batch is joined with the runs, and runs
-are compacted, by merging bucket with bucket: the bulk of the index is never shuffled again.
+A run is a Parquet table that is bucketed and sorted by hash. So a batch is joined with the runs by merging
+bucket with bucket, and only a compaction ever shuffles what is stored.
 """
 
 import uuid
@@ -108,14 +108,13 @@ class LineRuns:
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Merge from the newest run on, so that the large old ones are read in place.
 
-        A union would be shorter, but Spark 4.1 takes one of bucketed scans for bucketed, and miscounts.
+        Grouping their union would miscount: Spark 4.1 skips that shuffle without lining up the buckets.
         """
 
         def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
-            both = older.hint("merge").join(newer.toDF("key", "new_keeper", "n_more"), "key", "full").fillna(
-                0, ["n_docs", "n_more"]
-            )
-            return both.selectExpr("key", "coalesce(keeper, new_keeper) AS keeper", "n_docs + n_more AS n_docs")
+            both = older.hint("merge").join(newer.toDF("key", "new_keeper", "n_more"), "key", "full")
+            keeper, n_docs = "coalesce(keeper, new_keeper)", "coalesce(n_docs, 0) + coalesce(n_more, 0)"
+            return both.selectExpr("key", f"{keeper} AS keeper", f"{n_docs} AS n_docs")
 
         return reduce(merge, map(self._scan, reversed(runs)))
 

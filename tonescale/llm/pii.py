@@ -5,13 +5,13 @@ how reliable each labeler is, and the resulting soft labels train a span classif
 and neighbouring words (Ratner et al., "Data programming", 2016). No labelled data is needed.
 """
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonescale.functions.numeric import array_literal
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.fitting import fit_logistic, sigmoid
 from tonescale.llm.pii_rules import LABELERS, candidate_spans
@@ -22,7 +22,6 @@ _SURFACE_SLOTS = 512
 # Every labeler starts as if it had been right on 8 of 10 votes, and is taken to beat chance.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
 _RELIABILITY_RANGE = (0.55, 0.99)
-_MAX_EM_STEPS = 10_000
 _EXAMPLE_COST = 10.0
 # A span on which all labelers abstain is most likely nothing. It trains as such, at this weight.
 _SILENT_WEIGHT = 0.3
@@ -44,7 +43,7 @@ class SpanModel:
         check and international phone numbers. Others need a `chance` above one half. Spans of different
         kinds may overlap. A null or empty text has none. Tagging needs no shuffle.
         """
-        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "array<double>")
+        weights = array_literal(self.weights.tolist(), "double")
 
         def judge(span: Column) -> Column:
             features = F.concat(_votes(span), _surface(span))
@@ -67,14 +66,16 @@ def fit_span_model(documents: DataFrame, examples_per_ballot: int = 100) -> Span
     """
     span = F.col("span")
     spans = documents.select(F.explode_outer(candidate_spans(or_empty("text"))).alias("span")).dropna()
-    vectors = spans.select(span["kind"].alias("kind"), _votes(span).alias("votes"), _surface(span).alias("surface"))
+    vectors = spans.select(
+        span["kind"].alias("kind"), _votes(span).alias("votes"), _surface(span).alias("surface")
+    )
     counts = stored(vectors.groupBy("kind", "votes", "surface").count(), "span-counts")
 
     ballots = sorted(counts.groupBy("votes").agg(F.sum("count").alias("n")).collect())
     reliabilities = estimate_reliabilities(_vote_matrix(ballots), np.array([row.n for row in ballots]))
 
-    drawn = top_rows(counts, ["kind", "votes"], [F.xxhash64("surface"), "surface"], examples_per_ballot, "rank")
-    examples = sorted(drawn.collect())
+    at_random = [F.xxhash64("surface"), "surface"]
+    examples = sorted(top_rows(counts, ["kind", "votes"], at_random, examples_per_ballot, "rank").collect())
     votes = _vote_matrix(examples)
     rows = np.zeros((len(examples), len(LABELERS) + _SURFACE_SLOTS))
     for row, example in zip(rows, examples):
@@ -86,17 +87,18 @@ def fit_span_model(documents: DataFrame, examples_per_ballot: int = 100) -> Span
     return SpanModel(reliabilities, fit_logistic(rows * values, chances, costs) * values)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's chance of being right when it votes, by expectation-maximisation.
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, max_steps: int = 10_000) -> np.ndarray:
+    """Each labeler's chance of being right when it votes, by up to `max_steps` of expectation-maximisation.
 
     `votes` has a row of 1, -1 and 0 for each ballot, which occurs `counts` times. Labelers are taken to err
     independently, and an abstention says nothing.
     """
     reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
-    for _ in range(_MAX_EM_STEPS):
+    n_votes = counts @ (votes != 0)
+    for _ in range(max_steps):
         personal = _posterior(votes, reliabilities)[:, None]
         n_right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        updated = np.clip((n_right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), *_RELIABILITY_RANGE)
+        updated = np.clip((n_right + _PRIOR_RIGHT) / (n_votes + _PRIOR_VOTES), *_RELIABILITY_RANGE)
         change, reliabilities = np.abs(updated - reliabilities).max(), updated
         if change < 1e-7:
             break
@@ -116,7 +118,9 @@ def _vote_matrix(rows: list) -> np.ndarray:
 
 def _votes(span: Column) -> Column:
     """The numbers of the labelers that vote on a span. They are also its first features."""
-    fired = (F.when((span["kind"] == labeler.kind) & labeler.fires(span), n) for n, labeler in enumerate(LABELERS))
+    fired = (
+        F.when((span["kind"] == labeler.kind) & labeler.fires(span), n) for n, labeler in enumerate(LABELERS)
+    )
     return F.array_compact(F.array(*fired))
 
 
@@ -132,5 +136,5 @@ def _surface(span: Column) -> Column:
         F.lower(F.regexp_extract(span["before"], r"(?<!\p{L})(\p{L}++)\P{L}*+$", 1)),
         F.lower(F.regexp_extract(span["after"], r"\p{L}+", 0)),
     )
-    slots = (F.pmod(F.hash(span["kind"], F.lit(n), trait), F.lit(_SURFACE_SLOTS)) for n, trait in enumerate(traits))
-    return F.array(*(slot + len(LABELERS) for slot in slots))
+    hashes = (F.hash(span["kind"], F.lit(n), trait) for n, trait in enumerate(traits))
+    return F.array(*(F.pmod(code, F.lit(_SURFACE_SLOTS)) + len(LABELERS) for code in hashes))

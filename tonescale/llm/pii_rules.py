@@ -51,8 +51,8 @@ def _is_card(value: Column) -> Column:
             digit = F.ascii(F.substring(digits, -place, 1)) - ord("0")
             return total + F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-        n = F.length(digits)
-        return F.when(n.between(12, 19), F.aggregate(F.sequence(F.lit(1), n), F.lit(0), add) % 10 == 0).otherwise(False)
+        checksum = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+        return F.when(F.length(digits).between(12, 19), checksum % 10 == 0).otherwise(False)
 
     return let(_digits(value), passes_luhn)
 
@@ -97,7 +97,8 @@ FINDERS = (
     Finder(
         "name",
         "any",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?:{'|'.join(NAME_CUES)}))(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?:{'|'.join(NAME_CUES)}))"
+        r"(?: \p{Lu}\p{Ll}++){1,2}",
     ),
 )
 
@@ -129,10 +130,12 @@ def _find(text: Column, finder: Finder) -> Column:
                 F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             )
 
-        return F.transform(running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))), span)
+        advances = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        return F.transform(running_sums(advances), span)
 
     def locate(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, finder.pattern), lambda gaps: spans(values, gaps)))
+        located = let(F.split(text, finder.pattern), lambda gaps: spans(values, gaps))
+        return F.when(F.size(values) > 0, located)
 
     return let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), locate)
 

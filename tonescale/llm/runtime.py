@@ -62,7 +62,9 @@ def map_texts(
     return by_slice(or_empty(text))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about `max_bytes` in their column `text`, which must hold no null."""
     for batch in batches:
         for part in text_slices(batch["text"], max_bytes):

@@ -49,7 +49,8 @@ class Sentences:
         raw = cut_strings(data, offsets).dictionary_encode()
         bare = pc.replace_substring_regex(raw.dictionary, r"[^\pL\pN]+", "").dictionary_encode()
         codes = bare.indices.to_numpy()[raw.indices.to_numpy()]
-        return cls(bare.dictionary, codes, np.diff(firsts, append=len(codes)), np.bincount(text_of, minlength=len(texts)))
+        n_words, n_sentences = np.diff(firsts, append=len(codes)), np.bincount(text_of, minlength=len(texts))
+        return cls(bare.dictionary, codes, n_words, n_sentences)
 
 
 def _cut_long_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,9 @@ def shuffle_into_shards(
     columns = documents.drop("shard", "slot")
     size = F.octet_length(or_empty("text")).cast("long") + _ROW_BYTES
     records = columns.select(
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"), size.alias("size"), F.struct("*").alias("record")
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
+        size.alias("size"),
+        F.struct("*").alias("record"),
     )
     records, tickets = _spread_piles(records)
     n_rows, n_bytes = tickets.select(F.sum("n"), F.sum("size")).first()
@@ -104,10 +106,11 @@ def fisher_yates(n: Column, seed: Column) -> Column:
 
 
 def _spread_piles(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give the repeats of much-repeated rows tickets of their own. Also returns `(ticket, n, size)` totals."""
+    """Give each repeat of a much-repeated row its own ticket. Also returns `(ticket, n, size)` totals."""
 
     def totals(frame: DataFrame) -> DataFrame:
-        return stored(frame.groupBy("ticket").agg(F.count("*").alias("n"), F.sum("size").alias("size")), "tickets")
+        sums = frame.groupBy("ticket").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        return stored(sums, "tickets")
 
     tickets = totals(records)
     if tickets.where(F.col("n") > _MAX_PILE).isEmpty():
@@ -119,7 +122,9 @@ def _spread_piles(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = blocks.repartition("ticket", "first").withColumn(
         "copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, last)))
     )
-    spread = copies.withColumn("ticket", F.xxhash64("ticket", F.to_json("record"), "copy")).select(records.columns)
+    spread = copies.select(
+        F.xxhash64("ticket", F.to_json("record"), "copy").alias("ticket"), "size", "record"
+    )
     single = records.join(piles, "ticket", "left_anti")
     return single.union(spread), tickets.where(F.col("n") <= _MAX_PILE).union(totals(spread))
 

@@ -45,7 +45,8 @@ class SubsequenceKernel:
                 weights.append(np.full(len(first), self.decay**gap))
         keys, places = np.unique(np.concatenate(keys), return_inverse=True)
         owners, weights = (keys >> _CODE_BITS).astype(np.int64), np.bincount(places, np.concatenate(weights))
-        return owners, keys & ((1 << _CODE_BITS) - 1), weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        norms = np.sqrt(np.bincount(owners, weights**2))
+        return owners, keys & ((1 << _CODE_BITS) - 1), weights / norms[owners]
 
 
 class Landmarks:
@@ -55,7 +56,9 @@ class Landmarks:
         self.words, self._kernel = words, kernel
         owners, codes, weights = kernel.features(pa.array(words, pa.string()))
         order = np.argsort(codes, kind="stable")
-        distinct, self._first, self._n_holders = np.unique(codes[order], return_index=True, return_counts=True)
+        distinct, self._first, self._n_holders = np.unique(
+            codes[order], return_index=True, return_counts=True
+        )
         self._codes, self._holders, self._weights = pd.Index(distinct), owners[order], weights[order]
 
     def similarities(self, words: pa.Array) -> np.ndarray:
@@ -64,7 +67,8 @@ class Landmarks:
 
     def combine(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """`similarities(words) @ coefficients`, without holding the whole matrix."""
-        return np.concatenate([[], *(np.einsum("wl,l->w", block, coefficients) for block in self._blocks(words))])
+        sums = (np.einsum("wl,l->w", block, coefficients) for block in self._blocks(words))
+        return np.concatenate([[], *sums])
 
     def whitening(self) -> np.ndarray:
         """The Nyström map. Rows of `similarities` times this matrix have the kernel as their dot product,

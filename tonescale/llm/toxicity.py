@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.llm.arrays import as_lists, distinct_in_groups, group_argmax, owners_of, ranges, reduce_groups, starts_of
+from tonescale.llm.arrays import (
+    as_lists,
+    distinct_in_groups,
+    group_argmax,
+    owners_of,
+    ranges,
+    reduce_groups,
+    starts_of,
+)
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.fitting import fit_logistic, fit_svm, sigmoid
 from tonescale.llm.runtime import map_texts, shipped, small_batches, stored
@@ -24,6 +32,7 @@ from tonescale.llm.string_kernel import Landmarks, SubsequenceKernel
 from tonescale.llm.words import WordMemo
 
 _SLICE_BYTES = 4 << 20
+_MAX_SAMPLE_TASKS = 64
 _COMMON_WORDS = 20_000
 # A toxic text is represented by one of every ten sentences, but by one at least and three at most.
 _SENTENCES_PER_WITNESS = 10
@@ -46,7 +55,7 @@ class SentenceSvm:
         return self._memo(sentences.vocabulary).to_numpy()[sentences.codes]
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which texts have words, and for those a 1, the highest margin and the density of toxic sentences."""
+        """Which texts have words, and for each a 1, its highest margin and how dense its toxicity is."""
         sentences = Sentences.of(texts)
         margins = reduce_groups(self.word_values(sentences), sentences.n_words) + self.bias
         n_sentences = sentences.n_sentences[sentences.n_sentences > 0]
@@ -115,7 +124,9 @@ def fit_toxicity(
     return ToxicityModel(fitted, _calibrate(sample, fitted, class_sizes))
 
 
-def _draw_sample(documents: DataFrame, labels: DataFrame, rows_per_class: int) -> tuple[DataFrame, np.ndarray]:
+def _draw_sample(
+    documents: DataFrame, labels: DataFrame, rows_per_class: int
+) -> tuple[DataFrame, np.ndarray]:
     """The sample's `(text, toxic)`, and the numbers of clean and toxic ids from which it was drawn."""
     judged = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     present = judged.join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -125,10 +136,11 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, rows_per_class: int) -
         verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for verdict in (False, True)
     )
-    drawn = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    one_per_id = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    drawn = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    one_per_id = drawn.groupBy("doc_id", "toxic").agg(F.max(or_empty("text")).alias("text"))
     sample = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return stored(sample.repartition(documents.sparkSession.sparkContext.defaultParallelism), "sample"), np.array(class_sizes)
+    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, _MAX_SAMPLE_TASKS)
+    return stored(sample.repartition(tasks), "sample"), np.array(class_sizes)
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -137,13 +149,14 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _SLICE_BYTES):
             sentences = Sentences.of(batch["text"])
-            codes, _, lengths = distinct_in_groups(sentences.codes, reduce_groups(sentences.n_words, sentences.n_sentences))
+            words, n_words = sentences.vocabulary, reduce_groups(sentences.n_words, sentences.n_sentences)
+            codes, _, lengths = distinct_in_groups(sentences.codes, n_words)
             toxic = np.repeat(np.asarray(batch["toxic"]), lengths)
-            counts = (np.bincount(codes[rows], minlength=len(sentences.vocabulary)) for rows in (toxic, ~toxic))
-            yield pa.record_batch([sentences.vocabulary.cast(batch["text"].type), *counts], ["word", "n_toxic", "n_clean"])
+            counts = (np.bincount(codes[rows], minlength=len(words)) for rows in (toxic, ~toxic))
+            yield pa.record_batch([words.cast(batch["text"].type), *counts], ["word", "n_toxic", "n_clean"])
 
     partial = sample.mapInArrow(count, "word string, n_toxic long, n_clean long").where(F.col("word") != "")
-    return stored(partial.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n_toxic", "n_clean"))), "word-counts")
+    return stored(partial.groupBy("word").sum().toDF(*partial.columns), "word-counts")
 
 
 def _first_guess(counts: DataFrame, n_landmarks: int, kernel: SubsequenceKernel) -> SentenceSvm:
@@ -155,13 +168,15 @@ def _first_guess(counts: DataFrame, n_landmarks: int, kernel: SubsequenceKernel)
     leaning = counts.withColumn("leaning", F.col("n_toxic") * np.log(9) - n * np.log(1 + 8 * share))
     n_suspects = n_landmarks // 2
     suspects = leaning.where(F.col("leaning") > 0).orderBy(F.desc("leaning"), "word").take(n_suspects)
-    common = leaning.where(F.col("leaning") <= 0).orderBy(F.desc("n_clean"), "word").limit(_COMMON_WORDS).toArrow()
+    harmless = leaning.where(F.col("leaning") <= 0)
+    common = harmless.orderBy(F.desc("n_clean"), "word").limit(_COMMON_WORDS).toArrow()
 
     words, strengths = [row.word for row in suspects], np.array([row.leaning for row in suspects])
     confusion = Landmarks(words, kernel).combine(common["word"].combine_chunks(), strengths)
     order = np.argsort(-confusion * np.sqrt(common["n_clean"].to_numpy()), kind="stable")
     lookalikes = common["word"].take(order[: n_landmarks - n_suspects]).to_pylist()
-    return SentenceSvm(Landmarks(words + lookalikes, kernel), np.append(strengths, np.zeros(len(lookalikes))), 0.0)
+    coefficients = np.append(strengths, np.zeros(len(lookalikes)))
+    return SentenceSvm(Landmarks(words + lookalikes, kernel), coefficients, 0.0)
 
 
 def _examples(sample: DataFrame, svm: SentenceSvm) -> tuple[np.ndarray, np.ndarray]:
@@ -176,10 +191,14 @@ def _examples(sample: DataFrame, svm: SentenceSvm) -> tuple[np.ndarray, np.ndarr
 
     found = sample.mapInArrow(find, "share double, values array<float>")
     table = found.withColumn("order", F.xxhash64("share", "values")).toArrow().sort_by("order")
-    return table["share"].to_numpy(), pc.list_flatten(table["values"]).to_numpy().reshape(len(table), n_landmarks)
+    similarities = pc.list_flatten(table["values"]).to_numpy().reshape(len(table), n_landmarks)
+    return table["share"].to_numpy(), similarities
 
 
-def _worst_sentences(svm: SentenceSvm, texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _worst_sentences(
+    svm: SentenceSvm, texts: pa.Array, toxic: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The `_examples` of some texts, a few at a time."""
     sentences = Sentences.of(texts)
     values, owners = svm.word_values(sentences), owners_of(sentences.n_sentences)
     n_wanted = np.clip(toxic * sentences.n_sentences // _SENTENCES_PER_WITNESS, 1, _MAX_WITNESSES)
@@ -219,4 +238,5 @@ def _calibrate(sample: DataFrame, svm: Callable[[], SentenceSvm], class_sizes: n
     drawn = np.bincount(toxic, minlength=2)
     if not drawn.all():
         return np.array([np.log((drawn[1] + 1) / (drawn[0] + 2)), 0, 0])
-    return fit_logistic(rows[:, 1:], rows[:, 0], (class_sizes / class_sizes.sum() * len(toxic) / drawn)[toxic])
+    class_weights = class_sizes / class_sizes.sum() * len(toxic) / drawn
+    return fit_logistic(rows[:, 1:], rows[:, 0], class_weights[toxic])

@@ -63,7 +63,9 @@ def _review_lines(rng: random.Random) -> list[dict]:
     def record() -> str:
         return ",".join([rng.choice(_CODES), *(field() for _ in range(rng.choice([1, 2, 2, 2, 3])))])
 
-    cut_off = ['2,title,"', '2,"', '1,title,"cut \\" off, here', '2,"\\"",kept', '2,quote,"\\""', '1,cut,"\\"']
+    cut_off = [
+        '2,title,"', '2,"', '1,title,"cut \\" off, here', '2,"\\"",kept', '2,quote,"\\""', '1,cut,"\\"'
+    ]
     files = [
         ["Sentiment,Title,Text", "", " \t", *cut_off, *(record() for _ in range(150))],
         ["2,opens with,a review", "Sentiment,Title,Text", *["1,same,line"] * 60],

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: DuckDB views, table comparison and small hand-made data folders."""
 
+import json
 import os
 import random
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonescale.execution import scratch_folder
 from tonescale.sources.tables import SCHEMAS
 
 
@@ -67,17 +69,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the `with` block, holds the physical plan of each query that ran in it."""
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        store = spark._jsparkSession.sharedState().statusStore()
-        recent = store.executionsList(max(0, store.executionsCount() - 100), 100)
-        return [recent.apply(place) for place in range(recent.size())]
-
-    last, plans = max((run.executionId() for run in executions()), default=-1), []
-    yield plans
-    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+    """A list that, after the `with` block, holds the physical plan of each query that ran in it.
+
+    The plans come from an event log that is written only for that time.
+    """
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(scratch_folder(spark, "events"))
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "plans",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    plans = []
+    try:
+        yield plans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "plans").read_bytes().splitlines())
+    plans += [event["physicalPlanDescription"] for event in events if "ExecutionStart" in event["Event"]]
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:

@@ -69,5 +69,7 @@ def test_a_prepared_corpus_is_a_data_folder_for_other_jobs(spark, odd_data, tmp_
 
 
 def test_a_preview_gets_past_a_much_copied_review(spark):
-    reviews = spark.range(900).selectExpr("id DIV 150 AS review_id", "1 AS sentiment", "'a' AS title", "'b' AS text")
+    reviews = spark.range(900).selectExpr(
+        "id DIV 150 AS review_id", "1 AS sentiment", "'a' AS title", "'b' AS text"
+    )
     assert rows_of(preview(reviews, 3)) == [(review_id, 1, "a", "b", 900) for review_id in range(3)]

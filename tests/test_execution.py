@@ -70,12 +70,19 @@ def test_scores_are_only_ever_sorted_within_a_band(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "column"),
-    [("roc_curve", "raw_pos"), ("metrics_report", "raw_pos"), ("best_threshold", "raw_pos"), ("idf_weights", "text")],
+    [
+        ("roc_curve", "raw_pos"),
+        ("metrics_report", "raw_pos"),
+        ("best_threshold", "raw_pos"),
+        ("idf_weights", "text"),
+    ],
 )
 def test_the_large_table_is_scanned_once(spark, typical_data, name, column):
     with executed_plans(spark) as plans:
         JOBS[name](spark, typical_data).collect()
-    scans = [re.findall(rf"ReadSchema: .*\b{column}:", plan) for plan in plans if "DeserializeToObject" not in plan]
+    scans = [
+        re.findall(rf"ReadSchema: .*\b{column}:", plan) for plan in plans if "DeserializeToObject" not in plan
+    ]
     assert sum(map(len, scans)) == 1
 
 

@@ -84,7 +84,9 @@ def test_a_model_table_with_a_repeated_bucket_is_refused(spark):
 
 
 def test_a_wider_model_is_loaded_whole_or_refused(spark):
-    table = small_table(spark, [(200_000, 1.0, 1.0, 250_000)], "bucket int, idf double, weight double, width int")
+    table = small_table(
+        spark, [(200_000, 1.0, 1.0, 250_000)], "bucket int, idf double, weight double, width int"
+    )
     model = LinearModel.from_table(table)
     assert (list(model.buckets), model.width) == ([200_000], 250_000)
     with pytest.raises(ValueError, match="outside"):

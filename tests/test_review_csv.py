@@ -36,7 +36,7 @@ LINES = {
     '"+2",quoted,code': (2, "quoted", "code"),
     "2147483648,too,large": (None, "too", "large"),
     '1,long,"' + 'a,\\"' * 50_000 + '"': (1, "long", 'a,"' * 50_000),
-    '1,"line separator","\u0085"': (1, "line separator", "\u0085"),
+    '1,"line\u2028separator","\u0085"': (1, "line\u2028separator", "\u0085"),
 }
 
 
@@ -59,7 +59,11 @@ def test_the_stream_and_the_audit_read_lines_like_the_batch(spark, tmp_path):
 @pytest.mark.parametrize(
     ("dialect", "content", "records"),
     [
-        (Dialect(escape='"'), 'S,T,T\n2,"a ""b"", c","d\\"\n1,t,""""', [(2, 'a "b", c', "d\\"), (1, "t", '"')]),
+        (
+            Dialect(escape='"'),
+            'S,T,T\n2,"a ""b"", c","d\\"\n1,t,""""',
+            [(2, 'a "b", c', "d\\"), (1, "t", '"')],
+        ),
         (Dialect(header=False), "2,a,b\r\n1,c,d", [(2, "a", "b"), (1, "c", "d")]),
         (Dialect(multi_line=True), 'S,T,T\n2,a,"b\nc"\n２,d,e', [(2, "a", "b\nc"), (None, "d", "e")]),
     ],

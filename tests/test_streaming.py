@@ -151,7 +151,10 @@ def test_a_quarter_may_arrive_in_parts_and_old_files_are_not_opened_again(spark,
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(deliveries.incremental_word_counts, "word_counts"), (feeds.stream_daily_class_counts, "daily_class_counts")],
+    [
+        (deliveries.incremental_word_counts, "word_counts"),
+        (feeds.stream_daily_class_counts, "daily_class_counts"),
+    ],
 )
 def test_a_table_without_its_checkpoint_or_the_reverse_is_refused(spark, arriving, tmp_path, job, table):
     deliver(arriving, 1)
@@ -170,5 +173,7 @@ def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_
         table.add(f"update-{n}", small_table(spark, [(n % 2, n)], table.schema))
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 50_000 + 12 + 2
     assert len(table.obsolete_folders()) == 10
-    assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
+    assert not any(
+        folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles()
+    )
     assert rows_of(table.read().groupBy("n").count()) == [(1, 49_998), (12, 1), (13, 1)]

@@ -79,8 +79,12 @@ def repeats(spark, counts_and_labels):
 def test_high_counts_are_split_where_the_mllib_tree_splits_them(spark):
     train = TrainingSet.of(repeats(spark, [(0, 0)] + [(40, 0), (80, 1)] * 50), WIDTH)
     unseen = repeats(spark, [(n, 0) for n in (0, 40, 59, 61, 80, 500)])
-    features, unseen_features = (scale_terms(rows, train.statistics.idf, "features") for rows in (train.rows, unseen))
-    expected = DecisionTreeClassifier().fit(features).transform(unseen_features).select("row_id", "prediction")
+    features, unseen_features = (
+        scale_terms(rows, train.statistics.idf, "features") for rows in (train.rows, unseen)
+    )
+    expected = DecisionTreeClassifier().fit(features).transform(unseen_features).select(
+        "row_id", "prediction"
+    )
     predicted = fit_tree(train).predict(unseen).select("row_id", "prediction")
     assert rows_of(predicted) == rows_of(expected) == list(enumerate([0, 0, 0, 1, 1, 1]))
 
@@ -137,7 +141,9 @@ def test_each_forest_node_takes_the_best_split_of_its_draw(train, forest):
     counts, labels = dense_counts(train.rows)
     in_each_tree = train.rows.selectExpr("row_id", "explode(sequence(0, 11)) AS tree")
     sampled = with_bootstrap_weight(in_each_tree, SEED).orderBy("tree", "row_id").toPandas()
-    reaching = {(tree, 1): np.arange(len(labels)).repeat(rows.weight) for tree, rows in sampled.groupby("tree")}
+    reaching = {
+        (tree, 1): np.arange(len(labels)).repeat(rows.weight) for tree, rows in sampled.groupby("tree")
+    }
     for tree, node_id, node in forest.nodes():
         here, depth = reaching[tree, node_id], node_id.bit_length() - 1
         if depth == 3:
@@ -193,7 +199,9 @@ def test_the_planted_words_are_the_most_important(spark, tmp_path):
     rng = np.random.default_rng(0)
 
     def text(label):
-        return " ".join(f"{kind}{n}" for kind in (f"marker{label}x", "filler") for n in rng.integers(800, size=200))
+        return " ".join(
+            f"{kind}{n}" for kind in (f"marker{label}x", "filler") for n in rng.integers(800, size=200)
+        )
 
     rows = [{"row_id": n, "split": "train", "label": n % 2, "text": text(n % 2)} for n in range(400)]
     add_file(tmp_path, "prepared_reviews", rows)

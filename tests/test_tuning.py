@@ -49,7 +49,9 @@ def test_the_whole_search_finds_and_stores_one_good_winner(spark, typical_data,
 
 
 def test_test_rows_do_not_influence_the_search(spark, planted_data, tmp_path, monkeypatch):
-    spoiled = [row | {"text": "awful", "label": 1} if row["split"] == "test" else row for row in planted_reviews()]
+    spoiled = [
+        row | {"text": "awful", "label": 1} if row["split"] == "test" else row for row in planted_reviews()
+    ]
     add_file(tmp_path, "prepared_reviews", spoiled)
     monkeypatch.setattr(search, "TRIALS", 3)
     trials = [rows_of(tuning.svm_random_search(spark, folder)) for folder in (str(tmp_path), planted_data)]

@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,7 +30,10 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tonescale-"))
+    temporary = tempfile.mkdtemp(prefix="tonescale-")
+    file_system, path = files.resolve(spark, temporary)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -71,10 +74,11 @@ def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     stored = frame.checkpoint()
+    written = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     try:
         yield stored
     finally:
-        file_system, own_files = files.resolve(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        file_system, own_files = files.resolve(spark, written)
         file_system.delete(own_files, True)
 
 

@@ -67,7 +67,7 @@ def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[Line
 
 @contextmanager
 def with_vectors(train: TrainingSet, n_fits: int) -> Iterator[TrainingSet]:
-    """`train` with checkpointed `vectors` for `n_fits` fits. If they are built here, they end with the block."""
+    """`train` with checkpointed `vectors` for `n_fits` fits. If built here, they end with the block."""
     if train.vectors is not None:
         yield train
         return

@@ -197,7 +197,9 @@ def count_thresholds(hashed: DataFrame) -> DataFrame:
         (F.shiftright(F.lag("tf", 1, 0).over(ascending) + F.col("tf"), 1) + 1).alias("min_count"),
     )
     kept = candidates.groupBy("bucket", "cell").agg(F.min("min_count").alias("min_count"))
-    return materialize(kept.groupBy("bucket").agg(F.collect_list("min_count").alias("min_counts")), "thresholds")
+    return materialize(
+        kept.groupBy("bucket").agg(F.collect_list("min_count").alias("min_counts")), "thresholds"
+    )
 
 
 def _plant(roots: Level, max_depth: int) -> list[Level]:
@@ -261,9 +263,9 @@ def _with_term_map(hashed: DataFrame) -> DataFrame:
 
 
 def _terms_with_rule_counts(hashed: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """A row per `bucket` and `count`. Its `terms` hold only the buckets of rules, as a lookup scans them all."""
-    used = {_rule(node)[0] for level in levels for node in level.values()}
-    narrowed = f"map_filter(map_from_arrays(buckets, counts), (key, n) -> key IN ({', '.join(map(str, used))}))"
+    """A row per `bucket` and `count`. A lookup scans all `terms`, so they hold only the rules' buckets."""
+    used = ", ".join({str(_rule(node)[0]) for level in levels for node in level.values()})
+    narrowed = f"map_filter(map_from_arrays(buckets, counts), (key, n) -> key IN ({used}))"
     return (
         unpack_terms(hashed)
         .selectExpr("*", f"explode(array({narrowed})) AS terms")

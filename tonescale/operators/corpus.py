@@ -77,7 +77,9 @@ def prepare_keyed(reviews: DataFrame, stop_words: Sequence[str], rule: SplitRule
     return _prepared(drop_copies(stemmed, ["row_id"]), row_id, split_by_key(row_id, rule))
 
 
-def prepare_records(records: DataFrame, stop_words: Sequence[str], rule: SplitRule = SplitRule()) -> DataFrame:
+def prepare_records(
+    records: DataFrame, stop_words: Sequence[str], rule: SplitRule = SplitRule()
+) -> DataFrame:
     """Prepare complete records that have no key, and draw a split for each, repeats included.
 
     The draw hashes a record's text and its number among its copies. Unlike `randomSplit`, that does

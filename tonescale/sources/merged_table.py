@@ -85,7 +85,7 @@ class MergedTable:
         return self.combine(rows) if len(parts) > 1 else rows
 
     def _parts(self) -> list[Part]:
-        return [Part.parse(name) for name in files.names_starting(self.spark, f"{self.path}/_committed", "part-")]
+        return list(map(Part.parse, files.names_starting(self.spark, f"{self.path}/_committed", "part-")))
 
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"

@@ -85,7 +85,9 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
     )
 
 
-def _records(reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect) -> DataFrame:
+def _records(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect
+) -> DataFrame:
     if not dialect.multi_line:
         return parse_lines(_lines(reader, path, dialect), dialect).drop("line")
     reader = reader.schema("sentiment string, title string, text string").options(
@@ -97,7 +99,7 @@ def _records(reader: DataFrameReader | DataStreamReader, path: str | list[str],
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect) -> DataFrame:
-    # Unlike the text reader, this one can skip headers. No line holds a carriage return, so each is one field.
+    # The text reader cannot skip headers. No line holds a carriage return, so each is one field here.
     reader = reader.schema("line string").options(header=dialect.header, recursiveFileLookup=True)
     return reader.csv(path, sep="\r", quote="")
 

@@ -90,7 +90,9 @@ def for_each_batch(stream: DataFrame, path: str, store: Callable[[DataFrame, int
         if not recorded and batch_id == 0:
             files.touch(spark, f"{path}/{owner}")
         elif recorded != [owner]:
-            raise RuntimeError(f"{path} does not belong to the checkpoint beside it. Use a new output folder.")
+            raise RuntimeError(
+                f"{path} does not belong to the checkpoint beside it. Use a new output folder."
+            )
         store(batch, batch_id)
 
     _catch_up(spark, stream.writeStream.outputMode("update").foreachBatch(store_if_owner), path)

@@ -46,10 +46,15 @@ def group_argmax(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def distinct_in_groups(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each group's distinct values in ascending order, their counts, and the new group lengths."""
-    values, starts = values.copy(), starts_of(lengths)
-    for start, length in zip(starts.tolist(), lengths.tolist()):
+    values = values.copy()
+    for start, length in zip(starts_of(lengths).tolist(), lengths.tolist()):
         values[start : start + length].sort()
-    is_first = np.ones(len(values), bool)
+    return runs_in_groups(values, lengths)
+
+
+def runs_in_groups(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each run of equal values within a group: its value and length. Also the number of runs per group."""
+    starts, is_first = starts_of(lengths), np.ones(len(values), bool)
     is_first[1:] = values[1:] != values[:-1]
     is_first[starts[lengths > 0]] = True
     firsts = np.flatnonzero(is_first)

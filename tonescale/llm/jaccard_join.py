@@ -32,7 +32,12 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, documents: DataFrame, width: int = 5, percent: int = 75, max_matches: int = 8, hot_from: int = 1000
+        self,
+        documents: DataFrame,
+        width: int = 5,
+        percent: int = 75,
+        max_matches: int = 8,
+        hot_from: int = 1000,
     ):
         if not 0 < percent <= 100:
             raise ValueError("percent must be above 0 and at most 100.")
@@ -73,74 +78,83 @@ class JaccardJoin:
         for attempt in itertools.count():
             entries = self._entries(classes)
             contested = _contested(entries, attempt)
-            work = contested.select(F.sum(F.col("n_outside").cast("double") * F.col("n_sets"))).first()[0] or 0
+            work = contested.select(F.sum(F.pow("n_outside", 2))).first()[0] or 0
             if work <= linear_work or 2 * work > work_before:
                 break
             classes, work_before = _merge(classes, self._leader_links(entries, contested)), work
         classes = _merge(classes, self._all_links(entries, contested))
-        return stored(relabel(self._members.withColumn("class_id", F.col("set_id")), "class_id", classes), "classed")
+        unmerged = self._members.withColumn("class_id", F.col("set_id"))
+        return stored(relabel(unmerged, "class_id", classes), "classed")
 
     def _no_classes(self) -> DataFrame:
         return self._sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).limit(0)
 
     def _entries(self, classes: DataFrame) -> DataFrame:
-        """The inverted index: a row per `shingle` of a prefix, from which on its set has `n_left` shingles."""
+        """The inverted index: a row per prefix `shingle`, from which on its set has `n_left` shingles."""
         fields = ("set_id", "class_id", "size", "matches")
         prefixes = self._sets.withColumn("class_id", F.col("set_id")).select(
             *fields,
             F.size("shingles").cast("long").alias("n_shared"),
             F.slice("shingles", 1, F.col("prefix_length")).alias("prefix"),
         )
-        listed = relabel(prefixes, "class_id", classes).select("*", F.posexplode("prefix").alias("place", "shingle"))
+        classed = relabel(prefixes, "class_id", classes)
+        listed = classed.select("*", F.posexplode("prefix").alias("place", "shingle"))
         return listed.select("shingle", *fields, (F.col("n_shared") - F.col("place")).alias("n_left"))
 
     def _leader_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
         """The links of sets to the leaders of enough of their lists."""
         led = entries.join(contested, "shingle").select("set_id", "class_id", "matches", F.inline("leaders"))
-        pairs = led.where(F.col("class_id") != F.col("leader_class"))
-        return self._verified(pairs.select("leader_id", "set_id", "matches").toDF("a", "b", "needed"))
+        pairs = led.where("class_id <> leader_class").groupBy("leader_id", "set_id", "matches").count()
+        return self._verified(pairs.where("count >= matches"), "leader_id", "set_id")
 
     def _all_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
-        """Every link between classes. Of two such sets, one is outside the largest class of any list.
+        """Every link between classes.
 
-        The sets of a class that agree in size and m form a cohort. Cohorts are filtered first, each as if it
-        were one set with all their prefixes, so a set that just misses a large class never meets its members.
+        The sets of a class that agree in size and m form a cohort, and a lone set is its own. Cohorts are
+        joined first, so a set that just misses a large class never meets its members.
         """
         listed = entries.join(contested.select("shingle", "largest"), "shingle")
         listed = stored(listed.withColumn("cohort", F.xxhash64("class_id", "size", "matches")), "listed")
-        cohorts = listed.groupBy(listed.drop("set_id", "n_left").columns).agg(F.max("n_left").alias("n_left"))
-        cohorts = stored(cohorts, "cohorts")
+        matches = self._cohort_matches(listed)
+        for side in "xy":
+            matches = matches.join(_as_side(listed, side), ["shingle", f"cohort_{side}"])
+        pairs = matches.where(self._may_link()).select(*_unordered("set_id")).toDF("a", "b")
+        return self._verified(pairs.distinct(), "a", "b")
 
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select("shingle", F.col("cohort").alias(f"cohort_{name}"), F.struct("*").alias(name))
+    def _cohort_matches(self, listed: DataFrame) -> DataFrame:
+        """`(shingle, cohort_x, cohort_y)` for the cohorts whose prefixes, taken together, have m matches.
 
-        def unordered(field: str) -> tuple[Column, Column]:
-            return F.least(x[field], y[field]), F.greatest(x[field], y[field])
-
-        x, y = F.col("x"), F.col("y")
-        needed = F.least(x["matches"], y["matches"])
-        # If this is among a link's first m matches, the rest of its overlap lies further on in both sets.
-        may_link = self._suffices(F.least(x["n_left"], y["n_left"]) + needed - 1, x["size"] + y["size"])
-        once = (y["class_id"] == y["largest"]) | (x["class_id"] < y["class_id"])
-        outsiders = cohorts.where(F.col("class_id") != F.col("largest"))
-        rough = side(outsiders, "x").join(side(cohorts, "y"), "shingle").where(once & may_link)
-        passes = F.count("*").over(Window.partitionBy(*unordered("cohort"))) >= needed
-        matches = rough.withColumn("passes", passes).where("passes").select("shingle", "cohort_x", "cohort_y")
-        for name in "xy":
-            matches = matches.join(side(listed, name), ["shingle", f"cohort_{name}"])
-        return self._verified(matches.where(may_link).select(*unordered("set_id"), needed).toDF("a", "b", "needed"))
-
-    def _verified(self, matches: DataFrame) -> DataFrame:
-        """The links among the pairs `(a, b)` that have the `needed` number of rows, one per prefix match."""
-        candidates = matches.groupBy("a", "b", "needed").count().where(F.col("count") >= F.col("needed"))
-        for end in "ba":
-            sets = self._sets.select("set_id", "size", "shingles").toDF(end, f"size_{end}", f"shingles_{end}")
-            candidates = candidates.join(sets, end)
-        overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
-        measured = candidates.withColumn("overlap", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
-        return measured.where(self._suffices(overlap, sizes)).select(
-            "a", "b", (overlap / (sizes - overlap)).alias("jaccard")
+        Members with m matches have one outside any m - 1 lists, so each pair's longest lists are left out.
+        """
+        cohorts = listed.groupBy(listed.drop("set_id", "n_left").columns).agg(
+            F.max("n_left").alias("n_left"), F.count("*").cast("double").alias("n_sets")
         )
+        cohorts, x, y = stored(cohorts, "cohorts"), F.col("x"), F.col("y")
+        # Of two cohorts of different classes, at least one is outside a list's largest class.
+        outsiders = _as_side(cohorts.where("class_id <> largest"), "x")
+        once = (y["class_id"] == y["largest"]) | (x["class_id"] < y["class_id"])
+        matches = outsiders.join(_as_side(cohorts, "y"), "shingle").where(once & self._may_link())
+        n_pairs, needed = x["n_sets"] * y["n_sets"], _unordered("matches")[0]
+        longest_first = Window.partitionBy(*_unordered("cohort")).orderBy(n_pairs.desc(), "shingle")
+        numbered = matches.withColumn("number", F.row_number().over(longest_first))
+        return numbered.where(F.col("number") >= needed).select("shingle", "cohort_x", "cohort_y")
+
+    def _may_link(self) -> Column:
+        """Whether this can be among a link's first m matches: the rest must lie further on in both sets."""
+        best_overlap = _unordered("n_left")[0] + _unordered("matches")[0] - 1
+        return self._suffices(best_overlap, F.col("x.size") + F.col("y.size"))
+
+    def _verified(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """The links among pairs of set ids. Whole sets are compared only if their prefixes have m matches."""
+        for end, side in ((b, "y"), (a, "x")):
+            pairs = pairs.join(self._sets.select(F.col("set_id").alias(end), F.struct("*").alias(side)), end)
+        x, y, overlap = F.col("x"), F.col("y"), F.col("overlap")
+        prefixes = (F.slice(side["shingles"], 1, side["prefix_length"]) for side in (x, y))
+        has_matches = F.size(F.array_intersect(*prefixes)) >= _unordered("matches")[0]
+        shared = F.when(has_matches, F.size(F.array_intersect(x["shingles"], y["shingles"])).cast("long"))
+        sizes = x["size"] + y["size"]
+        links = pairs.withColumn("overlap", shared).where(self._suffices(overlap, sizes))
+        return links.select(a, b, overlap / (sizes - overlap)).toDF("a", "b", "jaccard")
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return 100 * overlap >= self._percent * (sizes - overlap)
@@ -163,8 +177,8 @@ def choose_prefixes(linkable: DataFrame, percent: int, max_matches: int) -> Data
         costs = F.transform(met, lambda n, i: (met_before + n) * (1 + _VERIFY_COST * F.col("size") / (i + 1)))
         return let(costs, lambda known: F.array_position(known, F.array_min(known)).cast("int"))
 
-    matches = let(F.aggregate(other_holders(1, shortest - 1), F.lit(0.0), lambda total, n: total + n), cheapest)
-    chosen = linkable.withColumn("matches", matches).drop("frequencies")
+    met_before = F.aggregate(other_holders(1, shortest - 1), F.lit(0.0), lambda total, n: total + n)
+    chosen = linkable.withColumn("matches", let(met_before, cheapest)).drop("frequencies")
     return chosen.withColumn("prefix_length", shortest + F.col("matches") - 1)
 
 
@@ -201,18 +215,29 @@ def _contested(entries: DataFrame, seed: int) -> DataFrame:
         *(F.min_by("set_id", rank).alias(f"{name}_id") for name, rank in ranks.items()),
     )
     leaders = (
-        F.struct(F.min_by(f"{name}_id", name).alias("leader_id"), F.min_by("class_id", name).alias("leader_class"))
+        F.struct(
+            F.min_by(f"{name}_id", name).alias("leader_id"), F.min_by("class_id", name).alias("leader_class")
+        )
         for name in ranks
     )
+    n_leaders = F.when(F.sum("n") > 2, 2).otherwise(1)
     lists = by_class.groupBy("shingle").agg(
-        F.sum("n").alias("n_sets"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.max_by("class_id", "n").alias("largest"),
-        F.slice(F.array_distinct(F.array(*leaders)), 1, F.when(F.sum("n") > 2, 2).otherwise(1)).alias("leaders"),
+        F.slice(F.array_distinct(F.array(*leaders)), 1, n_leaders).alias("leaders"),
     )
     return stored(lists.where(F.col("n_outside") > 0), "contested")
 
 
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.select("shingle", F.col("cohort").alias(f"cohort_{side}"), F.struct("*").alias(side))
+
+
+def _unordered(field: str) -> tuple[Column, Column]:
+    """The lower and the higher value of a field in the sides `x` and `y` of a pair."""
+    return F.least(f"x.{field}", f"y.{field}"), F.greatest(f"x.{field}", f"y.{field}")
+
+
 def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The classes `(node, label)` that result from adding links to earlier ones."""
     return stored(connected_components(links.select("a", "b").union(classes)), "classes")

@@ -12,17 +12,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tonescale.execution import shuffle_partitions
-from tonescale.llm.arrays import as_lists, distinct_in_groups, group_windows, hash_groups, mix, ranges, starts_of
+from tonescale.llm.arrays import (
+    as_lists,
+    distinct_in_groups,
+    group_windows,
+    hash_groups,
+    mix,
+    ranges,
+    runs_in_groups,
+    starts_of,
+)
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.runtime import shipped, small_batches, stored
 from tonescale.llm.words import spaced_words
 
 _SLICE_BYTES = 4 << 20
 _SHINGLES_PER_SHARD = 1 << 21
+_TASKS_PER_PARTITION = 4
 _MAX_HOT_SHINGLES = 1 << 18
 
 
@@ -51,21 +61,24 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, hot_from: int)
     )
     members, repeats = _first_pass(texts, width)
     most_repeated = repeats.where(F.col("n") >= hot_from).orderBy(F.desc("n"), "shingle")
-    hot = shipped(spark, most_repeated.limit(_MAX_HOT_SHINGLES).toArrow().to_pandas().set_index("shingle")["n"])
+    hot = shipped(
+        spark, most_repeated.limit(_MAX_HOT_SHINGLES).toArrow().to_pandas().set_index("shingle")["n"]
+    )
     n_shingles = members.select(F.sum("size")).first()[0] or 0
     shards = max(math.ceil(n_shingles / _SHINGLES_PER_SHARD), spark.sparkContext.defaultParallelism)
 
-    def by_shard(frame: DataFrame):
-        # A fixed number of tasks: adaptive execution would judge these rows cheap, by their few bytes.
-        return frame.repartitionById(min(shards, shuffle_partitions(spark)), "shard").groupBy("shard")
+    def by_shard(frame: DataFrame) -> GroupedData:
+        # Dealt out in turn: hashing so few keys would give some tasks several shards and others none.
+        tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+        return frame.repartitionById(tasks, "shard").groupBy("shard")
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _SLICE_BYTES):
             shingles, set_ids = _postings(*hash_shingles(batch["text"], width))
             salts = np.where(hot().index.get_indexer(shingles) >= 0, set_ids, 0)
-            yield _deal((shingles ^ salts) % shards, shingles=shingles, set_ids=set_ids)
+            yield _deal((shingles ^ salts) % shards, set_ids, shingles=shingles)
 
-    postings = "shard int, shingles array<long>, set_ids array<long>"
+    postings = "shard int, set_ids array<long>, run_lengths array<int>, shingles array<long>"
     shared = by_shard(texts.select("text").mapInArrow(scatter, postings)).applyInArrow(
         lambda shard: _keep_shared(shard, hot, shards), f"{postings}, frequencies array<long>"
     )
@@ -115,8 +128,9 @@ def _postings(shingles: np.ndarray, sizes: np.ndarray, set_ids: np.ndarray) -> t
 def _keep_shared(shard: pa.Table, hot: Callable[[], pd.Series], shards: int) -> pa.Table:
     """Count a shard's shingles, and deal those of several sets on to the shards of those sets."""
     postings = _flat(shard)
-    is_hot = hot().index.get_indexer(postings["shingles"]) >= 0
-    postings = postings[is_hot | postings["shingles"].duplicated(keep=False)].drop_duplicates()
+    ordered = np.sort(postings["shingles"])
+    hot_or_repeated = np.append(hot().index, ordered[1:][ordered[1:] == ordered[:-1]])
+    postings = postings[postings["shingles"].isin(hot_or_repeated)].drop_duplicates()
     counted = postings.groupby("shingles", sort=False)["set_ids"].transform("size")
     postings = postings.assign(frequencies=postings["shingles"].map(hot()).fillna(counted).astype(np.int64))
     shared = {name: column.to_numpy() for name, column in postings[postings["frequencies"] > 1].items()}
@@ -130,21 +144,35 @@ def _assemble(shard: pa.Table, sizes: pa.Table, percent: int) -> pa.Table:
     owners = pd.Index(set_ids).get_indexer(postings["set_ids"])
     n_shared = np.bincount(owners, minlength=len(set_ids))
     linkable = (n_shared > 0) & (100 * n_shared >= percent * sizes)
-    ordered = postings.assign(owner=owners)[linkable[owners]].sort_values(["owner", "frequencies", "shingles"])
-    lists = {name: as_lists(ordered[name].to_numpy(), n_shared[linkable]) for name in ("shingles", "frequencies")}
+    ordered = postings.assign(owner=owners)[linkable[owners]].sort_values(
+        ["owner", "frequencies", "shingles"]
+    )
+    lists = {
+        name: as_lists(ordered[name].to_numpy(), n_shared[linkable]) for name in ("shingles", "frequencies")
+    }
     return pa.table({"set_id": set_ids[linkable], "size": sizes[linkable], **lists})
 
 
-def _deal(shard_of: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with a list of its values from each column."""
+def _deal(shard_of: np.ndarray, set_ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per shard, with a list of its values from each column. A run of one set id lists it once."""
     order = np.argsort(shard_of.astype(np.min_scalar_type(shard_of.max(initial=0))), kind="stable")
-    counts = np.bincount(shard_of)
-    shards = np.flatnonzero(counts)
-    lists = {name: as_lists(column[order], counts[shards]) for name, column in columns.items()}
-    return pa.record_batch({"shard": shards.astype(np.int32), **lists})
+    counts, set_ids = np.bincount(shard_of), set_ids[order]
+    shards, lengths = np.flatnonzero(counts), counts[counts > 0]
+    run_ids, run_lengths, n_runs = runs_in_groups(set_ids, lengths)
+    return pa.record_batch(
+        {
+            "shard": shards.astype(np.int32),
+            "set_ids": as_lists(run_ids, n_runs),
+            "run_lengths": as_lists(run_lengths.astype(np.int32), n_runs),
+            **{name: as_lists(column[order], lengths) for name, column in columns.items()},
+        }
+    )
 
 
 def _flat(shard: pa.Table) -> pd.DataFrame:
     """Undo `_deal`."""
-    names = [name for name in shard.column_names if name != "shard"]
-    return pd.DataFrame({name: pc.list_flatten(shard[name]).to_numpy() for name in names}, copy=False)
+    columns = {
+        name: pc.list_flatten(shard[name]).to_numpy() for name in shard.column_names if name != "shard"
+    }
+    columns["set_ids"] = np.repeat(columns["set_ids"], columns.pop("run_lengths"))
+    return pd.DataFrame(columns, copy=False)

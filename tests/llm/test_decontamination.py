@@ -64,6 +64,13 @@ def test_reordered_and_partial_items_are_found_and_chance_phrases_are_not(spark,
     assert found[2][0].tiles == [(0, 13, 6), (6, 7, 6), (12, 20, 6), (18, 0, 6)]
 
 
+def test_a_text_that_holds_a_whole_benchmark(spark):
+    items = [(n, prose(40, n)) for n in range(3000)]
+    dump = table(spark, [(1, "\n".join(text for _, text in items))])
+    [row] = find_leaks(dump, benchmark(spark, items)).select("leaks").collect()
+    assert row.leaks == [(n, 1.0, [(0, 40 * n, 40)]) for n in range(3000)]
+
+
 def test_clean_odd_rows_stay_unchanged(spark):
     leaks = [(None, " ".join(ITEM)), *[(9008, " ".join(ITEM))] * 2]
     assert_same_rows(

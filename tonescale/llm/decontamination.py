@@ -136,18 +136,35 @@ class _SeedIndex:
 
     def _leaks_in(self, words: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
         """Tiles consist of shared seeds, so only the items that those cover well enough need tiling."""
-        rule, shared = self._rule, np.unique(seeds[seeds >= 0])
+        hits = np.flatnonzero(seeds >= 0)
+        hits = hits[np.argsort(seeds[hits])]
+        rule, hit_seeds, shared = self._rule, seeds[hits], np.unique(seeds[hits])
         uses = self._uses[ranges(self._first_use[shared], self._n_uses[shared])]
         covered = np.unique(uses[:, None] + np.arange(rule.min_tile))
         items, n_covered = np.unique(self._item_at[covered], return_counts=True)
         may_leak = (n_covered / self._lengths[items] >= rule.min_coverage) | (n_covered >= rule.verbatim)
         for item in items[may_leak]:
             item_words = self._words[self._starts[item] :][: self._lengths[item]]
-            tiles = greedy_tiles(item_words, words, rule.min_tile)
+            tiles = self._tile_near_seeds(item_words, words, hits, hit_seeds)
             coverage = sum(tile.length for tile in tiles) / self._lengths[item]
             if coverage >= rule.min_coverage or any(tile.length >= rule.verbatim for tile in tiles):
                 yield self._item_ids[item], coverage, tiles
 
+    def _tile_near_seeds(
+        self, item: np.ndarray, words: np.ndarray, hits: np.ndarray, hit_seeds: np.ndarray
+    ) -> list[Tile]:
+        """Tile just the stretches where the item's seeds occur, since a long text may hold many items.
+
+        `hits` are the places of all seeds in `words`, in the ascending order of `hit_seeds`.
+        """
+        min_tile = self._rule.min_tile
+        own = np.unique(self._seeds.get_indexer(window_hashes(item, min_tile)))
+        first, end = np.searchsorted(hit_seeds, own), np.searchsorted(hit_seeds, own, "right")
+        places = np.unique(hits[ranges(first, end - first), None] + np.arange(min_tile))
+        places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1)
+        tiles = greedy_tiles(item, np.where(places >= 0, words[places], 0), min_tile)
+        return [tile._replace(start=places[tile.start]) for tile in tiles]
+
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import odd_rows, table
 from tests.support import assert_same_rows, executed_plans, rows_of, run_sql
-from tonescale.llm.jobs import shuffled_shards
+from tonescale.llm.__main__ import main
 from tonescale.llm.sharding import fisher_yates, shuffle_into_shards, swap_partner, write_shards
 
 ROWS = [(n, "a copied text" if n % 3 else f"text {n}") for n in range(2003)]
@@ -61,7 +61,7 @@ def test_one_much_repeated_row_is_spread_over_the_buckets(spark):
     assert max(n for _, n in sharded.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()) < 700
 
 
-def test_files_hold_the_rows_in_slot_order_after_one_shuffle_of_the_records(spark, tmp_path):
+def test_files_hold_the_rows_in_slot_order_and_are_written_without_python(spark, tmp_path):
     sharded = shuffle_into_shards(table(spark, ROWS), 3, bucket_bytes=100_000)
     with executed_plans(spark) as plans:
         write_shards(sharded, str(tmp_path / "shards"))
@@ -71,8 +71,10 @@ def test_files_hold_the_rows_in_slot_order_after_one_shuffle_of_the_records(spar
     assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
-def test_the_job_lists_what_it_stored(spark, typical_data):
-    listed = shuffled_shards(spark, typical_data)
+def test_the_job_lists_what_it_stored(spark, typical_data, tmp_path):
+    main(["shuffled_shards", "--data", typical_data, "--output", str(tmp_path)])
+    listed, shards = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "shards"))
+    assert_same_rows(listed.select("doc_id", "shard", "slot"), shards.select("doc_id", "shard", "slot"))
     assert_even_and_gapless(listed, 8)
     sql = "SELECT doc_id, strlen(text) + 1 AS size FROM documents"
     assert_same_rows(listed.select("doc_id", "size"), run_sql(sql, typical_data))

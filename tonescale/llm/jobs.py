@@ -105,3 +105,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(worst["coverage"], F.lit(0.0)).alias("coverage"),
         F.coalesce(F.array_size(worst["tiles"]), F.lit(0)).cast("long").alias("n_tiles"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_predictions,
+        shared_line_removal,
+        near_duplicate_groups,
+        benchmark_contamination,
+        toxicity_scores,
+        personal_data_spans,
+        shuffled_shards,
+        packed_sequences,
+    )
+}

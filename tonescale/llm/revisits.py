@@ -17,6 +17,8 @@ FIXED_HEADERS = (
     "keep-alive", "proxy-authenticate", "proxy-authentication-info", "proxy-authorization",
     "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
 )
+# The type that a key has once stored. Keys of another nullability would be cast, and shuffled again.
+_KEY = "struct<warc_date: timestamp, record_id: string, hash: bigint>"
 
 
 def resolve_revisits(records: DataFrame, column: str = "record") -> DataFrame:
@@ -38,7 +40,7 @@ def resolve_revisits(records: DataFrame, column: str = "record") -> DataFrame:
     record = F.col(column).cast("binary")
     parsed = records.select(record.alias("record")).withColumns(parse_record(F.col("record")))
     # Record ids should be unique, but a crawl is not always that tidy.
-    parsed = parsed.withColumn("key", F.struct("warc_date", "record_id", F.xxhash64("record").alias("hash")))
+    parsed = parsed.withColumn("key", F.struct("warc_date", "record_id", F.xxhash64("record")).cast(_KEY))
     is_response = (F.col("warc_type") == "response") & (F.col("status") == 200) & F.col("is_whole")
     is_revisit = (F.col("warc_type") == "revisit") & (
         F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
@@ -74,7 +76,9 @@ def merge_headers(kept: Column, fresh: Column) -> Column:
     connection_options = F.split(F.lower(F.coalesce(header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
 
     def permitted(options: Column) -> Column:
-        return F.filter(fresh, lambda new: ~new["name"].isin(*FIXED_HEADERS) & ~F.array_contains(options, new["name"]))
+        return F.filter(
+            fresh, lambda new: ~new["name"].isin(*FIXED_HEADERS) & ~F.array_contains(options, new["name"])
+        )
 
     def apply(updates: Column) -> Column:
         return F.concat(F.filter(kept, lambda old: ~F.array_contains(updates["name"], old["name"])), updates)
@@ -91,15 +95,18 @@ def _match_as_of(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # A revisit sorts before a response of the same moment, which is not earlier than it.
     order = ["key.warc_date", "is_response", "key"]
-    sliced = stored(events.repartitionByRange("url", *order).withColumn("slice", F.spark_partition_id()), "slices")
-    response = F.when(F.col("is_response") & F.col("url").isNotNull() & F.col("key.warc_date").isNotNull(), F.col("key"))
+    in_order = events.repartitionByRange("url", *order)
+    sliced = stored(in_order.withColumn("slice", F.spark_partition_id()), "slices")
+    response = F.expr("if(is_response AND url IS NOT NULL AND key.warc_date IS NOT NULL, key, NULL)")
 
     earlier_slices = Window.partitionBy("url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     latest = sliced.groupBy("url", "slice").agg(F.max(response).alias("latest"))
-    carried = stored(latest.select("url", "slice", F.max("latest").over(earlier_slices).alias("carried")).dropna(), "carried")
+    before = latest.select("url", "slice", F.max("latest").over(earlier_slices).alias("carried"))
+    carried = stored(before.dropna(), "carried")
 
     so_far = Window.partitionBy("url", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    matched = sliced.withColumn("nearby", F.last(response, ignorenulls=True).over(so_far)).where(~F.col("is_response"))
+    nearby = F.last(response, ignorenulls=True).over(so_far)
+    matched = sliced.withColumn("nearby", nearby).where(~F.col("is_response"))
     revisits = matched.join(F.broadcast(carried), ["url", "slice"], "left").select(
         "url",
         "key",

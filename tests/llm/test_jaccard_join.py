@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 
@@ -11,6 +12,8 @@ from tonescale.llm.components import connected_components
 from tonescale.llm.jaccard_join import JaccardJoin, choose_prefixes, drop_near_duplicates
 from tonescale.llm.jobs import near_duplicate_groups
 from tonescale.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
+from tonescale.llm.prefix_index import PrefixIndex
+from tonescale.llm.verification import verified_links
 
 
 def families() -> list[tuple]:
@@ -27,7 +30,9 @@ def families() -> list[tuple]:
     return rows + [(600, rows[0][1].upper()), (None, rows[1][1]), (601, "É"), *odd_rows()]
 
 
-@pytest.mark.parametrize("settings", [{}, {"percent": 50, "max_matches": 3, "hot_from": 5}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"cohort_shingles": 600}, {"percent": 50, "max_matches": 3, "hot_from": 5}]
+)
 def test_links_and_components_are_those_of_all_pairs(spark, settings):
     rows, percent = families(), settings.get("percent", 75)
     join = JaccardJoin(table(spark, rows), **settings)
@@ -37,17 +42,38 @@ def test_links_and_components_are_those_of_all_pairs(spark, settings):
     assert percent / 100 in expected.values()
 
 
-def test_a_large_group_of_near_copies_needs_few_links_per_text(spark, monkeypatch):
-    original, n_links, merge = words(200, "original"), [], jaccard_join._merge
-    rows = [(n, " ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]])) for n in range(1500)]
+def links_through_index(spark, rows):
+    schema = "set_id long, size long, shingles array<long>, matches int, prefix_length int"
+    no_classes = small_table(spark, [], "node long, label long")
+    index = PrefixIndex(small_table(spark, rows, schema), no_classes, 75, 1 << 17)
+    return {frozenset(link[:2]) for link in verified_links(index.candidates(), index.blocks, 75).collect()}
+
+
+def test_no_link_is_lost_whichever_numbers_of_matches_share_a_cohort(spark):
+    rng, rows, expected = random.Random(0), [], set()
+    for first in range(0, 150_000, 100):
+        sets = [frozenset(n for n in range(first, first + 14) if rng.random() < 0.85) for _ in range(4)]
+        expected |= {frozenset(len(rows) + place for place in pair) for pair in brute_force.links(sets)}
+        for shingles in sets:
+            size, matches = len(shingles), rng.randint(1, 4)
+            rows.append((len(rows), size, sorted(shingles), matches, size // 4 + matches))
+    assert links_through_index(spark, rows) == expected
 
-    def counting_merge(classes, links):
-        n_links.append(links.count())
-        return merge(classes, links)
 
-    monkeypatch.setattr(jaccard_join, "_merge", counting_merge)
-    assert JaccardJoin(table(spark, rows)).components().where("component_id = 0").count() == len(rows)
-    assert sum(n_links) < 10 * len(rows)
+def test_a_neighbour_that_needs_fewer_matches_does_not_hide_the_last_match_of_a_link(spark):
+    shingles = list(range(33))
+    rows = [(1, 38, shingles, 3, 7), (2, 38, shingles, 3, 7), (3, 38, shingles[2:], 2, 4)]
+    assert links_through_index(spark, rows) == {frozenset([1, 2])}
+
+
+def test_a_large_group_of_near_copies_needs_few_comparisons_per_cohort(spark):
+    original = words(200, "original")
+    rows = [(n, " ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]])) for n in range(1500)]
+    with mock.patch.object(jaccard_join, "merging_edges", wraps=jaccard_join.merging_edges) as compare:
+        components = JaccardJoin(table(spark, rows), cohort_shingles=1024).components()
+    assert components.where("component_id = 0").count() == len(rows)
+    n_cohorts = compare.call_args_list[0].args[1].count()
+    assert n_cohorts > 300 and sum(call.args[0].count() for call in compare.call_args_list) < 10 * n_cohorts
 
 
 def test_a_prefix_grows_until_it_would_reach_a_common_shingle(spark):

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from tonescale.llm.components import connected_components, relabel
 from tonescale.llm.expressions import let, running_sums
+from tonescale.llm.prefix_index import PrefixIndex
 from tonescale.llm.runtime import stored
 from tonescale.llm.shingle_sets import shingle_sets
+from tonescale.llm.verification import merging_edges, verified_links
 
 # Verifying one shingle of a pair, as a share of the cost of joining and counting one prefix match.
 _VERIFY_COST = 0.1
+# All candidates are compared once a set meets no more than this many cohorts on average.
+_FEW_COHORTS = 8
 
 
 class JaccardJoin:
@@ -28,7 +32,8 @@ class JaccardJoin:
     shorter text is one shingle. A null text or one without words has an empty set and links to nothing.
     Every row is a document of its own, whether or not its `doc_id` is null or repeated, and other columns
     are ignored. No rows give empty results. The results are exact unless 64-bit hashes collide, and do not
-    depend on `max_matches`, the largest m, or on `hot_from`, which `shingle_sets` explains.
+    depend on `max_matches`, the largest m, nor on `hot_from` and `cohort_shingles`, which `shingle_sets` and
+    `PrefixIndex` explain.
     """
 
     def __init__(
@@ -38,11 +43,12 @@ class JaccardJoin:
         percent: int = 75,
         max_matches: int = 8,
         hot_from: int = 1000,
+        cohort_shingles: int = 1 << 17,
     ):
         if not 0 < percent <= 100:
             raise ValueError("percent must be above 0 and at most 100.")
         sets = shingle_sets(documents, width, percent, hot_from)
-        self._percent, self._members = percent, sets.members
+        self._percent, self._cohort_shingles, self._members = percent, cohort_shingles, sets.members
         self._sets = stored(choose_prefixes(sets.linkable, percent, max_matches), "prefixed-sets")
 
     def members(self) -> DataFrame:
@@ -54,8 +60,8 @@ class JaccardJoin:
 
         Near copies make a quadratic number of links. `components` does without listing them.
         """
-        entries = self._entries(self._no_classes())
-        return self._all_links(entries, _contested(entries, 0))
+        index = self._index(self._no_classes())
+        return verified_links(index.candidates(), index.blocks, self._percent)
 
     def components(self) -> DataFrame:
         """`(doc_id, n_shingles, component_id)` per document, with the smallest id that links reach."""
@@ -69,95 +75,30 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """The `members` with a `class_id` that is equal for equal sets and for sets that links connect.
 
-        Each prefix list is first joined with just two of its sets, its leaders, which merges a group of
-        near copies in linear time. That repeats while it pays. The full join then needs only the pairs
-        of different classes, and finds all their links.
+        While prefix lists are crowded, each is joined with just one of its cohorts, which merges a group of
+        near copies in linear time. That repeats while it pays. The full join then needs only the pairs of
+        different classes, and misses no link between them.
         """
-        classes, work_before = self._no_classes(), math.inf
-        linear_work = self._sets.select(F.sum("prefix_length")).first()[0] or 0
-        for attempt in itertools.count():
-            entries = self._entries(classes)
-            contested = _contested(entries, attempt)
-            work = contested.select(F.sum(F.pow("n_outside", 2))).first()[0] or 0
-            if work <= linear_work or 2 * work > work_before:
-                break
-            classes, work_before = _merge(classes, self._leader_links(entries, contested)), work
-        classes = _merge(classes, self._all_links(entries, contested))
+
+        def merged(candidates: DataFrame) -> DataFrame:
+            edges = merging_edges(candidates, index.blocks, self._percent)
+            return stored(connected_components(edges.union(classes)), "classes")
+
+        n_entries = self._sets.select(F.sum("prefix_length")).first()[0] or 0
+        classes, work_before, seeds = self._no_classes(), math.inf, itertools.count()
+        index = self._index(classes)
+        while _FEW_COHORTS * n_entries < (work := index.work()) < 0.9 * work_before:
+            classes, work_before = merged(index.leader_candidates(next(seeds))), work
+            index = self._index(classes)
+        classes = merged(index.candidates())
         unmerged = self._members.withColumn("class_id", F.col("set_id"))
         return stored(relabel(unmerged, "class_id", classes), "classed")
 
     def _no_classes(self) -> DataFrame:
         return self._sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("label")).limit(0)
 
-    def _entries(self, classes: DataFrame) -> DataFrame:
-        """The inverted index: a row per prefix `shingle`, from which on its set has `n_left` shingles."""
-        fields = ("set_id", "class_id", "size", "matches")
-        prefixes = self._sets.withColumn("class_id", F.col("set_id")).select(
-            *fields,
-            F.size("shingles").cast("long").alias("n_shared"),
-            F.slice("shingles", 1, F.col("prefix_length")).alias("prefix"),
-        )
-        classed = relabel(prefixes, "class_id", classes)
-        listed = classed.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        return listed.select("shingle", *fields, (F.col("n_shared") - F.col("place")).alias("n_left"))
-
-    def _leader_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
-        """The links of sets to the leaders of enough of their lists."""
-        led = entries.join(contested, "shingle").select("set_id", "class_id", "matches", F.inline("leaders"))
-        pairs = led.where("class_id <> leader_class").groupBy("leader_id", "set_id", "matches").count()
-        return self._verified(pairs.where("count >= matches"), "leader_id", "set_id")
-
-    def _all_links(self, entries: DataFrame, contested: DataFrame) -> DataFrame:
-        """Every link between classes.
-
-        The sets of a class that agree in size and m form a cohort, and a lone set is its own. Cohorts are
-        joined first, so a set that just misses a large class never meets its members.
-        """
-        listed = entries.join(contested.select("shingle", "largest"), "shingle")
-        listed = stored(listed.withColumn("cohort", F.xxhash64("class_id", "size", "matches")), "listed")
-        matches = self._cohort_matches(listed)
-        for side in "xy":
-            matches = matches.join(_as_side(listed, side), ["shingle", f"cohort_{side}"])
-        pairs = matches.where(self._may_link()).select(*_unordered("set_id")).toDF("a", "b")
-        return self._verified(pairs.distinct(), "a", "b")
-
-    def _cohort_matches(self, listed: DataFrame) -> DataFrame:
-        """`(shingle, cohort_x, cohort_y)` for the cohorts whose prefixes, taken together, have m matches.
-
-        Members with m matches have one outside any m - 1 lists, so each pair's longest lists are left out.
-        """
-        cohorts = listed.groupBy(listed.drop("set_id", "n_left").columns).agg(
-            F.max("n_left").alias("n_left"), F.count("*").cast("double").alias("n_sets")
-        )
-        cohorts, x, y = stored(cohorts, "cohorts"), F.col("x"), F.col("y")
-        # Of two cohorts of different classes, at least one is outside a list's largest class.
-        outsiders = _as_side(cohorts.where("class_id <> largest"), "x")
-        once = (y["class_id"] == y["largest"]) | (x["class_id"] < y["class_id"])
-        matches = outsiders.join(_as_side(cohorts, "y"), "shingle").where(once & self._may_link())
-        n_pairs, needed = x["n_sets"] * y["n_sets"], _unordered("matches")[0]
-        longest_first = Window.partitionBy(*_unordered("cohort")).orderBy(n_pairs.desc(), "shingle")
-        numbered = matches.withColumn("number", F.row_number().over(longest_first))
-        return numbered.where(F.col("number") >= needed).select("shingle", "cohort_x", "cohort_y")
-
-    def _may_link(self) -> Column:
-        """Whether this can be among a link's first m matches: the rest must lie further on in both sets."""
-        best_overlap = _unordered("n_left")[0] + _unordered("matches")[0] - 1
-        return self._suffices(best_overlap, F.col("x.size") + F.col("y.size"))
-
-    def _verified(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
-        """The links among pairs of set ids. Whole sets are compared only if their prefixes have m matches."""
-        for end, side in ((b, "y"), (a, "x")):
-            pairs = pairs.join(self._sets.select(F.col("set_id").alias(end), F.struct("*").alias(side)), end)
-        x, y, overlap = F.col("x"), F.col("y"), F.col("overlap")
-        prefixes = (F.slice(side["shingles"], 1, side["prefix_length"]) for side in (x, y))
-        has_matches = F.size(F.array_intersect(*prefixes)) >= _unordered("matches")[0]
-        shared = F.when(has_matches, F.size(F.array_intersect(x["shingles"], y["shingles"])).cast("long"))
-        sizes = x["size"] + y["size"]
-        links = pairs.withColumn("overlap", shared).where(self._suffices(overlap, sizes))
-        return links.select(a, b, overlap / (sizes - overlap)).toDF("a", "b", "jaccard")
-
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        return 100 * overlap >= self._percent * (sizes - overlap)
+    def _index(self, classes: DataFrame) -> PrefixIndex:
+        return PrefixIndex(self._sets, classes, self._percent, self._cohort_shingles)
 
 
 def choose_prefixes(linkable: DataFrame, percent: int, max_matches: int) -> DataFrame:
@@ -199,45 +140,3 @@ def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     details = F.to_json(F.col("document").dropFields("text"))
     distinct = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(details)))
     return distinct.where(F.col("copy") == 1).join(keys, "key").select("document.*")
-
-
-def _contested(entries: DataFrame, seed: int) -> DataFrame:
-    """The prefix lists that span several classes, each with its `largest` class and two `leaders`.
-
-    One leader is the set with the fewest rarer shingles, which tends to be the original of its near
-    copies. The other is drawn at random, and so tends to come from the largest group.
-    """
-    lot = F.shiftrightunsigned(F.xxhash64("set_id", F.lit(seed)), 32)
-    ranks = {"plain": F.shiftleft(F.col("size") - F.col("n_left"), 32) + lot, "drawn": lot}
-    by_class = entries.groupBy("shingle", "class_id").agg(
-        F.count("*").alias("n"),
-        *(F.min(rank).alias(name) for name, rank in ranks.items()),
-        *(F.min_by("set_id", rank).alias(f"{name}_id") for name, rank in ranks.items()),
-    )
-    leaders = (
-        F.struct(
-            F.min_by(f"{name}_id", name).alias("leader_id"), F.min_by("class_id", name).alias("leader_class")
-        )
-        for name in ranks
-    )
-    n_leaders = F.when(F.sum("n") > 2, 2).otherwise(1)
-    lists = by_class.groupBy("shingle").agg(
-        (F.sum("n") - F.max("n")).alias("n_outside"),
-        F.max_by("class_id", "n").alias("largest"),
-        F.slice(F.array_distinct(F.array(*leaders)), 1, n_leaders).alias("leaders"),
-    )
-    return stored(lists.where(F.col("n_outside") > 0), "contested")
-
-
-def _as_side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.select("shingle", F.col("cohort").alias(f"cohort_{side}"), F.struct("*").alias(side))
-
-
-def _unordered(field: str) -> tuple[Column, Column]:
-    """The lower and the higher value of a field in the sides `x` and `y` of a pair."""
-    return F.least(f"x.{field}", f"y.{field}"), F.greatest(f"x.{field}", f"y.{field}")
-
-
-def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes `(node, label)` that result from adding links to earlier ones."""
-    return stored(connected_components(links.select("a", "b").union(classes)), "classes")

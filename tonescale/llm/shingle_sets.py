@@ -61,9 +61,8 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, hot_from: int)
     )
     members, repeats = _first_pass(texts, width)
     most_repeated = repeats.where(F.col("n") >= hot_from).orderBy(F.desc("n"), "shingle")
-    hot = shipped(
-        spark, most_repeated.limit(_MAX_HOT_SHINGLES).toArrow().to_pandas().set_index("shingle")["n"]
-    )
+    hot_counts = most_repeated.limit(_MAX_HOT_SHINGLES).toArrow().to_pandas()
+    hot = shipped(spark, hot_counts.set_index("shingle")["n"])
     n_shingles = members.select(F.sum("size")).first()[0] or 0
     shards = max(math.ceil(n_shingles / _SHINGLES_PER_SHARD), spark.sparkContext.defaultParallelism)
 
@@ -144,9 +143,8 @@ def _assemble(shard: pa.Table, sizes: pa.Table, percent: int) -> pa.Table:
     owners = pd.Index(set_ids).get_indexer(postings["set_ids"])
     n_shared = np.bincount(owners, minlength=len(set_ids))
     linkable = (n_shared > 0) & (100 * n_shared >= percent * sizes)
-    ordered = postings.assign(owner=owners)[linkable[owners]].sort_values(
-        ["owner", "frequencies", "shingles"]
-    )
+    wanted = postings.assign(owner=owners)[linkable[owners]]
+    ordered = wanted.sort_values(["owner", "frequencies", "shingles"])
     lists = {
         name: as_lists(ordered[name].to_numpy(), n_shared[linkable]) for name in ("shingles", "frequencies")
     }

@@ -88,7 +88,7 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         grams, lengths = letter_grams(texts)
-        places, distinct = pd.factorize(grams)
+        places, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
         coded = [reduce_groups(tree.code_lengths(distinct)[places], lengths) for tree in self.trees()]
         bits = np.column_stack([*coded, 8.0 * lengths])
         best = bits[:, : max(1, len(coded))].argmin(axis=1)
@@ -109,7 +109,7 @@ def fit_languages(documents: DataFrame, max_grams: int = 1 << 19) -> LanguageMod
     Repeated rows count each time, and other columns are ignored. The languages share `max_grams` equally
     and keep their most frequent grams, which bounds the model. Without such rows it knows no language.
     """
-    labelled = documents.select("lang", "text").dropna()
+    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
@@ -168,6 +168,8 @@ def _count_grams(labelled: DataFrame, names: list[str]) -> DataFrame:
     longest = labelled.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     suffixes = (F.col("key") % (1 << 8 * n) + (1 << 8 * n) for n in range(1, ORDER + 2))
     grams = longest.select(
-        F.shiftright("key", _LANGUAGE_SHIFT).alias("language"), F.explode(F.array(*suffixes)).alias("gram"), "n"
+        F.shiftright("key", _LANGUAGE_SHIFT).alias("language"),
+        F.explode(F.array(*suffixes)).alias("gram"),
+        "n",
     )
     return grams.groupBy("language", "gram").agg(F.sum("n").alias("n"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonescale.execution import scratch_folder
+from tonescale.execution import scratch_folder, spread
 from tonescale.llm.decontamination import find_leaks
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.jaccard_join import JaccardJoin
@@ -27,7 +27,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a toxicity model that has not seen the held-out labels."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out()))
-    scored = documents.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scored = spread(documents).select("doc_id", held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -50,7 +51,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data as `kind:start:end`, and count and digest its base spans."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = spread(read_table(spark, data_dir, "documents"))
     tagged = documents.select("doc_id", fit_span_model(documents).spans("text").alias("spans"))
     base = F.filter("spans", lambda span: span["is_base"])
 
@@ -79,7 +80,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language with a model that has not seen the held-out documents."""
     documents = read_table(spark, data_dir, "documents")
     verdict = fit_languages(documents.where(~held_out())).identify("text")
-    return documents.select("doc_id", verdict.alias("verdict")).select(
+    return spread(documents).select("doc_id", verdict.alias("verdict")).select(
         "doc_id",
         held_out().alias("held_out"),
         F.col("verdict.lang").alias("lang_pred"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonescale.execution import scratch_folder, spread
+from tonescale.llm.archives import read_archives
 from tonescale.llm.decontamination import find_leaks
 from tonescale.llm.expressions import or_empty
 from tonescale.llm.jaccard_join import JaccardJoin
@@ -11,11 +12,17 @@ from tonescale.llm.language import fit_languages
 from tonescale.llm.line_dedup import dedup_lines
 from tonescale.llm.packing import pack_documents
 from tonescale.llm.pii import fit_span_model
+from tonescale.llm.revisits import resolve_revisits
 from tonescale.llm.sharding import shuffle_into_shards, write_shards
 from tonescale.llm.tables import held_out, read_table
 from tonescale.llm.toxicity import fit_toxicity
 
 
+def restored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the pages that the WARC files under `crawl` hold only as "not modified" revisits."""
+    return resolve_revisits(read_archives(spark, f"{data_dir}/crawl"))
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's lines and those it loses as shared, and digest the text that remains."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select(
@@ -111,6 +118,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = {
     job.__name__: job
     for job in (
+        restored_pages,
         language_predictions,
         shared_line_removal,
         near_duplicate_groups,

@@ -44,6 +44,15 @@ def test_the_chances_of_all_bytes_add_up_to_one_even_in_a_pruned_tree(spark, mod
             assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
+def test_a_model_too_large_to_broadcast_loses_no_gram(spark, model):
+    texts = [prose(20, 0, "abcdeé"), *[prose(20, 1, "defghü")] * 2, "日本語", TRAINING[0][1], "42", "", None]
+    large = fit_languages(table(spark, [*TRAINING, (1, "12", "ab")], SCHEMA), max_grams=300)
+    expected = [pytest.approx(tuple(verdict)) for verdict in verdicts(spark, model, texts)]
+    assert list(map(tuple, verdicts(spark, large, texts))) == expected
+    joined = large.judge(table(spark, list(enumerate(texts)))).select("document.doc_id", "verdict")
+    assert not large.is_broadcast and [tuple(verdict) for _, verdict in sorted(joined.collect())] == expected
+
+
 def test_every_odd_row_gets_a_verdict(spark, model):
     texts = [text for _, text in odd_rows()] + ["123 ?!"]
     for text, verdict in zip(texts, verdicts(spark, model, texts), strict=True):

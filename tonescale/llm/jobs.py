@@ -86,8 +86,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language with a model that has not seen the held-out documents."""
     documents = read_table(spark, data_dir, "documents")
-    verdict = fit_languages(documents.where(~held_out())).identify("text")
-    return spread(documents).select("doc_id", verdict.alias("verdict")).select(
+    judged = fit_languages(documents.where(~held_out())).judge(spread(documents).select("doc_id", "text"))
+    return judged.select("document.doc_id", "verdict").select(
         "doc_id",
         held_out().alias("held_out"),
         F.col("verdict.lang").alias("lang_pred"),

@@ -7,6 +7,7 @@ data compression scheme", 1990), and the trees do not adapt while they score.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.llm.arrays import reduce_groups, starts_of, tally
+from tonescale.llm.arrays import distinct_in_groups, owners_of, reduce_groups, starts_of, tally
 from tonescale.llm.expressions import or_empty
-from tonescale.llm.runtime import map_texts, shipped, small_batches
+from tonescale.llm.runtime import map_texts, shipped, small_batches, stored
 from tonescale.llm.words import text_bytes
-from tonescale.operators.ranking import top_rows
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -29,6 +29,7 @@ _SLICE_BYTES = 2 << 20
 _LANGUAGE_SHIFT = 48
 _SPACES = int.from_bytes(b" " * (ORDER + 1))
 _LETTER = r"\p{L}"
+_VERDICT = "lang string, score double, bits double"
 
 # A gram is a context followed by a symbol. It is coded as an integer: a 1, then its bytes. So a shorter
 # gram has a lower code, and shifting a code by one byte gives the code of its context.
@@ -71,57 +72,79 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees of some languages, in the alphabetical order of `languages`."""
+    """All grams' `counts` as `(language, gram, n)`, where `language` is a place in the sorted `languages`."""
 
     languages: list[str]
-    trees: Callable[[], list[ContextTree]]
+    counts: DataFrame
+    is_broadcast: bool
+
+    def trees(self) -> list[ContextTree]:
+        """The whole tree of each language, in memory."""
+        return self._shipped_trees()
+
+    def judge(self, documents: DataFrame) -> DataFrame:
+        """Each row as the struct `document`, with the `verdict` that `identify` gives for its `text`.
+
+        A model that is too large to broadcast is joined with the texts' grams, to the same effect.
+        """
+        document = F.struct("*").alias("document")
+        if self.is_broadcast:
+            return documents.select(document, self.identify("text").alias("verdict"))
+        languages = self.languages
+
+        @F.arrow_udf(_VERDICT)
+        def verdict(bits: pa.Array, has_letter: pa.Array) -> pa.Array:
+            return _verdicts(bits.flatten().to_numpy().reshape(-1, len(languages) + 1), has_letter, languages)
+
+        text = or_empty("text")
+        keyed = documents.select(document, text.alias("text"), F.sha2(text, 256).alias("digest"))
+        coded = _joined_bits(keyed.select("digest", "text").distinct(), self.counts, len(languages))
+        bits = F.coalesce("bits", F.array_repeat(F.lit(0.0), len(languages) + 1))
+        rows = keyed.select("document", "digest", F.col("text").rlike(_LETTER).alias("has_letter"))
+        joined = rows.join(stored(coded, "text-bits"), "digest", "left")
+        return joined.select("document", verdict(bits, "has_letter").alias("verdict"))
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of `lang`, `score` and `bits` for a whole text. Scoring needs no shuffle.
+        """A struct of `lang`, `score` and `bits` for a whole text. It broadcasts the model, however large.
 
         `lang` codes the text in the fewest `bits`; the first in the alphabet wins a tie. `score` is its
         probability against the other languages and against plain bytes, so it is near 0 for a script that
         none of them uses. A null text or one without a letter gives `und`, 0 and null, as does every
         text if no language was learned.
         """
-        return map_texts(text, self._identify, "lang string, score double, bits double", _SLICE_BYTES)
-
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        grams, lengths = letter_grams(texts)
-        places, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
-        coded = [reduce_groups(tree.code_lengths(distinct)[places], lengths) for tree in self.trees()]
-        bits = np.column_stack([*coded, 8.0 * lengths])
-        best = bits[:, : max(1, len(coded))].argmin(axis=1)
-        odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-        known = np.asarray(pc.match_substring_regex(texts, _LETTER)) & bool(coded)
-        rows, names = np.arange(len(texts)), pa.array([*self.languages, UNDETERMINED])
-        verdicts = {
-            "lang": names.take(np.where(known, best, len(coded))),
-            "score": odds[rows, best] / odds.sum(axis=1) * known,
-            "bits": pa.array(bits[rows, best], mask=~known),
-        }
-        return pa.record_batch(verdicts).to_struct_array()
+        trees, languages = self._shipped_trees, self.languages
+
+        def verdicts(texts: pa.Array) -> pa.Array:
+            grams, lengths = letter_grams(texts)
+            places, distinct = pd.factorize(grams, size_hint=len(grams) // 16)
+            coded = [reduce_groups(tree.code_lengths(distinct)[places], lengths) for tree in trees()]
+            has_letter = pc.match_substring_regex(texts, _LETTER)
+            return _verdicts(np.column_stack([*coded, 8.0 * lengths]), has_letter, languages)
+
+        return map_texts(text, verdicts, _VERDICT, _SLICE_BYTES)
+
+    @cached_property
+    def _shipped_trees(self) -> Callable[[], list[ContextTree]]:
+        by_language = self.counts.toArrow().to_pandas().sort_values("gram").groupby("language")
+        trees = [ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy()) for _, rows in by_language]
+        return shipped(self.counts.sparkSession, trees)
 
 
 def fit_languages(documents: DataFrame, max_grams: int = 1 << 19) -> LanguageModel:
     """Count the grams of all rows that have a `lang` and a `text` with a letter.
 
-    Repeated rows count each time, and other columns are ignored. The languages share `max_grams` equally
-    and keep their most frequent grams, which bounds the model. Without such rows it knows no language.
+    Repeated rows count each time, and other columns are ignored. Without such rows it knows no language.
+    Every gram is kept. `LanguageModel.judge` broadcasts up to `max_grams` of them, and joins a larger model.
     """
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
-    counts = _count_grams(labelled.where(F.col("text").rlike(_LETTER)), names)
-    # A suffix is at least as frequent as its gram and has a lower code, so it is kept with it.
-    kept = top_rows(counts, ["language"], [F.desc("n"), "gram"], max_grams // max(1, len(names)), "rank")
-    table = kept.select("language", "gram", "n").toArrow().to_pandas().sort_values("gram")
-    trees = {
-        names[language]: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        for language, rows in table.groupby("language")
-    }
-    return LanguageModel(list(trees), shipped(documents.sparkSession, list(trees.values())))
+    counts = stored(_count_grams(labelled.where(F.col("text").rlike(_LETTER)), names), "gram-counts")
+    n_grams = dict(sorted(counts.groupBy("language").count().collect()))
+    place = F.array_position(F.lit(list(n_grams)).cast("array<long>"), F.col("language")) - 1
+    learned = [names[language] for language in n_grams]
+    return LanguageModel(learned, counts.withColumn("language", place), sum(n_grams.values()) <= max_grams)
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
@@ -131,8 +154,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     """
     if not model.languages:
         return documents.where(or_empty("text").rlike(_LETTER))
-    verdict = model.identify("text")
-    return documents.where(verdict["bits"].isNotNull() & (verdict["score"] >= min_score))
+    is_identified = F.col("verdict.bits").isNotNull() & (F.col("verdict.score") >= min_score)
+    return model.judge(documents).where(is_identified).select("document.*")
 
 
 def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +176,67 @@ def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, lengths
 
 
+def _verdicts(bits: np.ndarray, has_letter: pa.Array, languages: list[str]) -> pa.Array:
+    """The verdicts for texts that take these `bits` in each language and, last, as plain bytes."""
+    best = bits[:, : max(1, len(languages))].argmin(axis=1)
+    odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+    known = np.asarray(has_letter) & bool(languages)
+    rows, names = np.arange(len(bits)), pa.array([*languages, UNDETERMINED])
+    verdicts = {
+        "lang": names.take(np.where(known, best, len(languages))),
+        "score": odds[rows, best] / odds.sum(axis=1) * known,
+        "bits": pa.array(bits[rows, best], mask=~known),
+    }
+    return pa.record_batch(verdicts).to_struct_array()
+
+
+def _suffix_column(gram: Column, n_bytes: int) -> Column:
+    return gram % (1 << 8 * n_bytes) + (1 << 8 * n_bytes)
+
+
+def _node_bits(counts: DataFrame) -> DataFrame:
+    """`(language, node, bits)`: the trees as summands. A node is a gram's code, or minus a context's.
+
+    `ContextTree.code_lengths` is 8 plus the summands of a gram's suffixes and their contexts: a known
+    context adds its escape, and a known gram replaces that escape and the shorter gram's bits by its own.
+    """
+    gram = F.col("gram")
+    grams = counts.withColumn("context", F.shiftright(gram, 8))
+    sizes = grams.groupBy("language", "context").agg((F.sum("n") + F.count("*")).alias("total"))
+    grams = grams.join(sizes, ["language", "context"]).withColumn("chance", F.col("n") / F.col("total"))
+    grams = stored(grams, "gram-chances")
+    suffixes = (F.when(F.shiftright(gram, 8 * n + 8) == 1, _suffix_column(gram, n)) for n in range(ORDER + 1))
+    below = grams.select("language", "gram", "chance").toDF("language", "shorter", "below")
+    grams = grams.withColumn("shorter", F.coalesce(*suffixes)).join(below, ["language", "shorter"], "left")
+    grams = grams.fillna({"below": 1 / 256})
+    escape = F.log2(F.max("total") / F.count("*") * (1 - F.sum("below"))).alias("escape")
+    contexts = stored(grams.groupBy("language", "context").agg(escape), "escapes")
+    own = grams.join(contexts, ["language", "context"])
+    own = own.selectExpr("language", "gram AS node", "log2(below / chance) - `escape` AS bits")
+    return own.union(contexts.select("language", -F.col("context"), "escape"))
+
+
+def _joined_bits(texts: DataFrame, counts: DataFrame, n_languages: int) -> DataFrame:
+    """`(digest, bits)` for the distinct `(digest, text)` rows that have a gram, as `_verdicts` takes them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            grams, n, lengths = distinct_in_groups(*letter_grams(batch["text"]))
+            yield pa.record_batch({"digest": batch["digest"].take(owners_of(lengths)), "gram": grams, "n": n})
+
+    held = stored(texts.mapInArrow(count, "digest string, gram long, n long"), "text-grams")
+    suffixes = [_suffix_column(F.col("gram"), n) for n in range(1, ORDER + 2)]
+    nodes = F.explode(F.array(*suffixes, *(-F.shiftright(suffix, 8) for suffix in suffixes))).alias("node")
+    asked = held.select("gram").distinct().select("gram", nodes)
+    found = asked.join(stored(_node_bits(counts), "node-bits"), "node")
+    places = range(n_languages)
+    sums = (F.sum(F.when(F.col("language") == place, F.col("bits"))) for place in places)
+    by_gram = stored(found.groupBy("gram").agg(F.array(*sums).alias("bits")), "gram-bits")
+    coded = (F.sum(F.col("n") * (8 + F.zeroifnull(F.col("bits")[place]))) for place in places)
+    bits = F.array(*coded, 8.0 * F.sum("n")).alias("bits")
+    return held.join(by_gram, "gram", "left").groupBy("digest").agg(bits)
+
+
 def _count_grams(labelled: DataFrame, names: list[str]) -> DataFrame:
     """`(language, gram, n)` at all orders. Tasks count the longest grams, which imply the others."""
 
@@ -166,7 +250,7 @@ def _count_grams(labelled: DataFrame, names: list[str]) -> DataFrame:
             yield pa.record_batch({"key": keys, "n": counts})
 
     longest = labelled.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    suffixes = (F.col("key") % (1 << 8 * n) + (1 << 8 * n) for n in range(1, ORDER + 2))
+    suffixes = (_suffix_column(F.col("key"), n) for n in range(1, ORDER + 2))
     grams = longest.select(
         F.shiftright("key", _LANGUAGE_SHIFT).alias("language"),
         F.explode(F.array(*suffixes)).alias("gram"),

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, run_sql
 from tonescale.execution import small_table
 from tonescale.models.linear import LinearModel
 from tonescale.models.naive_bayes import NaiveBayesModel
-from tonescale.models.svm import SvmSettings, fit_svm
+from tonescale.models.svm import SvmSettings, fit_svm, with_vectors
 from tonescale.models.training import hashed_splits, training_set
 from tonescale.operators.features import with_bucket
 from tonescale.plans.features_sql import TFIDF_FEATURES
@@ -77,6 +77,17 @@ def test_a_corpus_that_keeps_its_partitions_gives_the_same_fit(planted, monkeypa
         np.testing.assert_allclose(fit_svm(train, SvmSettings(max_iter=5)).weight, gathered.weight)
 
 
+def test_a_search_shuffles_few_gradients_however_many_partitions_the_corpus_has(spark, planted, monkeypatch):
+    cores, settings = spark.sparkContext.defaultParallelism, SvmSettings(max_iter=5)
+    with training_set(planted.repartition(4 * cores), WIDTH) as train:
+        expected = fit_svm(train, settings).weight
+        values = int(train.statistics.doc_freq.sum())
+        monkeypatch.setattr("tonescale.models.svm._MOST_VALUES", values // (2 * cores))
+        with with_vectors(train, 50) as ready:
+            assert ready.vectors.rdd.getNumPartitions() <= cores // 3 + 1
+            np.testing.assert_allclose(fit_svm(ready, settings).weight, expected)
+
+
 def test_a_model_table_with_a_repeated_bucket_is_refused(spark):
     table = small_table(spark, [(1, 1.0, 1.0)] * 2, "bucket int, idf double, weight double")
     with pytest.raises(ValueError, match="several rows"):

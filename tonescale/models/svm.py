@@ -21,6 +21,10 @@ from tonescale.operators.features import TermStatistics, scale_terms
 # dense gradient, so a fit takes small partitions only to put idle cores to work.
 _FEWEST_VALUES = 1_000_000
 _MOST_VALUES = 8_000_000
+# Several fits fill the cores by running side by side, so their partitions may be up to this many
+# times as large. Each fit caches its own copy of the values, at 12 bytes apiece.
+_MOST_MERGED = 6
+_CACHED_VALUES_PER_CORE = 64_000_000
 
 _TASKS_PER_CORE = 4
 _MAX_CONCURRENT_FITS = 12
@@ -57,8 +61,8 @@ def fit_svms(train: TrainingSet, candidates: Sequence[SvmSettings]) -> list[Line
     longest_first = sorted(set(candidates), key=lambda settings: -settings.max_iter)
     with with_vectors(train, len(candidates)) as ready:
         partitions = max(ready.vectors.rdd.getNumPartitions(), 1)
-        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        at_a_time = min(math.ceil(tasks / partitions), _MAX_CONCURRENT_FITS)
+        cores, values = spark.sparkContext.defaultParallelism, int(train.statistics.doc_freq.sum())
+        at_a_time = _concurrent_fits(values, partitions, cores)
         merge_levels = max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_MERGE)))
         fit = partial(_fit, ready.vectors, train.statistics, merge_levels)
         fitted = dict(zip(longest_first, map_concurrently(spark, fit, longest_first, at_a_time)))
@@ -76,6 +80,12 @@ def with_vectors(train: TrainingSet, n_fits: int) -> Iterator[TrainingSet]:
         yield replace(train, vectors=vectors)
 
 
+def _concurrent_fits(values: int, partitions: int, cores: int) -> int:
+    """Enough fits to give every core a task, and a few tasks in waiting if their copies fit the cache."""
+    affordable = max(math.ceil(cores / partitions), cores * _CACHED_VALUES_PER_CORE // max(values, 1))
+    return min(math.ceil(_TASKS_PER_CORE * cores / partitions), affordable, _MAX_CONCURRENT_FITS)
+
+
 def _solver_buckets(statistics: TermStatistics) -> np.ndarray:
     """The buckets that the solver sees. Unused ones get no weight, yet would widen each of its steps."""
     if 0 < statistics.n_buckets < _WORTH_SLICING * statistics.width:
@@ -84,10 +94,11 @@ def _solver_buckets(statistics: TermStatistics) -> np.ndarray:
 
 
 def _training_vectors(train: TrainingSet, cores: int, n_fits: int) -> DataFrame:
-    """Labelled TF-IDF vectors. A corpus with work for all cores keeps the partitions of its scan.
+    """Labelled TF-IDF vectors. A lone fit with work for all cores keeps the partitions of its scan.
 
-    A smaller one is gathered into fewer partitions, in a fixed order, because the solver would
-    amplify the floating-point noise of a changing one.
+    Otherwise the rows are gathered into few partitions, since each shuffles a gradient in every step of
+    every fit. Their order is fixed, because the solver would amplify the floating-point noise of a
+    changing one.
     """
     label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
     rows, buckets = train.rows, _solver_buckets(train.statistics)
@@ -96,9 +107,11 @@ def _training_vectors(train: TrainingSet, cores: int, n_fits: int) -> DataFrame:
         rows = slicer.transform(rows.withColumnRenamed("tf", "all_tf"))
     vectors = scale_terms(rows, train.statistics.idf[buckets], "features").select("row_id", label, "features")
     values = int(train.statistics.doc_freq.sum())
-    if values < cores * _MOST_VALUES:
+    if n_fits > 1 or values < cores * _MOST_VALUES:
         idle_cores = min(cores // n_fits, values // _FEWEST_VALUES)
-        partitions = max(1, idle_cores, math.ceil(values / _MOST_VALUES))
+        own_cores = math.ceil(min(cores / min(n_fits, _MAX_CONCURRENT_FITS), values / _MOST_VALUES))
+        fewest = math.ceil(values / (_MOST_VALUES * min(n_fits, _MOST_MERGED)))
+        partitions = max(1, idle_cores, own_cores, fewest)
         vectors = vectors.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     return vectors.drop("row_id")
 

@@ -68,11 +68,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the `with` block, holds the physical plan of each query that ran in it.
-
-    The plans come from an event log that is written only for that time.
-    """
+def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that, after the `with` block, holds the events of a log that is written only for that time."""
     context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(scratch_folder(spark, "events"))
     conf = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -84,17 +81,35 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     log.start()
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
-    plans = []
+    events = []
     try:
-        yield plans
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "plans").read_bytes().splitlines())
+    events += map(json.loads, (folder / "plans").read_bytes().splitlines())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the `with` block, holds the physical plan of each query that ran in it."""
+    plans = []
+    with logged_events(spark) as events:
+        yield plans
     plans += [event["physicalPlanDescription"] for event in events if "ExecutionStart" in event["Event"]]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the `with` block, holds the rows that each of its tasks read from shuffles."""
+    rows = []
+    with logged_events(spark) as events:
+        yield rows
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    rows += [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC area by its definition: positive-negative pairs in order, with ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

top_words_by_product: shuffle the text of small products once

Symptom: top_words_by_product wrote and read 194 MB of shuffle for 0.05 GB of reviews.
Evidence: A scan task sees too few reviews of most products to merge their words, so 303,375 reviews became 7.7 million partial counts (140 MB) and then 3.2 million top-ten candidates (54 MB).
Fix: Gather each small product's cleaned text, then count and rank it in place. Products with many reviews are found by one scan and are still counted before the shuffle, so no task gets all their text.
Effect: at 1 GB of input CPU 624 -> 538 s, shuffle 2.19 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.33 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 805 -> 108 MB; at 6 GB of input CPU 2898 -> 1819 s, shuffle 15.07 -> 3.14 GB, spill 6.90 -> 0.00 GB, read 2.67 -> 8.01 GB, longest task 59 -> 15 s, peak JVM execution memory of a task 1476 -> 185 MB; with hot keys, at 1 GB of input CPU 556 -> 479 s, shuffle 1.86 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.33 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 738 -> 107 MB.

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonescale.execution import shuffle_partitions
 from tonescale.functions.numeric import sum_where
 from tonescale.functions.stemming import stem
 from tonescale.functions.text import (
@@ -22,11 +23,16 @@ from tonescale.functions.text import (
     split_words,
     whole_review,
 )
+from tonescale.operators.corpus import tokenize
 from tonescale.operators.ranking import rank_all_rows, top_rows
+from tonescale.operators.skew import is_frequent
 from tonescale.operators.tokens import count_within_rows
 
 TOP_WORDS = 10
 
+# Text swells to several times its size when it becomes a row per word, so it is dealt out more finely.
+_TEXT_PARTS_PER_PARTITION = 4
+
 
 def piece_counts(frame: DataFrame, by: Sequence[str], text: Column | str) -> DataFrame:
     """Occurrences `n` of each raw, non-empty `piece` between the spaces of `text`, per group."""
@@ -82,6 +88,27 @@ def most_frequent(counts: DataFrame, by: Sequence[str], k: int = TOP_WORDS) -> D
     return top.select(*by, "word_rank", *(name for name in counts.columns if name not in by))
 
 
+def most_frequent_in_many_groups(
+    reviews: DataFrame, by: Sequence[str], stop_words: Sequence[str]
+) -> DataFrame:
+    """The `most_frequent` words of each group, where most values of `by[0]` have few reviews.
+
+    A task sees too little of a small group to merge its words, and would shuffle nearly a row for each.
+    So the group's cleaned text is gathered instead, and is counted and ranked without another shuffle.
+    Large groups are counted where they are read, so that no task gets all their text.
+    """
+    parts = _TEXT_PARTS_PER_PARTITION * shuffle_partitions(reviews.sparkSession)
+    is_large = is_frequent(reviews, by[0], parts)
+    gathered = (
+        tokenize(reviews.where(~is_large), stop_words)
+        .selectExpr(*by, "title_tokens AS title", "text_tokens AS text")
+        .repartition(parts, *by)
+    )
+    small = direct_word_counts(gathered, by, stop_words)
+    large = direct_word_counts(reviews.where(is_large), by, stop_words)
+    return most_frequent(small, by).unionByName(most_frequent(large, by))
+
+
 def rank_by_frequency(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every word of each group its `word_rank`, in the order of `most_frequent`."""
     return rank_all_rows(counts, by, [F.desc("n"), "word"], "word_rank")

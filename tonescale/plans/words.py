@@ -40,8 +40,7 @@ def top_words_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most frequent words of each product's positive and negative reviews."""
     by = ["product_id", *_CLASS]
     reviews = _classed(spark, data_dir).where(F.col("product_id").isNotNull())
-    counts = words.direct_word_counts(reviews, by, read_stop_words(spark, data_dir))
-    return words.most_frequent(counts, by)
+    return words.most_frequent_in_many_groups(reviews, by, read_stop_words(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

metrics_by_product: keep the hot-key shuffles for hot rows

Symptom: metrics_by_product wrote and read 85 MB of shuffle for 0.07 GB of input.
Evidence: Every log row took six shuffles, most of them guards against hot keys. Merging copies and ties cost 33 MB and removed under 1% of the rows, and score bands made 641,183 rows of 381,489 groups, which were then shuffled twice.
Fix: Merge copies and ties only for frequent reviews and scores, and cut only large products into bands. Other rows go from the join straight to the window, which now allows ties and shares an integer band key with its aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 307 -> 333 s, shuffle 0.96 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.43 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 929 -> 720 s, shuffle 5.81 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.58 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 289 -> 308 s, shuffle 0.92 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.43 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -61,6 +61,8 @@ def roc_area(
     by: Sequence[str],
     cuts: Sequence[float] | None = None,
     also_sum: Sequence[str] = (),
+    tallied: bool = False,
+    is_large: Column | None = None,
 ) -> DataFrame:
     """Per group: `all_pos`, `all_neg` and `auc_roc`, which is null unless both labels occur.
 
@@ -68,14 +70,29 @@ def roc_area(
     positive and a negative row counts 2 if the positive scores higher and 1 on a tie. Pairs inside
     a band and across bands simply add up, so unlike `curve_points` this needs no join. The columns
     `also_sum` are totalled on the way.
+
+    Rows that are `tallied` hold the counts `pos` and `neg` in place of a label, and are spared the
+    shuffle that merges ties. They may still tie, but all rows of a group and score go to one task.
+    Given `is_large`, a test on the columns `by`, only the groups that pass it are cut into bands.
     """
     sums = [F.sum(name).alias(name) for name in ("pos", "neg", *also_sum)]
     pos, neg = F.col("pos"), F.col("neg").cast(_COUNT)
+    # Spark would shuffle anew between a window and an aggregation that share a floating-point key.
+    band = F.col("band").cast("int")
+    if is_large is not None:
+        band = F.when(is_large, band).otherwise(0)
+    banded = _with_band(scored, cuts).withColumn("band", band)
+    # Each pair counts 1, one more if its positive is at or above its negative, and one less if at or below.
+    lead = neg * F.col("tp").cast(_COUNT) - pos.cast(_COUNT) * F.col("fp").cast(_COUNT)
+    pairs = F.sum("pos").cast(_COUNT) * F.sum("neg").cast(_COUNT)
     bands = (
-        _count_in_bands(_with_band(scored, cuts), by, also_sum)
+        _count_in_bands(banded, by, also_sum, tallied)
         .groupBy(*by, "band")
-        .agg(*sums, F.sum(neg * (2 * F.col("tp") - pos).cast(_COUNT)).alias("inside"))
+        .agg(*sums, (pairs + F.sum(lead)).alias("inside"))
     )
+    if is_large is not None:
+        # Many groups take few bytes here, and coalescing by size would put too many in one task.
+        bands = bands.repartition(shuffle_partitions(scored.sparkSession), *by)
     pos_above = F.sum("pos").over(_from_the_top(by, "band")) - pos
     totals = (
         bands.withColumn("across", neg * (2 * pos_above).cast(_COUNT))
@@ -194,14 +211,20 @@ def _with_band(scored: DataFrame, cuts: Sequence[float] | None) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="threshold", outputCol="band").transform(normalized)
 
 
-def _count_in_bands(banded: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
-    """Merge tied scores before the shuffle, then run the counts down each band."""
+def _count_in_bands(
+    banded: DataFrame, by: Sequence[str], also_sum: Sequence[str], tallied: bool
+) -> DataFrame:
+    """Merge tied scores before the shuffle, unless they are `tallied`, then run the counts down each band."""
+    if tallied:
+        return _run_down_bands(banded, by, has_ties=True)
     sums = [F.sum(name).alias(name) for name in also_sum]
     return _run_down_bands(count_labels(banded, *by, "band", "threshold", more=sums), by)
 
 
-def _run_down_bands(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _run_down_bands(counts: DataFrame, by: Sequence[str], has_ties: bool = False) -> DataFrame:
     running = _from_the_top([*by, "band"], "threshold")
+    if has_ties:
+        running = running.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.withColumns({"tp": F.sum("pos").over(running), "fp": F.sum("neg").over(running)})
 
 

@@ -1,31 +1,30 @@
 """Error analysis: where, and on which words, the runs of a prediction log go wrong.
 
-Both the log and the reviews may hold many copies of a row. Each side is therefore rid of all or
+Both the log and the reviews may hold many copies of a row. Such a row is therefore rid of all or
 nearly all of them before it is joined, which leaves no hot key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonescale.execution import materialize
+from tonescale.execution import materialize, shuffle_partitions
 from tonescale.functions.numeric import sum_where
 from tonescale.functions.text import clean_words, whole_review
 from tonescale.operators.copies import thin_copies
-from tonescale.operators.curves import roc_area, score_cuts
+from tonescale.operators.curves import count_labels, roc_area, score_cuts
 from tonescale.operators.ranking import top_rows
+from tonescale.operators.skew import is_frequent
 
 
 def product_metrics(log: DataFrame, reviews: DataFrame) -> DataFrame:
     """Rows, positives, accuracy and exact ROC area per run and product."""
     products = reviews.where(F.col("product_id").isNotNull()).select("review_id", "product_id")
-    weighted = log.groupBy("run_id", "review_id", "label", "score").agg(
-        F.count("*").alias("weight"),
-        F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
-    )
-    matched = weighted.join(products.dropDuplicates(["review_id"]), "review_id")
-    areas = roc_area(matched, ["run_id", "product_id"], score_cuts(log), also_sum=["n_correct"])
+    cuts = score_cuts(log)
+    matched = _product_tallies(log, products.dropDuplicates(["review_id"]), cuts)
+    is_large = _is_hot(products, "product_id")
+    areas = roc_area(matched, ["product_id", "run_id"], cuts, ["n_correct"], tallied=True, is_large=is_large)
     n = F.col("all_pos") + F.col("all_neg")
     return areas.select(
         "run_id",
@@ -102,3 +101,34 @@ def troublesome_words(
     order = [(F.col("n_wrong") / F.col("n_reviews")).desc(), F.desc("n_reviews"), "word"]
     top = top_rows(counts, ["run_id"], order, k, "word_rank")
     return top.select("run_id", "word_rank", "word", "n_reviews", "n_wrong")
+
+
+def _product_tallies(log: DataFrame, products: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """Counts `pos`, `neg` and `n_correct` by run, product and score, in several rows where ties are few.
+
+    Merging copies before the join and ties after it takes a shuffle each, and shrinks most of a log by
+    little. So only the rows that could crowd a task are merged: those of a frequent review, and those
+    whose score is among the quantiles `cuts`, as any score is that would fill more than a band or two.
+    """
+    keys = ("run_id", "product_id", "score")
+    is_hot = F.coalesce(_is_hot(log, "review_id") | (F.col("score") + 0.0).isin(cuts), F.lit(True))
+    weighted = log.where(is_hot).groupBy("run_id", "review_id", "label", "score").agg(
+        F.count("*").alias("weight"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
+    )
+    # Left to itself, Spark would join these few rows to all the products in a few large tasks.
+    weighted = weighted.repartition(shuffle_partitions(log.sparkSession), "review_id")
+    n_correct = F.sum("n_correct").alias("n_correct")
+    merged = count_labels(weighted.join(products, "review_id"), *keys, more=[n_correct])
+    single = log.where(~is_hot).join(products, "review_id").selectExpr(
+        *keys,
+        "if(label = 1, 1, 0) AS pos",
+        "if(label = 0, 1, 0) AS neg",
+        "if(label = prediction, 1, 0) AS n_correct",
+    )
+    return merged.unionByName(single)
+
+
+def _is_hot(frame: DataFrame, key: str) -> Column:
+    """A test that holds for every `key` whose rows would fill over half of a shuffle partition."""
+    return is_frequent(frame, key, 2 * shuffle_partitions(frame.sparkSession))
